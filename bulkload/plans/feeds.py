@@ -47,7 +47,8 @@ class FeedSpec:
     role_optional: bool = False
     # Typing: raw landed rows to typed rows plus refusal flags.
     prepare: Callable[[DataFrame], DataFrame] = field(default=None, compare=False)
-    # Accepted distinct rows (``src_file`` plus group columns) to grant rows.
+    # Accepted distinct rows (``src_file`` plus group columns) to grant rows, keeping
+    # the ``extra`` columns named.
     to_grants: Callable[[DataFrame, DataFrame], DataFrame] = field(default=None, compare=False)
     # Feed text columns written to the rejects table, in order.
     reject_columns: tuple = ()
@@ -91,7 +92,7 @@ def prepare_grant(df: DataFrame) -> DataFrame:
     return flagged.withColumns(typed)
 
 
-def case_grants(accepted: DataFrame, resources: DataFrame) -> DataFrame:
+def case_grants(accepted: DataFrame, resources: DataFrame, extra=()) -> DataFrame:
     """One grant per resource registered under the case type's name (a name may have several)."""
     res = resources.select(
         F.col("resource_name").alias("case_type_id"), "service_name", "resource_type"
@@ -107,10 +108,11 @@ def case_grants(accepted: DataFrame, resources: DataFrame) -> DataFrame:
         F.col("case_type_id").alias("resource_name"),
         "resource_type",
         F.col("case_role").alias("relationship"),
+        *extra,
     )
 
 
-def annotation_grants(accepted: DataFrame, resources: DataFrame) -> DataFrame:
+def annotation_grants(accepted: DataFrame, resources: DataFrame, extra=()) -> DataFrame:
     """Each row becomes one grant of the annotation service; texts with one mask collapse."""
     return accepted.select(
         "src_file",
@@ -123,12 +125,13 @@ def annotation_grants(accepted: DataFrame, resources: DataFrame) -> DataFrame:
         "resource_name",
         F.lit("ANNOTATION").alias("resource_type"),
         F.lit(None).cast("string").alias("relationship"),
+        *extra,
     )
 
 
-def full_grants(accepted: DataFrame, resources: DataFrame) -> DataFrame:
+def full_grants(accepted: DataFrame, resources: DataFrame, extra=()) -> DataFrame:
     """Ready-made grants pass through."""
-    return accepted.select("src_file", *S.GRANT_COLUMNS)
+    return accepted.select("src_file", *S.GRANT_COLUMNS, *extra)
 
 
 CASE = FeedSpec(
