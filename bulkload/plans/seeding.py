@@ -37,13 +37,13 @@ CASE_RESOURCE_TYPE = "CASE"
 FEED_ORDER = ("case", "annotation", "grant")
 
 
-def seed_rows(t: Tables, feed: str) -> tuple[DataFrame, DataFrame]:
+def seed_rows(t: Tables, feed: str, raw: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """(rows the seed script reads, file table). Grant rows are trimmed and refused files left out.
 
     The annotation seed reads accessor_type as free text, so no annotation file is refused.
     """
     spec = FEEDS[feed]
-    raw = t.feed(feed)
+    raw = t.feed(feed) if raw is None else raw
     if feed == "grant":
         prepared = spec.prepare(raw)
         files = landed_files(spec, prepared)
@@ -88,10 +88,10 @@ def _lookups(t: Tables) -> dict:
 class SeedRuns:
     """The seed runs of one feed in upload order against starting lookups ``lookups``."""
 
-    def __init__(self, t: Tables, feed: str, lookups: dict | None = None):
+    def __init__(self, t: Tables, feed: str, lookups: dict | None = None, raw: DataFrame | None = None):
         self.feed = feed
         self.lookups = lookups or _lookups(t)
-        rows, files = seed_rows(t, feed)
+        rows, files = seed_rows(t, feed, raw)
         self.all_files = cut_lineage(files)
         files = self.all_files.where(~F.col("refused")).withColumn("day", TX.utc_date(F.col("received_at")))
         self.files = cut_lineage(number_in_order(files, ["received_at", "src_file"], "day"))

@@ -144,14 +144,16 @@ def unusual_permission_grants(spark: SparkSession, root: str, max_share: float =
     """
     g = tables(spark, root).grants
     peers = ["relationship", "service_name", "resource_type"]
-    per_mask = g.groupBy(*peers, "permissions").agg(F.count(F.lit(1)).alias("mask_grants"))
-    per_group = g.groupBy(*peers).agg(F.count(F.lit(1)).alias("peers"))
-    cond = [per_mask[c].eqNullSafe(per_group[c]) for c in peers]
-    shares = per_mask.join(per_group, cond).select(
-        *[per_mask[c] for c in peers], "permissions", "mask_grants", "peers",
+    keys = [*peers, "permissions"]
+    per_mask = g.groupBy(*keys).agg(F.count(F.lit(1)).alias("mask_grants"))
+    per_group = g.groupBy(*peers).agg(F.count(F.lit(1)).alias("peers")).select(
+        *[F.col(c).alias(f"_g_{c}") for c in peers], "peers"
+    )
+    shares = per_mask.join(per_group, [per_mask[c].eqNullSafe(per_group[f"_g_{c}"]) for c in peers])
+    rare = shares.where((F.col("peers") >= 100) & (F.col("mask_grants") <= F.col("peers") * max_share)).select(
+        *[F.col(c).alias(f"_r_{c}") for c in keys],
         (F.col("mask_grants") / F.col("peers")).alias("mask_share"),
+        "peers",
     )
-    rare = shares.where((F.col("peers") >= 100) & (F.col("mask_share") <= max_share))
-    keys = [*peers, "permissions"]
-    cond = [g[c].eqNullSafe(rare[c]) for c in keys]
-    return g.join(rare, cond).select(*[g[c] for c in S.GRANT_COLUMNS], "mask_share", "peers")
+    cond = [g[c].eqNullSafe(rare[f"_r_{c}"]) for c in keys]
+    return g.join(rare, cond).select(*S.GRANT_COLUMNS, "mask_share", "peers")
