@@ -338,3 +338,27 @@ def permission_text_variants(spark: SparkSession, root: str) -> DataFrame:
         F.sum("rows").cast("bigint").alias("rows"),
     )
 
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names) for the tests.
+ANNOTATION_PERMISSION_MASK_SQL = """
+SELECT permissions,
+       CAST((CASE WHEN permissions LIKE '%CREATE%' THEN 1 ELSE 0 END)
+          + (CASE WHEN permissions LIKE '%READ%' THEN 2 ELSE 0 END)
+          + (CASE WHEN permissions LIKE '%UPDATE%' THEN 4 ELSE 0 END)
+          + (CASE WHEN permissions LIKE '%DELETE%' THEN 8 ELSE 0 END) AS INTEGER) AS mask,
+       COUNT(*) AS rows
+FROM annotation_feed GROUP BY ALL
+"""
+
+DEDUPE_CASE_ROWS_SQL = """
+SELECT src_file, case_data_id, case_type_id, user_id, case_role, COUNT(*) AS copies, COUNT(*) - 1 AS removed
+FROM case_feed
+WHERE case_data_id IS NOT NULL AND case_type_id IS NOT NULL AND user_id IS NOT NULL AND case_role IS NOT NULL
+GROUP BY ALL HAVING COUNT(*) > 1
+"""
+
+REFERENCE_SQL = {
+    "annotation_permission_mask": ANNOTATION_PERMISSION_MASK_SQL,
+    "dedupe_case_rows": DEDUPE_CASE_ROWS_SQL,
+}

@@ -152,3 +152,27 @@ def refused_file_impact(spark: SparkSession, root: str) -> DataFrame:
             )
         )
     return reduce(lambda a, b: a.unionByName(b), parts)
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names) for the tests.
+ENUM_LABEL_CHECK_SQL = """
+SELECT 'annotation' AS feed, src_file, accessor_type, COUNT(*) AS rows FROM annotation_feed
+WHERE accessor_type IS NOT NULL AND accessor_type <> 'USER' GROUP BY ALL
+UNION ALL
+SELECT 'grant', src_file, accessor_type, COUNT(*) FROM grant_feed
+WHERE accessor_type IS NOT NULL AND accessor_type <> 'USER' GROUP BY ALL
+"""
+
+BATCH_MANIFEST_SQL = """
+WITH f AS (
+  SELECT 'case' AS feed, src_file, MIN(received_at) AS received_at, COUNT(*) AS rows FROM case_feed GROUP BY ALL
+  UNION ALL SELECT 'annotation', src_file, MIN(received_at), COUNT(*) FROM annotation_feed GROUP BY ALL
+  UNION ALL SELECT 'grant', src_file, MIN(received_at), COUNT(*) FROM grant_feed GROUP BY ALL)
+SELECT feed, src_file, CAST(strptime(regexp_extract(src_file, '-migration-([0-9]{6})-', 1), '%d%m%y') AS DATE) AS batch_date,
+       received_at, rows,
+       CAST(date_diff('day', CAST(strptime(regexp_extract(src_file, '-migration-([0-9]{6})-', 1), '%d%m%y') AS DATE),
+                      CAST(timezone('UTC', received_at) AS DATE)) AS INTEGER) AS delay_days
+FROM f
+"""
+
+REFERENCE_SQL = {"enum_label_check": ENUM_LABEL_CHECK_SQL, "batch_manifest": BATCH_MANIFEST_SQL}

@@ -157,3 +157,70 @@ def unusual_permission_grants(spark: SparkSession, root: str, max_share: float =
     )
     cond = [g[c].eqNullSafe(rare[f"_r_{c}"]) for c in keys]
     return g.join(rare, cond).select(*S.GRANT_COLUMNS, "mask_share", "peers")
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names), written
+# independently of the DataFrame code above and used by the tests to check it.
+UNIQUE_KEY_VIOLATIONS_SQL = """
+SELECT resource_id, accessor_id, accessor_type, attribute, resource_type, service_name,
+       resource_name, relationship, COUNT(*) AS rows, COUNT(DISTINCT permissions) AS masks
+FROM access_grants
+WHERE resource_id IS NOT NULL AND accessor_id IS NOT NULL AND accessor_type IS NOT NULL
+  AND attribute IS NOT NULL AND resource_type IS NOT NULL AND service_name IS NOT NULL
+  AND resource_name IS NOT NULL AND relationship IS NOT NULL
+GROUP BY ALL HAVING COUNT(*) >= 2
+"""
+
+RESOURCE_ORPHANS_SQL = """
+SELECT service_name, resource_type, resource_name, COUNT(*) AS grants
+FROM access_grants g
+WHERE service_name IS NOT NULL AND resource_type IS NOT NULL AND resource_name IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM resource_defs r WHERE r.service_name = g.service_name
+                  AND r.resource_type = g.resource_type AND r.resource_name = g.resource_name)
+GROUP BY ALL
+"""
+
+ROLE_ORPHANS_SQL = """
+SELECT relationship, COUNT(*) AS grants
+FROM access_grants
+WHERE relationship IS NOT NULL AND relationship NOT IN (SELECT role_name FROM role_defs)
+GROUP BY ALL
+"""
+
+ACCESSOR_GRANT_COUNTS_SQL = """
+SELECT accessor_type, accessor_id, COUNT(*) AS grants, COUNT(DISTINCT resource_id) AS resources,
+       COUNT(DISTINCT service_name) AS services, COUNT(*) FILTER (WHERE permissions = 15) AS full_grants
+FROM access_grants GROUP BY ALL
+"""
+
+RESOURCE_ACCESSOR_COUNTS_SQL = """
+SELECT resource_type, resource_id, COUNT(DISTINCT accessor_id) AS accessors, COUNT(*) AS grants,
+       COUNT(DISTINCT relationship) AS roles
+FROM access_grants GROUP BY ALL
+"""
+
+GRANTS_BY_SERVICE_SUMMARY_SQL = """
+SELECT service_name, resource_type, COUNT(*) AS grants, COUNT(DISTINCT accessor_id) AS accessors,
+       COUNT(DISTINCT resource_id) AS resources, COUNT(*) FILTER (WHERE relationship IS NULL) AS no_role
+FROM access_grants GROUP BY ALL
+"""
+
+PERMISSION_BITS_BY_RESOURCE_SQL = """
+SELECT service_name, resource_type, resource_name, COUNT(*) AS grants,
+       COUNT(*) FILTER (WHERE permissions BETWEEN 0 AND 15 AND permissions & 1 <> 0) AS create_grants,
+       COUNT(*) FILTER (WHERE permissions BETWEEN 0 AND 15 AND permissions & 2 <> 0) AS read_grants,
+       COUNT(*) FILTER (WHERE permissions BETWEEN 0 AND 15 AND permissions & 4 <> 0) AS update_grants,
+       COUNT(*) FILTER (WHERE permissions BETWEEN 0 AND 15 AND permissions & 8 <> 0) AS delete_grants,
+       COUNT(*) FILTER (WHERE permissions IS NULL OR permissions NOT BETWEEN 0 AND 15) AS out_of_range
+FROM access_grants GROUP BY ALL
+"""
+
+REFERENCE_SQL = {
+    "unique_key_violations": UNIQUE_KEY_VIOLATIONS_SQL,
+    "resource_orphans": RESOURCE_ORPHANS_SQL,
+    "role_orphans": ROLE_ORPHANS_SQL,
+    "accessor_grant_counts": ACCESSOR_GRANT_COUNTS_SQL,
+    "resource_accessor_counts": RESOURCE_ACCESSOR_COUNTS_SQL,
+    "grants_by_service_summary": GRANTS_BY_SERVICE_SUMMARY_SQL,
+    "permission_bits_by_resource": PERMISSION_BITS_BY_RESOURCE_SQL,
+}

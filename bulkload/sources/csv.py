@@ -16,9 +16,10 @@ from bulkload.operators.ordering import running_sum
 # Field count of each layout, by the file name's prefix.
 LAYOUT_FIELDS = {"case": 4, "annotation": 6, "grant": 9}
 
-# One CSV field with its leading separator: a quoted field (quotes doubled inside,
-# commas and line breaks allowed) or a run of non-comma characters.
-FIELD_PATTERN = r'(?:^|,)("(?:[^"]++|"")*+"|[^,]*+)'
+# One CSV field with the comma before it: a quoted field (quotes doubled inside,
+# commas and line breaks allowed) or a run of non-comma characters. Records get a
+# leading comma so that every field, the first included, has one.
+FIELD_PATTERN = r',("(?:[^"]++|"")*+"|[^,]*+)'
 
 # Lines per block of the two-level running sums over a file's lines.
 LINE_BLOCK = 4096
@@ -92,7 +93,7 @@ def assemble_records(lines: DataFrame) -> DataFrame:
 
 def split_fields(record: F.Column) -> F.Column:
     """CSV fields of a record: quoted fields unquoted, an empty unquoted field NULL."""
-    raw = F.regexp_extract_all(record, F.lit(FIELD_PATTERN), 1)
+    raw = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(FIELD_PATTERN), 1)
 
     def value(f):
         quoted = F.regexp_replace(F.regexp_extract(f, r'(?s)^"(.*)"$', 1), '""', '"')
