@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from bulkload import schemas as S
 from bulkload.functions.predicates import all_present
+from bulkload.operators.lookups import lookup_keys
 from bulkload.session import bounded_broadcast
 
 
@@ -25,12 +26,10 @@ def unique_violations(grants: DataFrame, keys=S.UNIQUE_KEY) -> DataFrame:
 
 def orphan_flags(grants: DataFrame, resources: DataFrame, roles: DataFrame) -> DataFrame:
     """Add ``resource_orphan`` and ``role_orphan`` to every grant row."""
-    triples = bounded_broadcast(
-        resources.select(*[F.col(c).alias(f"_r_{c}") for c in S.RESOURCE_KEY]).distinct().withColumn("_res", F.lit(True))
-    )
-    names = bounded_broadcast(
-        roles.select(F.col("role_name").alias("_role_name")).where("_role_name IS NOT NULL").distinct().withColumn("_rol", F.lit(True))
+    triples = lookup_keys(resources, S.RESOURCE_KEY).side([f"_r_{c}" for c in S.RESOURCE_KEY]).withColumn(
+        "_res", F.lit(True)
     )
+    names = lookup_keys(roles, ["role_name"]).side(["_role_name"]).withColumn("_rol", F.lit(True))
     cond = [grants[c] == triples[f"_r_{c}"] for c in S.RESOURCE_KEY]
     out = grants.join(triples, cond, "left").join(names, grants["relationship"] == names["_role_name"], "left")
     return out.select(

@@ -90,7 +90,7 @@ def rerun_completed_load(spark: SparkSession, root: str) -> DataFrame:
     t = tables(spark, root)
     out = new_run_dir(spark, "rerun-grant")
     loc = plan_load(t, ("grant",)).write(f"{out}/first")
-    store = spark.read.parquet(loc["store"])
+    store = t.grants.unionByName(spark.read.parquet(loc["appended"]).select(*S.GRANT_COLUMNS))
     second = plan_load(t, ("grant",), store=store).report()
     return second.select(
         "src_file", "rows_read", "file_duplicates", "already_present", "rejected", "accepted", "inserted"

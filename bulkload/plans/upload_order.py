@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from bulkload import schemas as S
 from bulkload.functions import text as TX
+from bulkload.functions.predicates import all_present
 from bulkload.operators.constraints import orphan_flags
 from bulkload.operators.existing import projected_keys
 from bulkload.operators.ordering import number_in_order, running_sum
@@ -76,7 +77,9 @@ class UploadOrderLoad:
         ).withColumn("day", TX.utc_date(F.col("received_at")))
         self.files = cut_lineage(number_in_order(files, ["received_at", "src_file"], "day"))
         self._groups = {}
+        self._classified = {}
         self._fired = None
+        self._store_stats = None
 
     # -- classification -------------------------------------------------------
 
@@ -174,7 +177,12 @@ class UploadOrderLoad:
         return status.where(F.col("status") == "blocked").select("eid")
 
     def classified(self, name: str) -> DataFrame:
-        """Outcome counts per distinct row and run for one feed."""
+        """Outcome counts per distinct row and run for one feed (materialised once)."""
+        if name not in self._classified:
+            self._classified[name] = cut_lineage(self._classify(name))
+        return self._classified[name]
+
+    def _classify(self, name: str) -> DataFrame:
         spec = next(f.spec for f in self.feeds if f.spec.name == name)
         g = self.groups(name)
         blockers = projected_keys(
@@ -229,27 +237,36 @@ class UploadOrderLoad:
             (F.col("base_role") + F.col("_role_before") + F.col("_role")).alias("role_orphans"),
         )
 
+    def store_stats(self) -> DataFrame:
+        """The starting store grouped on the unique key (NULLs grouping together), one pass.
+
+        Per key: ``b`` rows, ``key_ok`` (no NULL part) and orphan row counts. The
+        store's size, its duplicated keys and orphans all derive from this table.
+        """
+        if self._store_stats is None:
+            flagged = orphan_flags(self.store, self.resources, self.roles)
+            agg = flagged.groupBy(*S.UNIQUE_KEY).agg(
+                F.count(F.lit(1)).alias("b"),
+                F.sum(F.col("resource_orphan").cast("bigint")).alias("res"),
+                F.sum(F.col("role_orphan").cast("bigint")).alias("role"),
+            )
+            self._store_stats = cut_lineage(agg.withColumn("key_ok", all_present(S.UNIQUE_KEY)))
+        return self._store_stats
+
     def _base_counts(self) -> DataFrame:
-        key_ok = F.lit(True)
-        for c in S.UNIQUE_KEY:
-            key_ok = key_ok & F.col(c).isNotNull()
-        self._base_keys = self.store.where(key_ok).groupBy(*S.UNIQUE_KEY).agg(F.count(F.lit(1)).alias("b"))
-        dup = self._base_keys.agg(F.coalesce(F.sum((F.col("b") >= 2).cast("bigint")), F.lit(0)).alias("base_dup"))
-        orph = orphan_flags(self.store, self.resources, self.roles).agg(
-            F.count(F.lit(1)).alias("base_count"),
-            F.coalesce(F.sum(F.col("resource_orphan").cast("bigint")), F.lit(0)).alias("base_res"),
-            F.coalesce(F.sum(F.col("role_orphan").cast("bigint")), F.lit(0)).alias("base_role"),
+        st = self.store_stats()
+        return st.agg(
+            F.coalesce(F.sum("b"), F.lit(0)).cast("bigint").alias("base_count"),
+            F.count_if(F.col("key_ok") & (F.col("b") >= 2)).cast("bigint").alias("base_dup"),
+            F.coalesce(F.sum("res"), F.lit(0)).cast("bigint").alias("base_res"),
+            F.coalesce(F.sum("role"), F.lit(0)).cast("bigint").alias("base_role"),
         )
-        return dup.crossJoin(orph)
 
     def _violation_deltas(self) -> DataFrame:
         """Per run: keys that become duplicated and orphan rows added by that run."""
         app = self.fired()
-        key_ok = F.lit(True)
-        for c in S.UNIQUE_KEY:
-            key_ok = key_ok & F.col(c).isNotNull()
-        base_keys = self.store.where(key_ok).groupBy(*S.UNIQUE_KEY).agg(F.count(F.lit(1)).alias("b"))
-        k = app.where(key_ok).select(*S.UNIQUE_KEY, "t").join(base_keys, list(S.UNIQUE_KEY), "left")
+        base_keys = self.store_stats().where("key_ok").select(*S.UNIQUE_KEY, "b")
+        k = app.where(all_present(S.UNIQUE_KEY)).select(*S.UNIQUE_KEY, "t").join(base_keys, list(S.UNIQUE_KEY), "left")
         k = k.withColumn("b", F.coalesce("b", F.lit(0))).where(F.col("b") < 2)
         w = Window.partitionBy(*S.UNIQUE_KEY).orderBy("t")
         k = k.withColumn("_rn", F.row_number().over(w))
@@ -278,26 +295,33 @@ class UploadOrderLoad:
         last = self.files.where(F.col("feed") == name).agg(F.max("run_no").alias("run_no"))
         return self.rejects(name).join(F.broadcast(last), "run_no").select(*spec.reject_columns)
 
-    def write(self, out: str) -> dict:
-        """Write the load's side outputs under ``out`` and return their locations.
+    def store_after(self) -> DataFrame:
+        """The store as the last run leaves it (the starting store plus appended grants)."""
+        return self.store.unionByName(self.appended().select(*S.GRANT_COLUMNS))
+
+    def write(self, out: str, store_location: str | None = None) -> dict:
+        """Write the load's outputs under ``out``; append the new grants to ``store_location``.
 
-        ``appended`` and ``store`` hold the grants; ``rejects/<feed>`` the last run's
-        rejects and ``rejects_by_run/<feed>`` every run's, partitioned by file;
-        ``report`` the per-run counts; ``reject_sample`` up to 100 rejects per run.
+        In order: per-run rejects (``rejects_by_run/<feed>``, partitioned by file),
+        the rejects table after the last run (``rejects/<feed>``), samples of up to
+        100 rejects per run, the appended grants (``appended``), then the per-run
+        report. The store itself is only appended to, never rewritten.
         """
         from bulkload.plans.batch import top_rows_per_file
-        from bulkload.sources.sinks import write_table
+        from bulkload.sources.sinks import append_rows, write_table
 
-        loc = {"appended": f"{out}/appended", "store": f"{out}/store", "report": f"{out}/report"}
-        write_table(self.appended(), loc["appended"])
-        appended = self.appended().sparkSession.read.parquet(loc["appended"])
-        write_table(self.store.unionByName(appended.select(*S.GRANT_COLUMNS)), loc["store"])
-        write_table(self.report(), loc["report"])
+        loc = {"appended": f"{out}/appended", "report": f"{out}/report"}
         for fi in self.feeds:
             n = fi.spec.name
-            loc[f"rejects/{n}"] = f"{out}/rejects/{n}"
-            write_table(self.last_run_rejects(n), loc[f"rejects/{n}"])
             write_table(self.rejects(n), f"{out}/rejects_by_run/{n}", partition_by=["src_file"])
-            sample = top_rows_per_file(self.rejects(n).drop("run_no"), list(fi.spec.reject_columns))
+            by_run = self.store.sparkSession.read.parquet(f"{out}/rejects_by_run/{n}")
+            last = self.files.where(F.col("feed") == n).agg(F.max("run_no").alias("run_no"))
+            loc[f"rejects/{n}"] = f"{out}/rejects/{n}"
+            write_table(by_run.join(F.broadcast(last), "run_no").select(*fi.spec.reject_columns), loc[f"rejects/{n}"])
+            sample = top_rows_per_file(by_run.drop("run_no"), list(fi.spec.reject_columns))
             write_table(sample, f"{out}/reject_sample/{n}")
+        write_table(self.appended(), loc["appended"])
+        if store_location:
+            append_rows(self.appended().select(*S.GRANT_COLUMNS), store_location)
+        write_table(self.report(), loc["report"])
         return loc

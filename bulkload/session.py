@@ -42,9 +42,16 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the reliable checkpoint folder and return the copy."""
-    work_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Materialise ``df`` as a Parquet table in the shared work folder and read it back.
+
+    One pass writes it (a reliable RDD checkpoint would compute it twice), the copy
+    survives the loss of executors, and its file sizes let the optimizer choose
+    broadcasts from real statistics.
+    """
+    spark = df.sparkSession
+    path = new_run_dir(spark, "stage")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = 200_000) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,7 +18,11 @@ def scan_table(spark: SparkSession, location: str, columns=None) -> DataFrame:
 
 @dataclass(frozen=True)
 class Tables:
-    """The grant store, the three lookups and the landed feeds under one folder."""
+    """The grant store, the three lookups and the landed feeds under one folder.
+
+    The store and lookup scans are created once per instance, so checks computed on
+    a lookup (its size, whether it holds a NULL key) are computed once per job.
+    """
 
     spark: SparkSession
     root: str
@@ -25,19 +30,19 @@ class Tables:
     def table(self, name: str) -> DataFrame:
         return scan_table(self.spark, f"{self.root.rstrip('/')}/{name}.parquet")
 
-    @property
+    @cached_property
     def grants(self) -> DataFrame:
         return self.table("access_grants").select(*S.GRANT_COLUMNS)
 
-    @property
+    @cached_property
     def services(self) -> DataFrame:
         return self.table("service_defs").select(*S.SERVICE_COLUMNS)
 
-    @property
+    @cached_property
     def resources(self) -> DataFrame:
         return self.table("resource_defs").select(*S.RESOURCE_COLUMNS)
 
-    @property
+    @cached_property
     def roles(self) -> DataFrame:
         return self.table("role_defs").select(*S.ROLE_COLUMNS)
 

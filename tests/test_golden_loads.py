@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from builders import ts, write_tables
+from bulkload import schemas as S
 from bulkload.plans.batch import feed_batches
 from bulkload.plans.loads import plan_load
 from bulkload.plans.seeding import SeedRuns
@@ -155,7 +156,8 @@ def test_seeding_counts_and_conflicts(spark, root):
 def test_rerun_inserts_nothing(spark, root, scratch):
     t = tables(spark, root)
     loc = plan_load(t, ("grant",)).write(f"{scratch}/first")
-    again = plan_load(t, ("grant",), store=spark.read.parquet(loc["store"])).report().first()
+    store = t.grants.unionByName(spark.read.parquet(loc["appended"]).select(*S.GRANT_COLUMNS))
+    again = plan_load(t, ("grant",), store=store).report().first()
     assert again.inserted == 0
     assert again.rejected == EXPECTED["grant"][3]
     assert again.already_present == EXPECTED["grant"][2] + EXPECTED["grant"][4]
