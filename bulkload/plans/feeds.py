@@ -93,11 +93,19 @@ def prepare_grant(df: DataFrame) -> DataFrame:
 
 
 def case_grants(accepted: DataFrame, resources: DataFrame, extra=()) -> DataFrame:
-    """One grant per resource registered under the case type's name (a name may have several)."""
+    """One grant per resource registered under the case type's name (a name may have several).
+
+    When ``resources`` carries ``since`` (the run that registered it), only resources
+    registered by the row's run ``t`` count.
+    """
+    timed = ["since"] if "since" in resources.columns else []
     res = resources.select(
-        F.col("resource_name").alias("case_type_id"), "service_name", "resource_type"
+        F.col("resource_name").alias("case_type_id"), "service_name", "resource_type", *timed
     ).dropDuplicates()
-    return accepted.join(res, "case_type_id").select(
+    joined = accepted.join(res, "case_type_id")
+    if timed:
+        joined = joined.where(F.col("since") <= F.col("t"))
+    return joined.select(
         "src_file",
         F.col("case_data_id").alias("resource_id"),
         F.lit("USER").alias("accessor_type"),

@@ -111,3 +111,10 @@ def missing_saved_grants(saved: DataFrame, store: DataFrame) -> DataFrame:
     s, st = saved.select(*S.GRANT_COLUMNS), store.select(*S.GRANT_COLUMNS)
     cond = [s[c].eqNullSafe(st[c]) for c in S.GRANT_COLUMNS]
     return s.join(st.dropDuplicates(), cond, "left_anti")
+
+
+def run_violation_reports(spark: SparkSession, root: str) -> DataFrame:
+    """Per run of each feed's load: duplicated unique keys and orphans of the store after the run."""
+    t = tables(spark, root)
+    cols = ["feed", "src_file", "run_no", "inserted", "post_count", "duplicated_keys", "resource_orphans", "role_orphans"]
+    return union_all([plan_load(t, (f,)).report().select(*cols) for f in ALL_FEEDS])

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from bulkload import schemas as S
 from bulkload.functions import text as TX
-from bulkload.functions.predicates import all_present
+from bulkload.functions.predicates import all_present, any_null
 from bulkload.operators.constraints import orphan_flags
 from bulkload.operators.existing import projected_keys
 from bulkload.operators.ordering import number_in_order, running_sum
@@ -63,14 +63,19 @@ def _key_cond(left: DataFrame, right: DataFrame, spec: FeedSpec, lp="", rp=""):
 class UploadOrderLoad:
     """Runs of one or more feeds in upload order (received_at, then src_file).
 
-    ``store`` is the grant store before the first run; lookups stay fixed.
+    ``store`` is the grant store before the first run. Lookups stay fixed unless
+    ``timeline`` gives them as they grow: ``{"resources": ..., "roles": ...}`` with a
+    ``since`` column, the run number from which each row is registered (0 for rows
+    stored before the first run). A row is then valid in a run when its names are
+    registered by that run, and a case row maps to the resources registered by then.
     """
 
-    def __init__(self, feeds, store: DataFrame, resources: DataFrame, roles: DataFrame):
+    def __init__(self, feeds, store: DataFrame, resources: DataFrame, roles: DataFrame, timeline: dict | None = None):
         self.feeds = [f if isinstance(f, FeedInput) else FeedInput(*f) for f in feeds]
         self.store = store
         self.resources = resources
         self.roles = roles
+        self.timeline = timeline
         self._prepared = {fi.spec.name: fi.spec.prepare(fi.raw) for fi in self.feeds}
         files = union_all(
             [landed_files(fi.spec, self._prepared[fi.spec.name]) for fi in self.feeds]
@@ -93,10 +98,38 @@ class UploadOrderLoad:
             runs = bounded_broadcast(self.files.select("src_file", "run_no"), 1_000_000)
             g = g.join(runs, "src_file")
             g = store_presence(spec, g, self.store)
-            g = flag_validity(spec, g, self.resources, self.roles)
+            if self.timeline:
+                g = self._flag_validity_in_time(spec, g)
+            else:
+                g = flag_validity(spec, g, self.resources, self.roles)
             self._groups[name] = cut_lineage(g)
         return self._groups[name]
 
+    def _flag_validity_in_time(self, spec: FeedSpec, g: DataFrame) -> DataFrame:
+        """Validity against the lookups as registered by each row's run."""
+        res, roles = self.timeline["resources"], self.timeline["roles"]
+        g = g.withColumn("missing", any_null(spec.required))
+        if spec.resource_name_column:
+            names = res.groupBy(F.col("resource_name").alias("_n")).agg(F.min("since").alias("_rs"))
+            g = g.join(bounded_broadcast(names), g[spec.resource_name_column] == F.col("_n"), "left").drop("_n")
+            known = F.col("_rs") <= F.col("run_no")
+            g = g.withColumn("unknown_resource", F.col(spec.resource_name_column).isNotNull() & ~F.coalesce(known, F.lit(False)))
+        else:
+            trip = res.groupBy(*[F.col(c).alias(f"_t_{c}") for c in S.RESOURCE_KEY]).agg(F.min("since").alias("_rs"))
+            cond = [g[c] == F.col(f"_t_{k}") for c, k in zip(spec.resource_triple, S.RESOURCE_KEY)]
+            g = g.join(bounded_broadcast(trip), cond, "left").drop(*[f"_t_{k}" for k in S.RESOURCE_KEY])
+            known = F.col("_rs") <= F.col("run_no")
+            g = g.withColumn("unknown_resource", all_present(spec.resource_triple) & ~F.coalesce(known, F.lit(False)))
+        if spec.role_column:
+            rn = roles.groupBy(F.col("role_name").alias("_r")).agg(F.min("since").alias("_os"))
+            g = g.join(bounded_broadcast(rn), g[spec.role_column] == F.col("_r"), "left").drop("_r")
+            known = F.col("_os") <= F.col("run_no")
+            g = g.withColumn("unknown_role", F.col(spec.role_column).isNotNull() & ~F.coalesce(known, F.lit(False)))
+        else:
+            g = g.withColumn("unknown_role", F.lit(False))
+        g = g.drop(*[c for c in ("_rs", "_os") if c in g.columns])
+        return g.withColumn("invalid", F.col("missing") | F.col("unknown_resource") | F.col("unknown_role"))
+
     def _events(self, spec: FeedSpec) -> DataFrame:
         """First run holding a valid row per presence key not already stored."""
         g = self.groups(spec.name)
@@ -111,7 +144,8 @@ class UploadOrderLoad:
         ).withColumn("eid", _event_id(spec))
 
     def _produced(self, spec: FeedSpec, events: DataFrame) -> DataFrame:
-        grants = spec.to_grants(events, self.resources, extra=("t", "eid"))
+        resources = self.timeline["resources"] if self.timeline else self.resources
+        grants = spec.to_grants(events, resources, extra=("t", "eid"))
         return grants.select(F.lit(spec.name).alias("feed"), "t", "eid", "src_file", *S.GRANT_COLUMNS)
 
     def fired(self) -> DataFrame:

@@ -40,14 +40,42 @@ def _dedupe(rows, key, strict):
     return kept, dups
 
 
-def replay(files, store, resources, roles):
-    """``files``: [(feed, src_file, received_at, rows)]. Returns (appended, reports)."""
+def seed(feed, rows, resources, roles):
+    """The seed script of one file: grow ``resources`` and ``roles`` (lists) in place."""
+    if feed == "grant":
+        if any(r[1] is not None and r[1] != "USER" for r in rows):
+            return
+        if any(r[4] is not None and int32(r[4]) is None for r in rows):
+            return
+        rows = [tuple(strip(v) if i not in (1, 4) else v for i, v in enumerate(r)) for r in rows]
+        res = {(r[5], r[7], r[6]) for r in rows if None not in (r[5], r[7], r[6])}
+        rol = {(r[8], "IDAM", "PUBLIC", "EXPLICIT") for r in rows if r[8] is not None}
+    elif feed == "case":
+        res = {(r[1], "CASE", r[1]) for r in rows if r[1] is not None}
+        rol = {(r[3], "RESOURCE", "PUBLIC", "ROLE_BASED") for r in rows if r[3] is not None}
+    else:
+        res = {("Annotations", "ANNOTATION", r[5]) for r in rows if r[5] is not None}
+        rol = set()
+    resources.extend(sorted(x for x in res if x not in resources))
+    new_roles = [x for x in rol if x not in roles]
+    if not any(x[0] in {r[0] for r in roles} for x in new_roles):
+        roles.extend(sorted(new_roles))
+
+
+def replay(files, store, resources, roles, seeding=False):
+    """``files``: [(feed, src_file, received_at, rows)]. Returns (appended, reports).
+
+    With ``seeding``, each file's seed script runs right before its load.
+    """
     store = list(store)
-    names = {r[2] for r in resources}
-    triples = set(resources)
-    role_names = {r[0] for r in roles}
+    resources, roles = list(resources), list(roles)
     appended, reports = [], {}
     for feed, src, _, rows in sorted(files, key=lambda f: (f[2], f[1])):
+        if seeding:
+            seed(feed, rows, resources, roles)
+        names = {r[2] for r in resources}
+        triples = set(resources)
+        role_names = {r[0] for r in roles}
         n = len(rows)
         if feed in ("annotation", "grant") and any(r[1] is not None and r[1] != "USER" for r in rows):
             reports[src] = (n, None)

@@ -36,7 +36,7 @@ def make_case(rng):
         _pick(rng, ["1", "2", "3"]),
         _pick(rng, ["CLM", "APL", "CLM ", None]),
         _pick(rng, ["u1", "u2", "", None]),
-        _pick(rng, ["owner", "editor", "guest", None]),
+        _pick(rng, ["owner", "editor", "guest", "aux", None]),
     )
 
 
@@ -55,7 +55,7 @@ def make_grant(rng):
     case_like = rng.random() < 0.5
     if case_like:
         rid, attr, perm, name, svc, typ = _pick(rng, ["1", "2"]), "", "0", "CLM", _pick(rng, ["claims", "archive"]), "CASE"
-        rel = _pick(rng, ["owner", "editor", None])
+        rel = _pick(rng, ["owner", "editor", "aux", None])
     else:
         rid, attr, perm = _pick(rng, ["1", "2", "d"]), _pick(rng, ["", "a"]), _pick(rng, ["2", " 2", "6", "0"])
         name, svc, typ, rel = _pick(rng, ["note", "mark"]), "Annotations", "ANNOTATION", _pick(rng, [None, "editor", " "])
@@ -115,3 +115,23 @@ def test_matches_file_by_file_replay(spark, tmp_path, seed, feeds):
         if counts is not None:
             got = (r.file_duplicates, r.already_present, r.rejected, r.accepted, r.inserted)
             assert got == counts, r.src_file
+
+
+@pytest.mark.parametrize("seed", [1, 2, 3, 4])
+def test_seed_then_load_matches_replay(spark, tmp_path, seed):
+    from bulkload.plans.seed_and_load import SeedThenLoad
+
+    files, store = make_files(seed)
+    root = _write(spark, str(tmp_path), files, store)
+    want_appended, want_reports = replay(files, store, RESOURCES, ROLES, seeding=True)
+    load = SeedThenLoad(tables(spark, root)).loads()
+    got = [(tuple(r[c] for c in S.GRANT_COLUMNS), r.src_file) for r in load.appended().collect()]
+
+    def key(x):
+        return tuple("" if v is None else str(v) for v in x[0]) + (x[1],)
+
+    assert sorted(got, key=key) == sorted(want_appended, key=key)
+    for r in load.report().collect():
+        n, counts = want_reports[r.src_file]
+        if counts is not None:
+            assert (r.file_duplicates, r.already_present, r.rejected, r.accepted, r.inserted) == counts, r.src_file
