@@ -91,3 +91,13 @@ def test_named_file_filter_reaches_the_scan(spark, root):
     plan = _plan(df)
     assert "PushedFilters: [IsNotNull(src_file), EqualTo(src_file,x)]" in plan
     assert "ReadSchema: struct<resource_id:string,src_file:string>" in plan
+
+
+def test_reject_risk_model_ranks_held_out_rows(spark, root):
+    from bulkload.plans.risk import reject_risk_model
+
+    rows = reject_risk_model(spark, root).collect()
+    assert {r.feed for r in rows} == {"case", "annotation", "grant"}
+    for r in rows:
+        assert r.held_out_auc > 0.8
+        assert 0 <= r.expected_rejects <= r.rows
