@@ -362,3 +362,55 @@ REFERENCE_SQL = {
     "annotation_permission_mask": ANNOTATION_PERMISSION_MASK_SQL,
     "dedupe_case_rows": DEDUPE_CASE_ROWS_SQL,
 }
+
+CLASSIFY_CASE_ROWS_SQL = """
+WITH g AS (
+  SELECT src_file, case_data_id, case_type_id, user_id, case_role, COUNT(*) AS copies FROM case_feed GROUP BY ALL),
+d AS (
+  SELECT *, CASE WHEN case_data_id IS NOT NULL AND case_type_id IS NOT NULL AND user_id IS NOT NULL
+                  AND case_role IS NOT NULL THEN copies - 1 ELSE 0 END AS dup FROM g),
+p AS (
+  SELECT *, copies - dup AS rem,
+    EXISTS (SELECT 1 FROM access_grants s WHERE s.resource_id = d.case_data_id AND s.resource_name = d.case_type_id
+            AND s.accessor_id = d.user_id AND s.relationship = d.case_role) AS present,
+    COALESCE(case_data_id IS NULL OR case_type_id IS NULL OR user_id IS NULL OR case_role IS NULL
+      OR case_type_id NOT IN (SELECT resource_name FROM resource_defs)
+      OR case_role NOT IN (SELECT role_name FROM role_defs), FALSE) AS bad
+  FROM d)
+SELECT src_file, case_data_id, case_type_id, user_id, case_role, dup AS file_duplicate,
+  CASE WHEN present THEN rem ELSE 0 END AS already_present,
+  CASE WHEN NOT present AND bad THEN rem ELSE 0 END AS rejected,
+  CASE WHEN NOT present AND NOT bad THEN rem ELSE 0 END AS accepted
+FROM p
+"""
+
+CLASSIFY_ANNOTATION_ROWS_SQL = """
+WITH refused AS (SELECT DISTINCT src_file FROM annotation_feed WHERE accessor_type IS NOT NULL AND accessor_type <> 'USER'),
+g AS (
+  SELECT src_file, document_id, accessor_type, user_id, annotation_id, permissions, resource_name, COUNT(*) AS copies
+  FROM annotation_feed WHERE src_file NOT IN (SELECT src_file FROM refused) GROUP BY ALL),
+m AS (
+  SELECT *, CAST((CASE WHEN permissions LIKE '%CREATE%' THEN 1 ELSE 0 END) + (CASE WHEN permissions LIKE '%READ%' THEN 2 ELSE 0 END)
+      + (CASE WHEN permissions LIKE '%UPDATE%' THEN 4 ELSE 0 END) + (CASE WHEN permissions LIKE '%DELETE%' THEN 8 ELSE 0 END) AS INTEGER) AS mask,
+    CASE WHEN document_id IS NOT NULL AND accessor_type IS NOT NULL AND user_id IS NOT NULL AND annotation_id IS NOT NULL
+          AND permissions IS NOT NULL AND resource_name IS NOT NULL THEN copies - 1 ELSE 0 END AS dup
+  FROM g),
+p AS (
+  SELECT *, copies - dup AS rem,
+    EXISTS (SELECT 1 FROM access_grants s WHERE s.resource_type = 'ANNOTATION' AND s.resource_id = m.document_id
+            AND s.accessor_type = m.accessor_type AND s.accessor_id = m.user_id AND s.attribute = m.annotation_id
+            AND s.permissions = m.mask AND s.resource_name = m.resource_name) AS present,
+    COALESCE(document_id IS NULL OR accessor_type IS NULL OR user_id IS NULL OR annotation_id IS NULL
+      OR permissions IS NULL OR resource_name IS NULL
+      OR resource_name NOT IN (SELECT resource_name FROM resource_defs), FALSE) AS bad
+  FROM m)
+SELECT src_file, document_id, accessor_type, user_id, annotation_id, permissions, resource_name, mask,
+  dup AS file_duplicate,
+  CASE WHEN present THEN rem ELSE 0 END AS already_present,
+  CASE WHEN NOT present AND bad THEN rem ELSE 0 END AS rejected,
+  CASE WHEN NOT present AND NOT bad THEN rem ELSE 0 END AS accepted
+FROM p
+"""
+
+REFERENCE_SQL["classify_case_rows"] = CLASSIFY_CASE_ROWS_SQL
+REFERENCE_SQL["classify_annotation_rows"] = CLASSIFY_ANNOTATION_ROWS_SQL

@@ -175,4 +175,47 @@ SELECT feed, src_file, CAST(strptime(regexp_extract(src_file, '-migration-([0-9]
 FROM f
 """
 
-REFERENCE_SQL = {"enum_label_check": ENUM_LABEL_CHECK_SQL, "batch_manifest": BATCH_MANIFEST_SQL}
+LATE_BATCHES_SQL = """
+WITH f AS (
+  SELECT 'case' AS feed, src_file, MIN(received_at) AS received_at FROM case_feed GROUP BY ALL
+  UNION ALL SELECT 'annotation', src_file, MIN(received_at) FROM annotation_feed GROUP BY ALL
+  UNION ALL SELECT 'grant', src_file, MIN(received_at) FROM grant_feed GROUP BY ALL),
+d AS (SELECT *, CAST(strptime(regexp_extract(src_file, '-migration-([0-9]{6})-', 1), '%d%m%y') AS DATE) AS batch_date FROM f)
+SELECT a.feed, a.src_file, a.batch_date, a.received_at, COUNT(*) AS overtaken_by
+FROM d a JOIN d b ON a.feed = b.feed AND b.batch_date > a.batch_date AND b.received_at < a.received_at
+GROUP BY ALL
+"""
+
+CROSS_FILE_REPEATS_SQL = """
+WITH c AS (SELECT *, MIN(received_at) OVER (PARTITION BY src_file) AS r FROM case_feed),
+a AS (SELECT *, MIN(received_at) OVER (PARTITION BY src_file) AS r FROM annotation_feed),
+g AS (SELECT *, MIN(received_at) OVER (PARTITION BY src_file) AS r FROM grant_feed)
+SELECT 'case' AS feed, x.src_file, COUNT(*) AS rows,
+  COUNT(*) FILTER (WHERE EXISTS (SELECT 1 FROM c y WHERE (y.r, y.src_file) < (x.r, x.src_file)
+    AND y.case_data_id IS NOT DISTINCT FROM x.case_data_id AND y.case_type_id IS NOT DISTINCT FROM x.case_type_id
+    AND y.user_id IS NOT DISTINCT FROM x.user_id AND y.case_role IS NOT DISTINCT FROM x.case_role)) AS resent
+FROM c x GROUP BY ALL
+UNION ALL
+SELECT 'annotation', x.src_file, COUNT(*),
+  COUNT(*) FILTER (WHERE EXISTS (SELECT 1 FROM a y WHERE (y.r, y.src_file) < (x.r, x.src_file)
+    AND y.document_id IS NOT DISTINCT FROM x.document_id AND y.accessor_type IS NOT DISTINCT FROM x.accessor_type
+    AND y.user_id IS NOT DISTINCT FROM x.user_id AND y.annotation_id IS NOT DISTINCT FROM x.annotation_id
+    AND y.permissions IS NOT DISTINCT FROM x.permissions AND y.resource_name IS NOT DISTINCT FROM x.resource_name))
+FROM a x GROUP BY ALL
+UNION ALL
+SELECT 'grant', x.src_file, COUNT(*),
+  COUNT(*) FILTER (WHERE EXISTS (SELECT 1 FROM g y WHERE (y.r, y.src_file) < (x.r, x.src_file)
+    AND y.resource_id IS NOT DISTINCT FROM x.resource_id AND y.accessor_type IS NOT DISTINCT FROM x.accessor_type
+    AND y.accessor_id IS NOT DISTINCT FROM x.accessor_id AND y.attribute IS NOT DISTINCT FROM x.attribute
+    AND y.permissions IS NOT DISTINCT FROM x.permissions AND y.service_name IS NOT DISTINCT FROM x.service_name
+    AND y.resource_name IS NOT DISTINCT FROM x.resource_name AND y.resource_type IS NOT DISTINCT FROM x.resource_type
+    AND y.relationship IS NOT DISTINCT FROM x.relationship))
+FROM g x GROUP BY ALL
+"""
+
+REFERENCE_SQL = {
+    "enum_label_check": ENUM_LABEL_CHECK_SQL,
+    "batch_manifest": BATCH_MANIFEST_SQL,
+    "late_batches": LATE_BATCHES_SQL,
+    "cross_file_repeats": CROSS_FILE_REPEATS_SQL,
+}
