@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from bulkload.functions.predicates import any_null
 from bulkload.operators.dedupe import group_copies, mark_duplicates
-from bulkload.operators.existing import mark_present, projected_keys
+from bulkload.operators.existing import NULL_SAFE_PREFIX, encode_null_safe, mark_present, projected_keys
 from bulkload.operators.lookups import flag_unknown, flag_unknown_composite
 from bulkload.plans.feeds import FeedSpec, with_derived
 from bulkload.session import bounded_broadcast, cut_lineage
@@ -53,8 +53,17 @@ def loadable(prepared: DataFrame, files: DataFrame) -> DataFrame:
 
 
 def distinct_rows(spec: FeedSpec, rows: DataFrame) -> DataFrame:
-    """``src_file``, the typed values, derived columns and ``copies``."""
-    return with_derived(spec, group_copies(rows, ["src_file", *spec.group_columns]))
+    """``src_file``, the typed values, derived columns and ``copies``.
+
+    Rows are hash-partitioned once on their store-matching key; the grouping (whose
+    keys include it) and the join with the store keys both reuse that partitioning,
+    so a feed is shuffled once for deduplication and matching together.
+    """
+    rows = with_derived(spec, rows)
+    rows, keys = encode_null_safe(rows, spec.present_row_columns, spec.present_null_safe)
+    extra = [c for c in rows.columns if c.startswith(NULL_SAFE_PREFIX)]
+    derived = [c for c in ("mask",) if c in rows.columns and c not in spec.group_columns]
+    return group_copies(rows.repartition(*keys), ["src_file", *spec.group_columns, *derived, *extra])
 
 
 def flag_validity(spec: FeedSpec, df: DataFrame, resources: DataFrame, roles: DataFrame) -> DataFrame:
@@ -76,7 +85,7 @@ def flag_validity(spec: FeedSpec, df: DataFrame, resources: DataFrame, roles: Da
 
 
 def store_presence(spec: FeedSpec, groups: DataFrame, store: DataFrame) -> DataFrame:
-    keys = projected_keys(store, spec.present_on, spec.present_null_safe, spec.present_scope)
+    keys = projected_keys(store, spec.present_on, spec.present_null_safe, spec.present_scope, distinct=False)
     return mark_present(groups, keys, spec.present_row_columns, spec.present_null_safe, "in_store")
 
 
