@@ -55,15 +55,17 @@ def loadable(prepared: DataFrame, files: DataFrame) -> DataFrame:
 def distinct_rows(spec: FeedSpec, rows: DataFrame) -> DataFrame:
     """``src_file``, the typed values, derived columns and ``copies``.
 
-    Rows are hash-partitioned once on their store-matching key; the grouping (whose
-    keys include it) and the join with the store keys both reuse that partitioning,
-    so a feed is shuffled once for deduplication and matching together.
+    The grouping is combined map-side before its shuffle, so a row repeated any
+    number of times costs one partial row per task; the join with the store then
+    shuffles the (much smaller) groups on their store-matching key. Repartitioning
+    raw rows on that key first would save a shuffle but would send every copy of a
+    heavily repeated row to one task.
     """
     rows = with_derived(spec, rows)
-    rows, keys = encode_null_safe(rows, spec.present_row_columns, spec.present_null_safe)
+    rows, _ = encode_null_safe(rows, spec.present_row_columns, spec.present_null_safe)
     extra = [c for c in rows.columns if c.startswith(NULL_SAFE_PREFIX)]
     derived = [c for c in ("mask",) if c in rows.columns and c not in spec.group_columns]
-    return group_copies(rows.repartition(*keys), ["src_file", *spec.group_columns, *derived, *extra])
+    return group_copies(rows, ["src_file", *spec.group_columns, *derived, *extra])
 
 
 def flag_validity(spec: FeedSpec, df: DataFrame, resources: DataFrame, roles: DataFrame) -> DataFrame:
