@@ -101,3 +101,15 @@ def test_reject_risk_model_ranks_held_out_rows(spark, root):
     for r in rows:
         assert r.held_out_auc > 0.8
         assert 0 <= r.expected_rejects <= r.rows
+
+
+def test_sampled_outcome_shares_are_close_to_exact(spark, data_dir):
+    from bulkload.plans.approx import sampled_outcomes
+
+    t = tables(spark, os.path.join(data_dir, "sf0.01"))
+    for feed in ("case", "grant"):
+        exact = {r.outcome: r.share for r in sampled_outcomes(t, feed, target_rows=10**9).collect()}
+        sampled = {r.outcome: r.share for r in sampled_outcomes(t, feed, target_rows=3000).collect()}
+        assert abs(sum(exact.values()) - 1) < 1e-9
+        for outcome, share in exact.items():
+            assert abs(sampled[outcome] - share) < 0.04, (feed, outcome)
