@@ -20,3 +20,51 @@ def read_feed_csv(spark: SparkSession, root: str) -> DataFrame:
 def refuse_malformed_files(spark: SparkSession, root: str) -> DataFrame:
     """For each uploaded file: layout, record count, and whether and why it is refused whole."""
     return file_verdicts(tables(spark, root).feed_lines)
+
+
+def raw_feed_rows(records: DataFrame, feed: str) -> DataFrame:
+    """Records of one layout as landed feed rows (text columns by position, src_file)."""
+    from bulkload.plans.feeds import FEEDS
+
+    cols = FEEDS[feed].columns
+    return records.where(F.col("layout") == feed).select(
+        *[F.get(F.col("fields"), i).alias(c) for i, c in enumerate(cols)],
+        F.col("file_name").alias("src_file"),
+        F.lit(None).cast("timestamp").alias("received_at"),
+    )
+
+
+def raw_upload_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """Migration metrics of every uploaded raw file, parsed from its lines and loaded alone.
+
+    Files refused by the parser (wrong field count) or by typing (enum label,
+    integer text) load nothing; the others are classified against the store and
+    lookups as given, exactly as landed batch files are.
+    """
+    from bulkload.plans.classify import FeedBatches, outcome_totals, union_all
+    from bulkload.plans.feeds import FEEDS
+
+    from bulkload.session import cut_lineage
+
+    t = tables(spark, root)
+    records = cut_lineage(parsed_records(t.feed_lines))
+    verdicts = file_verdicts(t.feed_lines, records)
+    loadable = verdicts.where(~F.col("refused")).select("file_name")
+    records = records.join(bounded_broadcast(loadable, 1_000_000), "file_name", "left_semi")
+    pre = t.grants.agg(F.count(F.lit(1)).alias("pre_count"))
+    parts = []
+    for feed in ("case", "annotation", "grant"):
+        b = FeedBatches(FEEDS[feed], raw_feed_rows(records, feed), t.grants, t.resources, t.roles)
+        c = b.classified()
+        inserted = b.new_grants(c).groupBy("src_file").agg(F.count(F.lit(1)).alias("inserted"))
+        parts.append(outcome_totals(c).join(inserted, "src_file", "left"))
+    counts = union_all(parts).withColumnRenamed("src_file", "file_name")
+    zero = F.lit(0).cast("bigint")
+    out = verdicts.join(counts, "file_name", "left").crossJoin(F.broadcast(pre))
+    return out.select(
+        "file_name", "layout", "refused", "reason", F.col("records").alias("rows_read"),
+        F.coalesce("file_duplicate", zero).alias("file_duplicates"),
+        *[F.coalesce(c, zero).alias(c) for c in ("already_present", "rejected", "accepted", "inserted")],
+        "pre_count",
+        (F.col("pre_count") + F.coalesce("inserted", zero)).alias("post_count"),
+    )

@@ -113,3 +113,15 @@ def test_sampled_outcome_shares_are_close_to_exact(spark, data_dir):
         assert abs(sum(exact.values()) - 1) < 1e-9
         for outcome, share in exact.items():
             assert abs(sampled[outcome] - share) < 0.04, (feed, outcome)
+
+
+def test_raw_upload_outcomes_reconcile(spark, root):
+    from bulkload.plans.raw_files import raw_upload_outcomes
+
+    rows = raw_upload_outcomes(spark, root).collect()
+    assert rows
+    for r in rows:
+        if r.refused:
+            assert r.inserted == 0 and r.post_count == r.pre_count
+        else:
+            assert r.file_duplicates + r.already_present + r.rejected + r.accepted == r.rows_read
