@@ -414,3 +414,46 @@ FROM p
 
 REFERENCE_SQL["classify_case_rows"] = CLASSIFY_CASE_ROWS_SQL
 REFERENCE_SQL["classify_annotation_rows"] = CLASSIFY_ANNOTATION_ROWS_SQL
+
+CLASSIFY_GRANT_ROWS_SQL = """
+WITH raw AS (
+  SELECT *, regexp_full_match(permissions, '[ \\t\\n\\r\\f\\v]*[+-]?[0-9]+[ \\t\\n\\r\\f\\v]*') AS int_shape FROM grant_feed),
+refused AS (
+  SELECT DISTINCT src_file FROM raw
+  WHERE (accessor_type IS NOT NULL AND accessor_type <> 'USER')
+     OR (permissions IS NOT NULL AND (NOT int_shape
+         OR TRY_CAST(trim(permissions, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)) AS HUGEINT)
+            NOT BETWEEN -2147483648 AND 2147483647))),
+t AS (
+  SELECT src_file, trim(resource_id, ' ') AS resource_id, accessor_type, trim(accessor_id, ' ') AS accessor_id,
+         trim(attribute, ' ') AS attribute,
+         CAST(TRY_CAST(trim(permissions, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)) AS HUGEINT) AS INTEGER) AS permissions,
+         trim(service_name, ' ') AS service_name, trim(resource_name, ' ') AS resource_name,
+         trim(resource_type, ' ') AS resource_type, trim(relationship, ' ') AS relationship
+  FROM raw WHERE src_file NOT IN (SELECT src_file FROM refused)),
+g AS (SELECT *, COUNT(*) AS copies FROM t GROUP BY ALL),
+d AS (
+  SELECT *, CASE WHEN resource_id IS NOT NULL AND accessor_type IS NOT NULL AND accessor_id IS NOT NULL
+       AND attribute IS NOT NULL AND permissions IS NOT NULL AND service_name IS NOT NULL
+       AND resource_name IS NOT NULL AND resource_type IS NOT NULL THEN copies - 1 ELSE 0 END AS dup FROM g),
+p AS (
+  SELECT *, copies - dup AS rem,
+    EXISTS (SELECT 1 FROM access_grants s WHERE s.resource_id = d.resource_id AND s.accessor_type = d.accessor_type
+            AND s.accessor_id = d.accessor_id AND s.attribute = d.attribute AND s.permissions = d.permissions
+            AND s.service_name = d.service_name AND s.resource_name = d.resource_name
+            AND s.resource_type = d.resource_type AND s.relationship IS NOT DISTINCT FROM d.relationship) AS present,
+    COALESCE(resource_id IS NULL OR accessor_type IS NULL OR accessor_id IS NULL OR attribute IS NULL
+      OR permissions IS NULL OR service_name IS NULL OR resource_name IS NULL OR resource_type IS NULL
+      OR NOT EXISTS (SELECT 1 FROM resource_defs r WHERE r.service_name = d.service_name
+                     AND r.resource_type = d.resource_type AND r.resource_name = d.resource_name)
+      OR (relationship IS NOT NULL AND relationship NOT IN (SELECT role_name FROM role_defs)), FALSE) AS bad
+  FROM d)
+SELECT src_file, resource_id, accessor_type, accessor_id, attribute, permissions, service_name, resource_name,
+  resource_type, relationship, dup AS file_duplicate,
+  CASE WHEN present THEN rem ELSE 0 END AS already_present,
+  CASE WHEN NOT present AND bad THEN rem ELSE 0 END AS rejected,
+  CASE WHEN NOT present AND NOT bad THEN rem ELSE 0 END AS accepted
+FROM p
+"""
+
+REFERENCE_SQL["classify_grant_rows"] = CLASSIFY_GRANT_ROWS_SQL
