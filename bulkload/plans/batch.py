@@ -457,3 +457,34 @@ FROM p
 """
 
 REFERENCE_SQL["classify_grant_rows"] = CLASSIFY_GRANT_ROWS_SQL
+
+OUTCOME_COUNTS_PER_FILE_SQL = f"""
+WITH cc AS ({CLASSIFY_CASE_ROWS_SQL}), ca AS ({CLASSIFY_ANNOTATION_ROWS_SQL}), cg AS ({CLASSIFY_GRANT_ROWS_SQL}),
+files AS (
+  SELECT 'case' AS feed, src_file, COUNT(*) AS rows_read, FALSE AS refused FROM case_feed GROUP BY ALL
+  UNION ALL SELECT 'annotation', src_file, COUNT(*), src_file NOT IN (SELECT src_file FROM ca) FROM annotation_feed GROUP BY ALL
+  UNION ALL SELECT 'grant', src_file, COUNT(*), src_file NOT IN (SELECT src_file FROM cg) FROM grant_feed GROUP BY ALL),
+outcomes AS (
+  SELECT src_file, file_duplicate, already_present, rejected, accepted FROM cc
+  UNION ALL SELECT src_file, file_duplicate, already_present, rejected, accepted FROM ca
+  UNION ALL SELECT src_file, file_duplicate, already_present, rejected, accepted FROM cg),
+tot AS (
+  SELECT src_file, SUM(file_duplicate) AS fd, SUM(already_present) AS ap, SUM(rejected) AS rj, SUM(accepted) AS ac
+  FROM outcomes GROUP BY ALL),
+ins AS (
+  SELECT src_file, COUNT(*) AS inserted FROM (
+    SELECT DISTINCT c.src_file, c.case_data_id, c.user_id, c.case_type_id, c.case_role, r.service_name, r.resource_type
+    FROM cc c JOIN resource_defs r ON r.resource_name = c.case_type_id WHERE c.accepted > 0) GROUP BY ALL
+  UNION ALL
+  SELECT src_file, COUNT(*) FROM (
+    SELECT DISTINCT src_file, document_id, accessor_type, user_id, annotation_id, mask, resource_name FROM ca WHERE accepted > 0)
+  GROUP BY ALL
+  UNION ALL SELECT src_file, SUM(accepted) FROM cg GROUP BY ALL),
+pre AS (SELECT COUNT(*) AS pre_count FROM access_grants)
+SELECT f.feed, f.src_file, f.refused, f.rows_read, COALESCE(tot.fd, 0) AS file_duplicates,
+  COALESCE(tot.ap, 0) AS already_present, COALESCE(tot.rj, 0) AS rejected, COALESCE(tot.ac, 0) AS accepted,
+  COALESCE(ins.inserted, 0) AS inserted, pre.pre_count, pre.pre_count + COALESCE(ins.inserted, 0) AS post_count
+FROM files f LEFT JOIN tot ON tot.src_file = f.src_file LEFT JOIN ins ON ins.src_file = f.src_file CROSS JOIN pre
+"""
+
+REFERENCE_SQL["outcome_counts_per_file"] = OUTCOME_COUNTS_PER_FILE_SQL
