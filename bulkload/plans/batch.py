@@ -488,3 +488,72 @@ FROM files f LEFT JOIN tot ON tot.src_file = f.src_file LEFT JOIN ins ON ins.src
 """
 
 REFERENCE_SQL["outcome_counts_per_file"] = OUTCOME_COUNTS_PER_FILE_SQL
+
+_GRANT_COLS_SQL = "resource_id, accessor_type, accessor_id, attribute, permissions, service_name, resource_name, resource_type, relationship"
+
+SKIP_EXISTING_GRANT_ROWS_SQL = f"""
+WITH cg AS ({CLASSIFY_GRANT_ROWS_SQL})
+SELECT src_file, {_GRANT_COLS_SQL}, already_present AS rows FROM cg WHERE already_present > 0
+"""
+
+SKIP_EXISTING_ANNOTATION_ROWS_SQL = f"""
+WITH ca AS ({CLASSIFY_ANNOTATION_ROWS_SQL})
+SELECT src_file, document_id, accessor_type, user_id, annotation_id, permissions, resource_name, mask,
+       already_present AS rows
+FROM ca WHERE already_present > 0
+"""
+
+DEDUPE_GRANT_ROWS_SQL = f"""
+WITH cg AS ({CLASSIFY_GRANT_ROWS_SQL})
+SELECT src_file, {_GRANT_COLS_SQL}, file_duplicate + 1 AS copies, file_duplicate AS removed FROM cg WHERE file_duplicate > 0
+"""
+
+DEDUPE_ANNOTATION_ROWS_SQL = f"""
+WITH ca AS ({CLASSIFY_ANNOTATION_ROWS_SQL})
+SELECT src_file, document_id, accessor_type, user_id, annotation_id, permissions, resource_name,
+       file_duplicate + 1 AS copies, file_duplicate AS removed
+FROM ca WHERE file_duplicate > 0
+"""
+
+GRANT_NEW_GRANTS_SQL = f"""
+WITH cg AS ({CLASSIFY_GRANT_ROWS_SQL})
+SELECT src_file, {_GRANT_COLS_SQL} FROM cg WHERE accepted > 0
+"""
+
+ANNOTATION_NEW_GRANTS_SQL = f"""
+WITH ca AS ({CLASSIFY_ANNOTATION_ROWS_SQL})
+SELECT DISTINCT src_file, document_id AS resource_id, accessor_type, user_id AS accessor_id, annotation_id AS attribute,
+       mask AS permissions, 'Annotations' AS service_name, resource_name, 'ANNOTATION' AS resource_type,
+       CAST(NULL AS VARCHAR) AS relationship
+FROM ca WHERE accepted > 0
+"""
+
+ENRICH_CASE_ROWS_SQL = f"""
+WITH cc AS ({CLASSIFY_CASE_ROWS_SQL})
+SELECT DISTINCT c.src_file, c.case_data_id, c.case_type_id, c.user_id, c.case_role, r.service_name, r.resource_type
+FROM cc c JOIN resource_defs r ON r.resource_name = c.case_type_id WHERE c.accepted > 0
+"""
+
+CASE_NEW_GRANTS_SQL = f"""
+WITH e AS ({ENRICH_CASE_ROWS_SQL})
+SELECT DISTINCT src_file, case_data_id AS resource_id, 'USER' AS accessor_type, user_id AS accessor_id, '' AS attribute,
+       0 AS permissions, service_name, case_type_id AS resource_name, resource_type, case_role AS relationship
+FROM e
+EXCEPT
+SELECT src_file, g.resource_id, g.accessor_type, g.accessor_id, g.attribute, g.permissions, g.service_name,
+       g.resource_name, g.resource_type, g.relationship
+FROM access_grants g, (SELECT DISTINCT src_file FROM case_feed)
+"""
+
+REFERENCE_SQL.update(
+    {
+        "skip_existing_grant_rows": SKIP_EXISTING_GRANT_ROWS_SQL,
+        "skip_existing_annotation_rows": SKIP_EXISTING_ANNOTATION_ROWS_SQL,
+        "dedupe_grant_rows": DEDUPE_GRANT_ROWS_SQL,
+        "dedupe_annotation_rows": DEDUPE_ANNOTATION_ROWS_SQL,
+        "grant_new_grants": GRANT_NEW_GRANTS_SQL,
+        "annotation_new_grants": ANNOTATION_NEW_GRANTS_SQL,
+        "enrich_case_rows": ENRICH_CASE_ROWS_SQL,
+        "case_new_grants": CASE_NEW_GRANTS_SQL,
+    }
+)
