@@ -557,3 +557,53 @@ REFERENCE_SQL.update(
         "case_new_grants": CASE_NEW_GRANTS_SQL,
     }
 )
+
+VALIDATE_CASE_ROWS_SQL = f"""
+WITH cc AS ({CLASSIFY_CASE_ROWS_SQL})
+SELECT src_file, case_data_id, case_type_id, user_id, case_role, rejected AS rows,
+  (case_data_id IS NULL OR case_type_id IS NULL OR user_id IS NULL OR case_role IS NULL) AS missing,
+  COALESCE(case_type_id IS NOT NULL AND case_type_id NOT IN (SELECT resource_name FROM resource_defs), FALSE) AS unknown_resource,
+  COALESCE(case_role IS NOT NULL AND case_role NOT IN (SELECT role_name FROM role_defs), FALSE) AS unknown_role
+FROM cc WHERE rejected > 0
+"""
+
+VALIDATE_ANNOTATION_ROWS_SQL = f"""
+WITH ca AS ({CLASSIFY_ANNOTATION_ROWS_SQL})
+SELECT src_file, document_id, accessor_type, user_id, annotation_id, permissions, resource_name, rejected AS rows,
+  (document_id IS NULL OR accessor_type IS NULL OR user_id IS NULL OR annotation_id IS NULL OR permissions IS NULL
+   OR resource_name IS NULL) AS missing,
+  COALESCE(resource_name IS NOT NULL AND resource_name NOT IN (SELECT resource_name FROM resource_defs), FALSE) AS unknown_resource
+FROM ca WHERE rejected > 0
+"""
+
+VALIDATE_GRANT_ROWS_SQL = f"""
+WITH cg AS ({CLASSIFY_GRANT_ROWS_SQL})
+SELECT src_file, {_GRANT_COLS_SQL}, rejected AS rows,
+  (resource_id IS NULL OR accessor_type IS NULL OR accessor_id IS NULL OR attribute IS NULL OR permissions IS NULL
+   OR service_name IS NULL OR resource_name IS NULL OR resource_type IS NULL) AS missing,
+  (service_name IS NOT NULL AND resource_type IS NOT NULL AND resource_name IS NOT NULL
+   AND NOT EXISTS (SELECT 1 FROM resource_defs r WHERE r.service_name = cg.service_name
+                   AND r.resource_type = cg.resource_type AND r.resource_name = cg.resource_name)) AS unknown_resource,
+  COALESCE(relationship IS NOT NULL AND relationship NOT IN (SELECT role_name FROM role_defs), FALSE) AS unknown_role
+FROM cg WHERE rejected > 0
+"""
+
+REJECT_REASON_COUNTS_SQL = f"""
+WITH v AS (
+  SELECT 'case' AS feed, src_file, rows, missing, unknown_resource, unknown_role FROM ({VALIDATE_CASE_ROWS_SQL})
+  UNION ALL SELECT 'annotation', src_file, rows, missing, unknown_resource, FALSE FROM ({VALIDATE_ANNOTATION_ROWS_SQL})
+  UNION ALL SELECT 'grant', src_file, rows, missing, unknown_resource, unknown_role FROM ({VALIDATE_GRANT_ROWS_SQL}))
+SELECT feed, src_file,
+  CASE WHEN missing THEN 'missing' WHEN unknown_resource THEN 'unknown_resource' ELSE 'unknown_role' END AS reason,
+  SUM(rows) AS rows
+FROM v GROUP BY ALL
+"""
+
+REFERENCE_SQL.update(
+    {
+        "validate_case_rows": VALIDATE_CASE_ROWS_SQL,
+        "validate_annotation_rows": VALIDATE_ANNOTATION_ROWS_SQL,
+        "validate_grant_rows": VALIDATE_GRANT_ROWS_SQL,
+        "reject_reason_counts": REJECT_REASON_COUNTS_SQL,
+    }
+)
