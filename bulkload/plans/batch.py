@@ -607,3 +607,50 @@ REFERENCE_SQL.update(
         "reject_reason_counts": REJECT_REASON_COUNTS_SQL,
     }
 )
+
+# Grant files the load refuses: a bad enum label or a permissions text that is not a 32-bit integer.
+GRANT_REFUSED_FILES_SQL = """
+SELECT DISTINCT src_file FROM grant_feed
+WHERE (accessor_type IS NOT NULL AND accessor_type <> 'USER')
+   OR (permissions IS NOT NULL AND (NOT regexp_full_match(permissions, '[ \\t\\n\\r\\f\\v]*[+-]?[0-9]+[ \\t\\n\\r\\f\\v]*')
+       OR TRY_CAST(trim(permissions, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)) AS HUGEINT)
+          NOT BETWEEN -2147483648 AND 2147483647))
+"""
+
+TRIM_GRANT_FEED_SQL = """
+SELECT trim(resource_id, ' ') AS resource_id, accessor_type, trim(accessor_id, ' ') AS accessor_id,
+       trim(attribute, ' ') AS attribute, permissions, trim(service_name, ' ') AS service_name,
+       trim(resource_name, ' ') AS resource_name, trim(resource_type, ' ') AS resource_type,
+       trim(relationship, ' ') AS relationship, src_file
+FROM grant_feed
+"""
+
+STAGE_TYPED_GRANT_FEED_SQL = f"""
+SELECT resource_id, accessor_type, accessor_id, attribute,
+       CAST(TRY_CAST(trim(permissions, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)) AS HUGEINT) AS INTEGER) AS permissions,
+       service_name, resource_name, resource_type, relationship, src_file
+FROM grant_feed WHERE src_file NOT IN ({GRANT_REFUSED_FILES_SQL})
+"""
+
+PERMISSION_TEXT_VARIANTS_SQL = f"""
+SELECT mask, list_sort(list(permissions)) AS texts, SUM(rows) AS rows
+FROM ({ANNOTATION_PERMISSION_MASK_SQL}) WHERE permissions IS NOT NULL GROUP BY ALL
+"""
+
+SKIP_EXISTING_CASE_ROWS_SQL = f"""
+WITH cc AS ({CLASSIFY_CASE_ROWS_SQL}),
+m AS (SELECT resource_id, resource_name, accessor_id, relationship, COUNT(*) AS matched_grants FROM access_grants GROUP BY ALL)
+SELECT cc.src_file, cc.case_data_id, cc.case_type_id, cc.user_id, cc.case_role, cc.already_present AS rows, m.matched_grants
+FROM cc JOIN m ON m.resource_id = cc.case_data_id AND m.resource_name = cc.case_type_id
+  AND m.accessor_id = cc.user_id AND m.relationship = cc.case_role
+WHERE cc.already_present > 0
+"""
+
+REFERENCE_SQL.update(
+    {
+        "trim_grant_feed": TRIM_GRANT_FEED_SQL,
+        "stage_typed_grant_feed": STAGE_TYPED_GRANT_FEED_SQL,
+        "permission_text_variants": PERMISSION_TEXT_VARIANTS_SQL,
+        "skip_existing_case_rows": SKIP_EXISTING_CASE_ROWS_SQL,
+    }
+)

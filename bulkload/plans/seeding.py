@@ -274,3 +274,71 @@ def rerun_completed_seed(spark: SparkSession, root: str) -> DataFrame:
         parts.append(counts.select(F.lit(f).alias("feed"), "src_file", *[F.col(k).cast("bigint").alias(k) for k in ("services", "resources", "roles")]))
         lookups = runs.lookups_after()
     return union_all(parts)
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names) for the tests.
+_LIVE_GRANT_ROWS_SQL = """
+SELECT src_file, trim(service_name, ' ') AS service_name, trim(resource_type, ' ') AS resource_type,
+       trim(resource_name, ' ') AS resource_name, trim(relationship, ' ') AS relationship
+FROM grant_feed WHERE src_file NOT IN (
+  SELECT DISTINCT src_file FROM grant_feed
+  WHERE (accessor_type IS NOT NULL AND accessor_type <> 'USER')
+     OR (permissions IS NOT NULL AND (NOT regexp_full_match(permissions, '[ \\t\\n\\r\\f\\v]*[+-]?[0-9]+[ \\t\\n\\r\\f\\v]*')
+         OR TRY_CAST(trim(permissions, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)) AS HUGEINT)
+            NOT BETWEEN -2147483648 AND 2147483647)))
+"""
+
+NEW_SERVICE_ROWS_SQL = f"""
+(SELECT DISTINCT 'case' AS feed, case_type_id AS service_name, case_type_id || ' sample description' AS service_description
+ FROM case_feed WHERE case_type_id IS NOT NULL
+ EXCEPT SELECT 'case', service_name, service_description FROM service_defs)
+UNION ALL
+(SELECT 'annotation', 'Annotations', 'Service for annotations' FROM (SELECT 1 FROM annotation_feed LIMIT 1)
+ EXCEPT SELECT 'annotation', service_name, service_description FROM service_defs)
+UNION ALL
+(SELECT DISTINCT 'grant', service_name, 'Service for annotations' FROM ({_LIVE_GRANT_ROWS_SQL}) WHERE service_name IS NOT NULL
+ EXCEPT SELECT 'grant', service_name, service_description FROM service_defs)
+"""
+
+NEW_RESOURCE_ROWS_SQL = f"""
+(SELECT DISTINCT 'case' AS feed, case_type_id AS service_name, 'CASE' AS resource_type, case_type_id AS resource_name
+ FROM case_feed WHERE case_type_id IS NOT NULL
+ EXCEPT SELECT 'case', service_name, resource_type, resource_name FROM resource_defs)
+UNION ALL
+(SELECT DISTINCT 'annotation', 'Annotations', 'ANNOTATION', resource_name FROM annotation_feed WHERE resource_name IS NOT NULL
+ EXCEPT SELECT 'annotation', service_name, resource_type, resource_name FROM resource_defs)
+UNION ALL
+(SELECT DISTINCT 'grant', service_name, resource_type, resource_name FROM ({_LIVE_GRANT_ROWS_SQL})
+ WHERE service_name IS NOT NULL AND resource_type IS NOT NULL AND resource_name IS NOT NULL
+ EXCEPT SELECT 'grant', service_name, resource_type, resource_name FROM resource_defs)
+"""
+
+NEW_ROLE_ROWS_SQL = f"""
+WITH n AS (
+  (SELECT DISTINCT 'case' AS feed, case_role AS role_name, 'RESOURCE' AS role_type, 'PUBLIC' AS security_classification,
+          'ROLE_BASED' AS access_type FROM case_feed WHERE case_role IS NOT NULL
+   EXCEPT SELECT 'case', role_name, role_type, security_classification, access_type FROM role_defs)
+  UNION ALL
+  (SELECT DISTINCT 'grant', relationship, 'IDAM', 'PUBLIC', 'EXPLICIT' FROM ({_LIVE_GRANT_ROWS_SQL}) WHERE relationship IS NOT NULL
+   EXCEPT SELECT 'grant', role_name, role_type, security_classification, access_type FROM role_defs))
+SELECT n.*, n.role_name IN (SELECT role_name FROM role_defs WHERE role_name IS NOT NULL) AS conflict FROM n
+"""
+
+ROLE_SEED_CONFLICTS_SQL = f"""
+WITH c AS (
+  SELECT DISTINCT 'case' AS feed, src_file, case_role AS role_name, 'RESOURCE' AS role_type, 'PUBLIC' AS sc, 'ROLE_BASED' AS at
+  FROM case_feed WHERE case_role IS NOT NULL
+  UNION ALL
+  SELECT DISTINCT 'grant', src_file, relationship, 'IDAM', 'PUBLIC', 'EXPLICIT' FROM ({_LIVE_GRANT_ROWS_SQL}) WHERE relationship IS NOT NULL)
+SELECT c.feed, c.src_file, c.role_name, r.role_type AS stored_type, c.role_type AS proposed_type
+FROM c JOIN role_defs r ON r.role_name = c.role_name
+WHERE NOT EXISTS (SELECT 1 FROM role_defs s WHERE s.role_name = c.role_name AND s.role_type IS NOT DISTINCT FROM c.role_type
+                  AND s.security_classification IS NOT DISTINCT FROM c.sc AND s.access_type IS NOT DISTINCT FROM c.at)
+"""
+
+REFERENCE_SQL = {
+    "new_service_rows": NEW_SERVICE_ROWS_SQL,
+    "new_resource_rows": NEW_RESOURCE_ROWS_SQL,
+    "new_role_rows": NEW_ROLE_ROWS_SQL,
+    "role_seed_conflicts": ROLE_SEED_CONFLICTS_SQL,
+}

@@ -224,3 +224,13 @@ REFERENCE_SQL = {
     "grants_by_service_summary": GRANTS_BY_SERVICE_SUMMARY_SQL,
     "permission_bits_by_resource": PERMISSION_BITS_BY_RESOURCE_SQL,
 }
+
+MULTI_SERVICE_RESOURCE_NAMES_SQL = """
+WITH m AS (
+  SELECT resource_name, COUNT(*) AS triples, list_sort(list(DISTINCT service_name)) AS services
+  FROM resource_defs GROUP BY ALL HAVING COUNT(*) >= 2)
+SELECT m.resource_name, m.triples, m.services, COUNT(c.case_type_id) AS case_rows
+FROM m LEFT JOIN case_feed c ON c.case_type_id = m.resource_name GROUP BY ALL
+"""
+
+REFERENCE_SQL["multi_service_resource_names"] = MULTI_SERVICE_RESOURCE_NAMES_SQL
