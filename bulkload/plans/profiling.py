@@ -219,3 +219,55 @@ REFERENCE_SQL = {
     "late_batches": LATE_BATCHES_SQL,
     "cross_file_repeats": CROSS_FILE_REPEATS_SQL,
 }
+
+
+def _per_column_sql(measures: dict) -> str:
+    """UNION ALL of one aggregate per feed column, each measure a FILTER over one predicate."""
+    tables_ = {"case": "case_feed", "annotation": "annotation_feed", "grant": "grant_feed"}
+    parts = []
+    for feed, cols in FEED_COLUMNS.items():
+        for c in cols:
+            ms = ", ".join(f"COUNT(*) FILTER (WHERE {pred.format(c=c)}) AS {name}" for name, pred in measures.items())
+            parts.append(f"SELECT '{feed}' AS feed, '{c}' AS column_name, COUNT(*) AS rows, {ms} FROM {tables_[feed]}")
+    return "\nUNION ALL\n".join(parts)
+
+
+NULL_PROFILE_PER_COLUMN_SQL = _per_column_sql(
+    {"nulls": "{c} IS NULL", "empties": "{c} = ''", "blanks": "regexp_full_match({c}, ' +')"}
+)
+
+WHITESPACE_ANOMALIES_SQL = (
+    "SELECT feed, column_name, padded, control, unicode_space FROM ("
+    + _per_column_sql(
+        {
+            "padded": "starts_with({c}, ' ') OR ends_with({c}, ' ')",
+            "control": "regexp_matches({c}, '[\\x00-\\x1f]')",
+            "unicode_space": "regexp_matches({c}, '[\\x{{0085}}\\x{{00a0}}\\x{{1680}}\\x{{2000}}-\\x{{200a}}\\x{{2028}}\\x{{2029}}\\x{{202f}}\\x{{205f}}\\x{{3000}}]')",
+        }
+    )
+    + ")"
+)
+
+REFUSED_FILE_IMPACT_SQL = """
+WITH a AS (SELECT src_file, COALESCE(accessor_type IS NOT NULL AND accessor_type <> 'USER', FALSE) AS bad FROM annotation_feed),
+g AS (
+  SELECT src_file, COALESCE((accessor_type IS NOT NULL AND accessor_type <> 'USER')
+    OR (permissions IS NOT NULL AND (NOT regexp_full_match(permissions, '[ \\t\\n\\r\\f\\v]*[+-]?[0-9]+[ \\t\\n\\r\\f\\v]*')
+        OR TRY_CAST(trim(permissions, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)) AS HUGEINT)
+           NOT BETWEEN -2147483648 AND 2147483647)), FALSE) AS bad
+  FROM grant_feed),
+f AS (
+  SELECT 'annotation' AS feed, src_file, COUNT(*) AS n, bool_or(bad) AS refused, COUNT(*) FILTER (WHERE bad) AS nb FROM a GROUP BY ALL
+  UNION ALL SELECT 'grant', src_file, COUNT(*), bool_or(bad), COUNT(*) FILTER (WHERE bad) FROM g GROUP BY ALL)
+SELECT feed, COUNT(*) AS files, COUNT(*) FILTER (WHERE refused) AS refused_files, SUM(n) AS rows,
+       COALESCE(SUM(n) FILTER (WHERE refused), 0) AS refused_rows, SUM(nb) AS bad_values
+FROM f GROUP BY ALL
+"""
+
+REFERENCE_SQL.update(
+    {
+        "null_profile_per_column": NULL_PROFILE_PER_COLUMN_SQL,
+        "whitespace_anomalies": WHITESPACE_ANOMALIES_SQL,
+        "refused_file_impact": REFUSED_FILE_IMPACT_SQL,
+    }
+)
