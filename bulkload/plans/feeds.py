@@ -58,7 +58,8 @@ class FeedSpec:
         return tuple(r for r, _ in self.present_on)
 
 
-def _flags(df: DataFrame, bad_accessor=None, bad_permissions=None) -> DataFrame:
+def refusal_flags(df: DataFrame, bad_accessor=None, bad_permissions=None) -> DataFrame:
+    """Add the per-row flags that refuse a whole file (a bad enum label, a bad integer)."""
     return df.withColumns(
         {
             "bad_accessor_type": bad_accessor if bad_accessor is not None else F.lit(False),
@@ -69,13 +70,13 @@ def _flags(df: DataFrame, bad_accessor=None, bad_permissions=None) -> DataFrame:
 
 def prepare_case(df: DataFrame) -> DataFrame:
     """Case rows load as sent: no trimming, no typing, never refused."""
-    return _flags(df.select(*S.CASE_COLUMNS, S.SRC_FILE, S.RECEIVED_AT))
+    return refusal_flags(df.select(*S.CASE_COLUMNS, S.SRC_FILE, S.RECEIVED_AT))
 
 
 def prepare_annotation(df: DataFrame) -> DataFrame:
     """accessor_type is an enum when loading, so any other label refuses the file."""
     out = df.select(*S.ANNOTATION_COLUMNS, S.SRC_FILE, S.RECEIVED_AT)
-    return _flags(out, bad_accessor=~TX.is_label(F.col("accessor_type")))
+    return refusal_flags(out, bad_accessor=~TX.is_label(F.col("accessor_type")))
 
 
 def prepare_grant(df: DataFrame) -> DataFrame:
@@ -84,7 +85,7 @@ def prepare_grant(df: DataFrame) -> DataFrame:
     typed = {c: TX.trim_spaces(F.col(c)) for c in S.GRANT_TRIMMED}
     typed["permissions"] = TX.parse_int32(raw_perm)
     out = df.select(*S.GRANT_COLUMNS, S.SRC_FILE, S.RECEIVED_AT)
-    flagged = _flags(
+    flagged = refusal_flags(
         out,
         bad_accessor=~TX.is_label(F.col("accessor_type")),
         bad_permissions=raw_perm.isNotNull() & ~F.coalesce(TX.is_int32_text(raw_perm), F.lit(False)),
