@@ -33,7 +33,6 @@ from bulkload.plans.classify import (
     distinct_rows,
     flag_validity,
     landed_files,
-    loadable,
     store_presence,
     union_all,
 )
@@ -81,6 +80,8 @@ class UploadOrderLoad:
             [landed_files(fi.spec, self._prepared[fi.spec.name]) for fi in self.feeds]
         ).withColumn("day", TX.utc_date(F.col("received_at")))
         self.files = cut_lineage(number_in_order(files, ["received_at", "src_file"], "day"))
+        # The file list is sized once; every join to it reuses the decision.
+        self._runs = bounded_broadcast(self.files.select("src_file", "run_no", "refused"), 1_000_000)
         self._groups = {}
         self._classified = {}
         self._fired = None
@@ -93,10 +94,9 @@ class UploadOrderLoad:
         if name not in self._groups:
             fi = next(f for f in self.feeds if f.spec.name == name)
             spec = fi.spec
-            rows = loadable(self._prepared[name], self.files)
-            g = mark_duplicates(distinct_rows(spec, rows), spec.dedupe_strict)
-            runs = bounded_broadcast(self.files.select("src_file", "run_no"), 1_000_000)
-            g = g.join(runs, "src_file")
+            live = self._runs.where(~F.col("refused")).select("src_file", "run_no")
+            g = mark_duplicates(distinct_rows(spec, self._prepared[name]), spec.dedupe_strict)
+            g = g.join(live, "src_file")
             g = store_presence(spec, g, self.store)
             if self.timeline:
                 g = self._flag_validity_in_time(spec, g)
@@ -152,7 +152,10 @@ class UploadOrderLoad:
         """Grants appended by the runs: feed, t (run number), eid, src_file and nine columns."""
         if self._fired is not None:
             return self._fired
-        events = {fi.spec.name: cut_lineage(self._events(fi.spec)) for fi in self.feeds}
+        events = {fi.spec.name: self._events(fi.spec) for fi in self.feeds}
+        if len(self.feeds) > 1:
+            # Read several times while settling conflicts between feeds.
+            events = {n: cut_lineage(e) for n, e in events.items()}
         produced = {n: self._produced(fi.spec, events[n]) for n, fi in ((f.spec.name, f) for f in self.feeds)}
         if len(self.feeds) == 1:
             fired = produced[self.feeds[0].spec.name]
