@@ -125,3 +125,10 @@ def test_raw_upload_outcomes_reconcile(spark, root):
             assert r.inserted == 0 and r.post_count == r.pre_count
         else:
             assert r.file_duplicates + r.already_present + r.rejected + r.accepted == r.rows_read
+
+
+def test_upload_order_plans_stay_in_the_jvm(spark, root):
+    load = plan_load(tables(spark, root), ("case", "annotation", "grant"))
+    for df in (load.appended(), load.report(), load.classified("grant")):
+        plan = _plan(df)
+        assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
