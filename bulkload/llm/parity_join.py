@@ -20,7 +20,6 @@ from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -177,30 +176,54 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
+def _folded(bits: bytes, size: int) -> np.ndarray:
+    """A sketch of ``size`` bytes. Positions are the lowest bits of a hash, so longer ones fold."""
+    x = np.frombuffer(bits, np.uint8)
+    while len(x) > size:
+        x = x[: len(x) // 2] ^ x[len(x) // 2 :]
+    return x
+
+
+def _near(percent: int, key: int, mixed: bool, node, root, size, half, bits, keys) -> Iterator[tuple[int, int]]:
+    """Pairs of one block, or of two, whose bits allow a link and that lie in different components.
+
+    A pair may share several keys; it is named under the least of them.
+    """
+    short = min(map(len, bits))
+    sketches = np.stack([_folded(x, short) for x in bits]).view(np.uint64)
+    for i in range(len(node)):
+        others = np.flatnonzero((root != root[i]) & ((half > half[i]) if mixed else (node > node[i])))
+        if len(others):
+            apart = np.bitwise_count(sketches[others] ^ sketches[i]).sum(axis=1, dtype=np.int64)
+            for j in others[apart * (100 + percent) <= (100 - percent) * (size[others] + size[i])].tolist():
+                if min(set(keys[i]).intersection(keys[j])) == key:
+                    yield min(node[i], node[j]), max(node[i], node[j])
+
+
 def _compare(percent: int):
-    """Pairs of one block, or of two, that differ in few enough bits and lie in different components."""
-
-    def folded(bits: bytes, size: int) -> np.ndarray:
-        x = np.frombuffer(bits, np.uint8)
-        while len(x) > size:
-            x = x[: len(x) // 2] ^ x[len(x) // 2 :]
-        return x
-
-    def run(rows: pd.DataFrame) -> pd.DataFrame:
-        short = min(map(len, rows["bits"]))
-        # Positions are the lowest bits of a hash, so a longer sketch folds into a shorter one.
-        bits = np.stack([folded(x, short) for x in rows["bits"]]).view(np.uint64)
-        node, root, size, half = (rows[c].to_numpy() for c in ("node", "root", "size", "half"))
-        mixed = rows["low"].iloc[0] != rows["high"].iloc[0]
+    """Goes through blocks, which lie in order of key, low and high, one after the other."""
+
+    def pairs(rows: pa.Table, whole: bool) -> tuple[pa.Table, list[tuple[int, int]]]:
+        place = np.stack([rows.column(c).to_numpy() for c in ("key", "low", "high")])
+        cuts = [0, *(np.flatnonzero((place[:, 1:] != place[:, :-1]).any(axis=0)) + 1).tolist(), *[rows.num_rows] * whole]
+        node, root, size, half = (rows.column(c).to_numpy() for c in ("node", "root", "size", "half"))
+        bits, keys = rows.column("bits").to_pylist(), rows.column("keys").to_pylist()
         found = []
-        for i in range(len(rows)):
-            others = np.flatnonzero((root != root[i]) & ((half > half[i]) if mixed else (node > node[i])))
-            if len(others):
-                apart = np.bitwise_count(bits[others] ^ bits[i]).sum(axis=1, dtype=np.int64)
-                near = others[apart * (100 + percent) <= (100 - percent) * (size[others] + size[i])]
-                found.append(np.stack((np.full(len(near), node[i]), node[near])))
-        a, b = np.concatenate(found, axis=1) if found else np.empty((2, 0), np.int64)
-        return pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b)}).drop_duplicates()
+        for i, j in zip(cuts[:-1], cuts[1:], strict=True):
+            own = (x[i:j] for x in (node, root, size, half, bits, keys))
+            found += _near(percent, place[0, i], place[1, i] != place[2, i], *own)
+        # The last block may go on in the next batch.
+        return rows.slice(cuts[-1]), found
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rest, kind = None, pa.schema([("a", pa.int64()), ("b", pa.int64())])
+        for batch in batches:
+            rows = pa.Table.from_batches([batch])
+            rest, found = pairs(pa.concat_tables([rest, rows]) if rest else rows, False)
+            yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in found], pa.int64()) for i in (0, 1)], schema=kind)
+        if rest:
+            found = pairs(rest, True)[1]
+            yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in found], pa.int64()) for i in (0, 1)], schema=kind)
 
     return run
 
@@ -275,15 +298,16 @@ def near_duplicates(
 
     place = Window.partitionBy("key").orderBy("node")
     blocks = (
-        _unresolved(members, roots)
-        .withColumn("half", F.floor((F.row_number().over(place) - 1) / BLOCK).cast("int"))
+        _unresolved(members, roots).withColumn("half", F.floor((F.row_number().over(place) - 1) / BLOCK).cast("int"))
         .withColumn("last", F.max("half").over(Window.partitionBy("key")))
         .withColumn("other", F.explode(F.sequence(F.lit(0), "last")))
         .withColumn("low", F.least("half", "other"))
         .withColumn("high", F.greatest("half", "other"))
         .join(sets.select("node", "bits", F.size("hashes").cast("long").alias("size")), "node")
+        .join(members.groupBy("node").agg(F.collect_set("key").alias("keys")), "node")
     )
-    near = blocks.groupBy("key", "low", "high").applyInPandas(_compare(percent), "a long, b long").distinct()
+    by = ["key", "low", "high"]
+    near = blocks.repartition(*by).sortWithinPartitions(*by).mapInArrow(_compare(percent), "a long, b long")
     links = cut_lineage(links.union(_linked(near, sets, percent)))
 
     named = sized.join(components(links), "node", "left").withColumn("root", F.coalesce("root", "node"))
