@@ -51,7 +51,7 @@ def is_int32_text(c: Column) -> Column:
 
 
 def _int32_value(c: Column) -> Column:
-    shape = r"^\s*([+-]?)0*([0-9]+)\s*$"
+    shape = r"^\s*([+-]?)0*([0-9]+)\s*\z"
     sign = F.regexp_extract(c, shape, 1)
     digits = F.regexp_extract(c, shape, 2)
     value = F.concat(sign, digits).try_cast("bigint")

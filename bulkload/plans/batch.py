@@ -222,13 +222,15 @@ def sample_rejects(spark: SparkSession, root: str) -> DataFrame:
     for feed in ("case", "annotation", "grant"):
         b = feed_batches(t, feed)
         cols = list(b.spec.reject_columns)
-        top = top_rows_per_file(rejected_rows(b), cols)
+        # Masks order as decimal text, like every other column.
+        texts = rejected_rows(b).select("src_file", *[F.col(c).cast("string").alias(c) for c in cols])
+        top = top_rows_per_file(texts, cols)
         parts.append(
             top.select(
                 F.lit(feed).alias("feed"),
                 "src_file",
                 F.col("rank").cast("int").alias("rank"),
-                F.array(*[F.col(c).cast("string") for c in cols]).alias("vals"),
+                F.array(*cols).alias("vals"),
             )
         )
     return union_all(parts)

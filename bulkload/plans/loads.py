@@ -31,11 +31,14 @@ def plan_load(t: Tables, feeds=ALL_FEEDS, store: DataFrame | None = None) -> Upl
 
 
 def run_load(spark: SparkSession, root: str, feeds=ALL_FEEDS, out: str | None = None) -> DataFrame:
-    """Run the load, write its outputs, and return the appended grants with their src_file."""
+    """Run the load, write its outputs, and return the appended grants with their src_file.
+
+    New grants are appended to the store table ``store`` in the run's folder.
+    """
     load = plan_load(tables(spark, root), feeds)
     out = out or new_run_dir(spark, "load-" + "-".join(feeds))
-    loc = load.write(out)
-    return spark.read.parquet(loc["appended"]).select(*S.GRANT_COLUMNS, "src_file")
+    loc = load.write(out, f"{out}/store")
+    return spark.read.schema(load.appended().schema).parquet(loc["appended"]).select(*S.GRANT_COLUMNS, "src_file")
 
 
 def load_case_feed(spark: SparkSession, root: str) -> DataFrame:
@@ -102,17 +105,6 @@ def rejects_after_last_run(spark: SparkSession, root: str) -> DataFrame:
     return plan_load(tables(spark, root), ("case",)).last_run_rejects("case")
 
 
-def missing_saved_grants(saved: DataFrame, store: DataFrame) -> DataFrame:
-    """Saved new grants of an interrupted run that the store does not hold yet.
-
-    Appending exactly these finishes the run: grants already appended are equal
-    (NULL-safe, nine columns) to a stored row and are left out.
-    """
-    s, st = saved.select(*S.GRANT_COLUMNS), store.select(*S.GRANT_COLUMNS)
-    cond = [s[c].eqNullSafe(st[c]) for c in S.GRANT_COLUMNS]
-    return s.join(st.dropDuplicates(), cond, "left_anti")
-
-
 def run_violation_reports(spark: SparkSession, root: str) -> DataFrame:
     """Per run of each feed's load: duplicated unique keys and orphans of the store after the run."""
     t = tables(spark, root)

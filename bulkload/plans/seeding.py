@@ -145,9 +145,13 @@ class SeedRuns:
             loc[k] = f"{out}/{k}"
             write_table(self.lookups[k], loc[k])
             append_rows(df.drop("src_file", "run_no"), loc[k])
-        counts = self.files.select("src_file", "run_no").join(
+        # Refused files are reported with their reason and have no run number.
+        numbered = self.all_files.select("src_file", "refused", "reason").join(
+            self.files.select("src_file", "run_no"), "src_file", "left"
+        )
+        counts = numbered.join(
             inserted.groupBy("src_file").pivot("lookup", ["services", "resources", "roles"]).count(), "src_file", "left"
-        ).fillna(0)
+        ).fillna(0, ["services", "resources", "roles"])
         write_table(counts, f"{out}/report")
         if "roles" in self.new:
             write_table(role_conflicts(self.new["roles"], self.lookups["roles"], by=["src_file"]), f"{out}/role_conflicts")

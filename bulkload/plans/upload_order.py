@@ -342,23 +342,29 @@ class UploadOrderLoad:
         In order: per-run rejects (``rejects_by_run/<feed>``, partitioned by file),
         the rejects table after the last run (``rejects/<feed>``), samples of up to
         100 rejects per run, the appended grants (``appended``), then the per-run
-        report. The store itself is only appended to, never rewritten.
+        report. The store itself is only appended to, never rewritten, and only with
+        grants that it does not hold yet, so a repeated write adds nothing twice.
         """
         from bulkload.plans.batch import top_rows_per_file
-        from bulkload.sources.sinks import append_rows, write_table
+        from bulkload.sources.sinks import append_missing_grants, write_table
 
+        spark = self.store.sparkSession
         loc = {"appended": f"{out}/appended", "report": f"{out}/report"}
         for fi in self.feeds:
             n = fi.spec.name
-            write_table(self.rejects(n), f"{out}/rejects_by_run/{n}", partition_by=["src_file"])
-            by_run = self.store.sparkSession.read.parquet(f"{out}/rejects_by_run/{n}")
+            rejects = self.rejects(n)
+            write_table(rejects, f"{out}/rejects_by_run/{n}", partition_by=["src_file"])
+            # Without rejected rows there is no file to take the schema from.
+            by_run = spark.read.schema(rejects.schema).parquet(f"{out}/rejects_by_run/{n}")
             last = self.files.where(F.col("feed") == n).agg(F.max("run_no").alias("run_no"))
             loc[f"rejects/{n}"] = f"{out}/rejects/{n}"
             write_table(by_run.join(F.broadcast(last), "run_no").select(*fi.spec.reject_columns), loc[f"rejects/{n}"])
             sample = top_rows_per_file(by_run.drop("run_no"), list(fi.spec.reject_columns))
             write_table(sample, f"{out}/reject_sample/{n}")
-        write_table(self.appended(), loc["appended"])
+        appended = self.appended()
+        write_table(appended, loc["appended"])
         if store_location:
-            append_rows(self.appended().select(*S.GRANT_COLUMNS), store_location)
+            append_missing_grants(spark.read.schema(appended.schema).parquet(loc["appended"]), store_location)
+            loc["store"] = store_location
         write_table(self.report(), loc["report"])
         return loc

@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import cached_property
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from bulkload import schemas as S
@@ -72,3 +73,17 @@ class Tables:
 
 def tables(spark: SparkSession, root: str) -> Tables:
     return Tables(spark, root)
+
+
+def read_if_written(spark: SparkSession, location: str, schema) -> DataFrame:
+    """A table that a job may not have written yet: no rows if its folder is not there.
+
+    Any other failure to read it is raised, so that a passing storage fault is never
+    taken for an empty table.
+    """
+    try:
+        return spark.read.schema(schema).parquet(location)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
