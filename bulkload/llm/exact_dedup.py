@@ -64,6 +64,6 @@ def drop_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
     """``docs`` with one row of each text, the one that ``find_copies`` marks as kept."""
     kept = merge_runs(cut_lineage(_digests(docs, doc_id, text)), KEY, "row").select("keep_id.id", "keep_id.raw")
     raw = F.xxhash64(F.coalesce(F.col(text).cast("string"), F.lit("")))
-    same = F.col(doc_id).cast("long").eqNullSafe(kept["id"]) & (F.col("raw_hash") == kept["raw"])
+    same = F.col(doc_id).cast("long").eqNullSafe(kept["id"]) & (F.col("dedup: raw") == kept["raw"])
     # Rows that share both id and text pass together; one of them is enough.
-    return docs.withColumn("raw_hash", raw).join(kept, same, "left_semi").dropDuplicates([doc_id, "raw_hash"]).drop("raw_hash")
+    return docs.withColumn("dedup: raw", raw).join(kept, same, "left_semi").dropDuplicates([doc_id, "dedup: raw"]).drop("dedup: raw")

@@ -75,8 +75,8 @@ def classify_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``docs`` without the rows that the classifier rejects. A rejected id goes with all its rows."""
-    bad = classify(docs, labels).filter("predicted = 0").select(F.col("doc_id").alias("bad")).distinct()
-    return docs.join(bad, F.col("doc_id").eqNullSafe(F.col("bad")), "left_anti")
+    bad = classify(docs, labels).filter("predicted = 0").select(F.col("doc_id").alias("quality: bad")).distinct()
+    return docs.join(bad, F.col("doc_id").eqNullSafe(F.col("quality: bad")), "left_anti")
 
 
 def check_quality_rules(spark: SparkSession, folder: str) -> DataFrame:

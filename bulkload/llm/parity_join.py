@@ -104,8 +104,8 @@ def set_id(hashes: np.ndarray) -> int:
 
 
 def parity_bits(hashes: np.ndarray) -> bytes:
-    """Parity of the shingles on each bit of a sketch of at least four bits a shingle."""
-    bits = max(64, 1 << (4 * len(hashes) - 1).bit_length())
+    """Parity of the shingles on each bit of a sketch of at least two bits a shingle."""
+    bits = max(64, 1 << (2 * len(hashes) - 1).bit_length())
     return np.packbits(np.bincount((hashes & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1).tobytes()
 
 
@@ -297,14 +297,15 @@ def near_duplicates(
         roots = components(links)
 
     place = Window.partitionBy("key").orderBy("node")
+    apart = cut_lineage(_unresolved(members, roots))
     blocks = (
-        _unresolved(members, roots).withColumn("half", F.floor((F.row_number().over(place) - 1) / BLOCK).cast("int"))
+        apart.withColumn("half", F.floor((F.row_number().over(place) - 1) / BLOCK).cast("int"))
         .withColumn("last", F.max("half").over(Window.partitionBy("key")))
         .withColumn("other", F.explode(F.sequence(F.lit(0), "last")))
         .withColumn("low", F.least("half", "other"))
         .withColumn("high", F.greatest("half", "other"))
         .join(sets.select("node", "bits", F.size("hashes").cast("long").alias("size")), "node")
-        .join(members.groupBy("node").agg(F.collect_set("key").alias("keys")), "node")
+        .join(apart.groupBy("node").agg(F.collect_set("key").alias("keys")), "node")
     )
     by = ["key", "low", "high"]
     near = blocks.repartition(*by).sortWithinPartitions(*by).mapInArrow(_compare(percent), "a long, b long")

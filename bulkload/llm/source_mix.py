@@ -127,8 +127,9 @@ def mix(
 def take(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", **settings) -> DataFrame:
     """The mixed corpus: every row of ``docs`` as often as ``mix`` takes it, with all its columns."""
     taken = mix(docs, doc_id, text, **settings).filter("copies > 0")
-    copies = taken.groupBy(F.col(doc_id).alias("id"), F.col("lot").alias("its_lot")).agg(F.sum("copies").alias("its_copies"))
-    same = F.col(doc_id).cast("long").eqNullSafe(F.col("id")) & (F.col("own_lot") == F.col("its_lot"))
+    key = [F.col(doc_id).alias("mix: id"), F.col("lot").alias("mix: lot")]
+    copies = taken.groupBy(*key).agg(F.sum("copies").alias("mix: copies"))
+    same = F.col(doc_id).cast("long").eqNullSafe(F.col("mix: id")) & (F.col("mix: own lot") == F.col("mix: lot"))
     # Rows that share both id and text have their copies added up; one of them stands for all.
-    rows = docs.withColumn("own_lot", _lot(doc_id, text)).join(copies, same).dropDuplicates([doc_id, "own_lot"])
-    return rows.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("its_copies")))).select(docs.columns)
+    rows = docs.withColumn("mix: own lot", _lot(doc_id, text)).join(copies, same).dropDuplicates([doc_id, "mix: own lot"])
+    return rows.withColumn("mix: copy", F.explode(F.sequence(F.lit(1), F.col("mix: copies")))).select(docs.columns)
