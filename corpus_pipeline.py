@@ -26,8 +26,8 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group that shares most of its five-word shingles."""
     groups = parity_join.near_duplicates(docs)
-    others = groups.filter("doc_id != component_id").select(F.col("doc_id").alias("copy")).distinct()
-    return docs.join(others, F.col("doc_id") == F.col("copy"), "left_anti")
+    others = groups.filter("doc_id != component_id").select(F.col("doc_id").alias("near: copy")).distinct()
+    return docs.join(others, F.col("doc_id") == F.col("near: copy"), "left_anti")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
