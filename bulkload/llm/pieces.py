@@ -11,12 +11,13 @@ import re
 import sys
 import types
 from collections.abc import Callable, Iterator
+from itertools import filterfalse
 
 import numpy as np
 from tokenizers import Tokenizer
 
 #: Pieces that a worker remembers, about 200 bytes each, and the longest of them in characters.
-REMEMBERED, LONGEST = 600_000, 80
+REMEMBERED, LONGEST = 900_000, 80
 #: Texts whose unknown pieces are encoded in one call.
 TOGETHER = 200
 
@@ -67,12 +68,15 @@ class Pieces:
             cuts = [self.cut(x) or (x, []) for x in group]
             new = set()
             for _, others in cuts:
-                new |= set(others).difference(self.known)
+                new.update(filterfalse(self.known.__contains__, others))
             plain = [p for p in new if self.plain(p)]
             found = self._joined(plain) if plain else {}
-            if len(self.known) < REMEMBERED:
-                self.known.update(found)
             odd = [p for p in new if p not in found]
-            found |= zip(odd, self._bytes([self.lead + p for p in odd]), strict=True)
+            passing = dict(zip(odd, self._bytes([self.lead + p for p in odd]), strict=True))
+            if len(self.known) >= REMEMBERED:
+                passing |= found
+            self.known |= found | passing
             for first, (_, others) in zip(self._bytes([x for x, _ in cuts]), cuts, strict=True):
-                yield first + b"".join([self.known[p] if p in self.known else found[p] for p in others])
+                yield first + b"".join(map(self.known.__getitem__, others))
+            for p in passing:
+                del self.known[p]
