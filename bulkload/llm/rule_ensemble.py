@@ -14,6 +14,7 @@ from functools import reduce
 
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -69,10 +70,10 @@ def fit(labelled: DataFrame, names: list[str], label: str = "label", trees: int
         rules = sorted(set().union(*(paths(t.toDebugString, names) for t in forest.trees)), key=sorted)
         if not rules:
             return RuleEnsemble({}, 0.0)
-        met = rows.select("label", *(holds(rule).alias(f"rule{i}") for i, rule in enumerate(rules)))
-        vectors = VectorAssembler(inputCols=met.columns[1:], outputCol="features").transform(met)
-        lasso = LogisticRegression(elasticNetParam=1.0, regParam=penalty, standardization=False, maxIter=100)
-        model = lasso.fit(vectors.select("label", "features"))
+        # Texts that meet the same rules count as one row with their number as its weight.
+        met = rows.groupBy("label", F.array(*map(holds, rules)).alias("met")).agg(F.count("*").cast("double").alias("texts"))
+        lasso = LogisticRegression(elasticNetParam=1.0, regParam=penalty, standardization=False, maxIter=100, weightCol="texts")
+        model = lasso.fit(met.select("label", "texts", array_to_vector("met").alias("features")))
         weights = {rule: float(w) for rule, w in zip(rules, model.coefficients.toArray(), strict=True) if w}
         return RuleEnsemble(weights, float(model.intercept))
     finally:
