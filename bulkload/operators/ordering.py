@@ -29,6 +29,18 @@ def number_in_order(df: DataFrame, order, bucket: str, out: str = "run_no", with
     return out_df.withColumn(out, (F.col("_off") + F.col("_pos")).cast("int")).drop("_off", "_pos")
 
 
+def running_last(df: DataFrame, order, bucket: str, value: str, out: str, within=()) -> DataFrame:
+    """Add ``out``: the last non-NULL ``value`` of rows strictly earlier in ``order``."""
+    within = list(within)
+    earlier = Window.partitionBy(*within, bucket).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    local = df.withColumn("_l", F.last(value, ignorenulls=True).over(earlier))
+    place = F.when(F.col(value).isNotNull(), F.struct(*order))
+    ends = df.groupBy(*within, bucket).agg(F.max_by(value, place).alias("_e"))
+    before = Window.partitionBy(*within).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = ends.select(*within, bucket, F.last("_e", ignorenulls=True).over(before).alias("_o"))
+    return local.join(offsets, [*within, bucket]).withColumn(out, F.coalesce("_l", "_o")).drop("_l", "_o")
+
+
 def running_sum(
     df: DataFrame, order, bucket: str, values, suffix: str = "_before", within=()
 ) -> DataFrame:

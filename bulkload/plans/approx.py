@@ -5,27 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bulkload.functions import text as TX
-from bulkload.operators.dedupe import mark_duplicates
-from bulkload.plans.classify import (
-    OUTCOMES,
-    apply_outcomes,
-    distinct_rows,
-    flag_validity,
-    landed_files,
-    loadable,
-    store_presence,
-    union_all,
-)
-from bulkload.plans.feeds import FEEDS
-from bulkload.session import cut_lineage
-from bulkload.sources.tables import tables
-
-# Rows per feed the outcome-share estimate classifies. The standard error of a share
-# is at most 0.5 / sqrt(rows), about 0.002 here, well inside a 0.01 tolerance even
-# for all shares at once; inputs below this size are classified whole (exactly).
-SHARE_SAMPLE_ROWS = 50_000
-HASH_BUCKETS = 1_000_003
+from bulkload.plans.batch import feed_batches
+from bulkload.plans.classify import OUTCOMES, union_all
+from bulkload.sources.tables import Tables, tables
 
 
 def approx_distinct_accessors_per_service(spark: SparkSession, root: str) -> DataFrame:
@@ -58,60 +40,21 @@ def approx_grants_per_accessor_quantiles(spark: SparkSession, root: str, qs=(0.5
     ).select(F.col("_z.q").cast("double").alias("q"), F.col("_z.value").cast("double").alias("value"))
 
 
-def _bucket(cols) -> F.Column:
-    return F.pmod(F.xxhash64(*cols), F.lit(HASH_BUCKETS))
-
-
-def _row_key(spec) -> list:
-    """The row's store-matching key, the mask derived from the text for annotation rows."""
-    return [TX.permission_mask(F.col("permissions")) if r == "mask" else F.col(r) for r, _ in spec.present_on]
-
-
-def _store_key(spec) -> list:
-    return [F.col(s) for _, s in spec.present_on]
+def outcome_shares(t: Tables, feed: str) -> DataFrame:
+    """Share of a feed's rows that each outcome takes; ``refused`` holds the rows of refused files."""
+    batches = feed_batches(t, feed)
+    kept = batches.classified().agg(*[F.sum(o).alias(o) for o in OUTCOMES])
+    rows = batches.files.agg(F.sum("rows").alias("_n"), F.sum(F.when(F.col("refused"), F.col("rows"))).alias("refused"))
+    share = lambda o: F.coalesce(F.col(o) / F.nullif(F.col("_n"), F.lit(0)), F.lit(0.0)).cast("double")
+    shares = [F.struct(F.lit(o).alias("outcome"), share(o).alias("share")) for o in (*OUTCOMES, "refused")]
+    return kept.crossJoin(F.broadcast(rows)).select(F.lit(feed).alias("feed"), F.inline(F.array(*shares)))
 
 
-def sampled_outcomes(t, feed: str, target_rows: int = SHARE_SAMPLE_ROWS) -> DataFrame:
-    """Estimated share of each outcome (refused included) for one feed.
+def approx_outcome_shares(spark: SparkSession, root: str) -> DataFrame:
+    """Per feed, the share of rows each load outcome takes (each file loaded alone), refused included.
 
-    Rows are sampled by a hash of their store-matching key, and the store by the same
-    hash of its projected key, so copies of a row and the stored rows it could match
-    are kept or dropped together and every sampled row is classified exactly.
+    Every row is classified: rows are grouped before they meet the store, so a sample would
+    save little, and heavily repeated rows would distort it.
     """
-    spec = FEEDS[feed]
-    prepared = spec.prepare(t.feed(feed))
-    files = cut_lineage(landed_files(spec, prepared))
-    totals = files.agg(
-        F.sum("rows").alias("n"), F.coalesce(F.sum(F.when(F.col("refused"), F.col("rows"))), F.lit(0)).alias("n_refused")
-    ).collect()[0]
-    n, n_refused = totals["n"] or 0, totals["n_refused"]
-    live = n - n_refused
-    fraction = 1.0 if live <= target_rows else target_rows / live
-    cut = int(fraction * HASH_BUCKETS)
-    rows = loadable(prepared, files)
-    store = t.grants
-    if fraction < 1.0:
-        rows = rows.where(_bucket(_row_key(spec)) < cut)
-        store = store.where(_bucket(_store_key(spec)) < cut)
-    g = mark_duplicates(distinct_rows(spec, rows), spec.dedupe_strict)
-    g = store_presence(spec, g, store)
-    g = flag_validity(spec, g, t.resources, t.roles)
-    c = apply_outcomes(g, F.col("in_store"))
-    sums = c.agg(F.sum("copies").alias("_s"), *[F.sum(o).alias(o) for o in OUTCOMES])
-    live_share = (live / n) if n else 0.0
-    parts = [
-        sums.select(
-            F.lit(feed).alias("feed"), F.lit(o).alias("outcome"),
-            (F.coalesce(F.col(o) / F.col("_s"), F.lit(0.0)) * F.lit(live_share)).cast("double").alias("share"),
-        )
-        for o in OUTCOMES
-    ]
-    spark = t.spark
-    parts.append(spark.createDataFrame([(feed, "refused", (n_refused / n) if n else 0.0)], "feed string, outcome string, share double"))
-    return union_all(parts)
-
-
-def approx_outcome_shares(spark: SparkSession, root: str) -> DataFrame:
-    """Per feed, the share of rows each load outcome takes (each file loaded alone), refused included."""
     t = tables(spark, root)
-    return union_all([sampled_outcomes(t, f) for f in ("case", "annotation", "grant")])
+    return union_all([outcome_shares(t, f) for f in ("case", "annotation", "grant")])

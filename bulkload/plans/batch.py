@@ -32,7 +32,7 @@ def feed_batches(t: Tables, feed: str) -> FeedBatches:
 
 def _classify(spark: SparkSession, root: str, feed: str) -> DataFrame:
     b = feed_batches(tables(spark, root), feed)
-    cols = list(b.spec.group_columns) + (["mask"] if feed == "annotation" else [])
+    cols = list(b.spec.group_columns) + [name for name, _, _ in b.spec.derived]
     return b.classified().select("src_file", *cols, *OUTCOMES)
 
 

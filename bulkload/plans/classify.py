@@ -64,7 +64,7 @@ def distinct_rows(spec: FeedSpec, rows: DataFrame) -> DataFrame:
     rows = with_derived(spec, rows)
     rows, _ = encode_null_safe(rows, spec.present_row_columns, spec.present_null_safe)
     extra = [c for c in rows.columns if c.startswith(NULL_SAFE_PREFIX)]
-    derived = [c for c in ("mask",) if c in rows.columns and c not in spec.group_columns]
+    derived = [name for name, _, _ in spec.derived if name not in spec.group_columns]
     return group_copies(rows, ["src_file", *spec.group_columns, *derived, *extra])
 
 
@@ -148,7 +148,7 @@ class FeedBatches:
         c = classified if classified is not None else self.classified()
         accepted = c.where(F.col("accepted") > 0)
         grants = self.spec.to_grants(accepted, self.resources)
-        if self.spec.name == "annotation":
+        if self.spec.distinct_grants:
             grants = grants.dropDuplicates()
         return grants
 

@@ -45,6 +45,10 @@ class FeedSpec:
     # Column checked against role names; ``role_optional`` lets NULL pass.
     role_column: str | None = None
     role_optional: bool = False
+    # (new column, column it comes from, function of that column) per derived column.
+    derived: tuple = ()
+    # Whether equal grants of one file collapse into one.
+    distinct_grants: bool = False
     # Typing: raw landed rows to typed rows plus refusal flags.
     prepare: Callable[[DataFrame], DataFrame] = field(default=None, compare=False)
     # Accepted distinct rows (``src_file`` plus group columns) to grant rows, keeping
@@ -180,6 +184,8 @@ ANNOTATION = FeedSpec(
     present_scope=("resource_type", "ANNOTATION"),
     required=S.ANNOTATION_COLUMNS,
     resource_name_column="resource_name",
+    derived=(("mask", "permissions", TX.permission_mask),),
+    distinct_grants=True,
     prepare=prepare_annotation,
     to_grants=annotation_grants,
     reject_columns=S.ANNOTATION_COLUMNS,
@@ -206,7 +212,5 @@ FEEDS = {"case": CASE, "annotation": ANNOTATION, "grant": GRANT}
 
 
 def with_derived(spec: FeedSpec, df: DataFrame) -> DataFrame:
-    """Add columns derived from a group's values (the annotation mask)."""
-    if spec.name == "annotation":
-        return df.withColumn("mask", TX.permission_mask(F.col("permissions")))
-    return df
+    """Add the columns that the feed derives from a row's values."""
+    return df.withColumns({name: derive(F.col(source)) for name, source, derive in spec.derived})

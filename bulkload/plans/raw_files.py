@@ -5,14 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bulkload.session import bounded_broadcast
+from bulkload import schemas as S
+from bulkload.plans.classify import FeedBatches, outcome_totals, union_all
+from bulkload.plans.feeds import FEEDS
+from bulkload.plans.upload_order import UploadOrderLoad
+from bulkload.session import bounded_broadcast, cut_lineage, new_run_dir
+from bulkload.sources.sinks import write_table
 from bulkload.sources.csv import expected_fields, file_verdicts, parsed_records
 from bulkload.sources.tables import tables
 
 
 def read_feed_csv(spark: SparkSession, root: str) -> DataFrame:
     """Records of uploaded files bound by position; files with a wrong field count yield nothing."""
-    recs = parsed_records(tables(spark, root).feed_lines)
+    recs = cut_lineage(parsed_records(tables(spark, root).feed_lines))
     bad = recs.where(F.size("fields") != expected_fields(F.col("layout"))).select("file_name").distinct()
     return recs.join(bounded_broadcast(bad, 1_000_000), "file_name", "left_anti").select("file_name", "record_no", "fields")
 
@@ -24,8 +29,6 @@ def refuse_malformed_files(spark: SparkSession, root: str) -> DataFrame:
 
 def raw_feed_rows(records: DataFrame, feed: str) -> DataFrame:
     """Records of one layout as landed feed rows (text columns by position, src_file)."""
-    from bulkload.plans.feeds import FEEDS
-
     cols = FEEDS[feed].columns
     return records.where(F.col("layout") == feed).select(
         *[F.get(F.col("fields"), i).alias(c) for i, c in enumerate(cols)],
@@ -41,11 +44,6 @@ def raw_upload_outcomes(spark: SparkSession, root: str) -> DataFrame:
     integer text) load nothing; the others are classified against the store and
     lookups as given, exactly as landed batch files are.
     """
-    from bulkload.plans.classify import FeedBatches, outcome_totals, union_all
-    from bulkload.plans.feeds import FEEDS
-
-    from bulkload.session import cut_lineage
-
     t = tables(spark, root)
     records = cut_lineage(parsed_records(t.feed_lines))
     verdicts = file_verdicts(t.feed_lines, records)
@@ -68,3 +66,31 @@ def raw_upload_outcomes(spark: SparkSession, root: str) -> DataFrame:
         "pre_count",
         (F.col("pre_count") + F.coalesce("inserted", zero)).alias("post_count"),
     )
+
+
+#: Upload time of files that have none: after all others.
+LAST = "9999-12-31 00:00:00"
+
+
+def load_raw_uploads(spark: SparkSession, root: str) -> DataFrame:
+    """Load uploaded raw files among the landed ones, in upload order; one row per grant that raw files add.
+
+    Raw files take their upload time from ``feed_uploads``; those without one load last.
+    Written under the run's folder: ``uploads`` (every raw file, whether and why it is
+    refused) and the outputs of ``UploadOrderLoad.write``, the grant store among them.
+    """
+    t, out = tables(spark, root), new_run_dir(spark, "load-raw")
+    records = cut_lineage(parsed_records(t.feed_lines))
+    write_table(file_verdicts(t.feed_lines, records), f"{out}/uploads")
+    uploads = spark.read.parquet(f"{out}/uploads")
+    accepted = uploads.where(~F.col("refused")).select("file_name")
+    times = t.table("feed_uploads").groupBy(F.col("file_name").alias("src_file")).agg(F.min("received_at").alias("received_at"))
+    records = records.join(accepted, "file_name", "left_semi")
+    feeds = []
+    for name, spec in FEEDS.items():
+        raw = raw_feed_rows(records, name).drop("received_at").join(times, "src_file", "left")
+        raw = raw.withColumn("received_at", F.coalesce("received_at", F.lit(LAST).cast("timestamp")))
+        feeds.append((spec, t.feed(name).unionByName(raw)))
+    load = UploadOrderLoad(feeds, t.grants, t.resources, t.roles)
+    load.write(out, f"{out}/store")
+    return load.appended().join(accepted, F.col("src_file") == F.col("file_name"), "left_semi").select(*S.GRANT_COLUMNS, "src_file")

@@ -134,13 +134,19 @@ def unknown_roles(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def share_at_most(part: F.Column, whole: F.Column, z: float = 1.96) -> F.Column:
+    """Upper end of the Wilson interval for the share ``part / whole``: the smaller the group, the higher."""
+    share, spread = part / whole, z * z / whole
+    return (share + spread / 2 + F.sqrt(spread * (share * (1 - share) + spread / 4))) / (1 + spread)
+
+
 def unusual_permission_grants(spark: SparkSession, root: str, max_share: float = 0.01) -> DataFrame:
     """Stored grants whose mask is rare for their role and resource kind, for access review.
 
     Peers are the grants with the same relationship (NULL forming one group), service
     and resource type. A grant is flagged when its mask covers at most ``max_share``
-    of its peers and the group has at least 100 grants, so small groups are not
-    flagged by chance. ``mask_share`` and ``peers`` say how unusual it is.
+    of its peers even at the upper end of the share's confidence interval, so masks are
+    not flagged by chance in small groups. ``mask_share`` and ``peers`` say how unusual it is.
     """
     g = tables(spark, root).grants
     peers = ["relationship", "service_name", "resource_type"]
@@ -150,7 +156,7 @@ def unusual_permission_grants(spark: SparkSession, root: str, max_share: float =
         *[F.col(c).alias(f"_g_{c}") for c in peers], "peers"
     )
     shares = per_mask.join(per_group, [per_mask[c].eqNullSafe(per_group[f"_g_{c}"]) for c in peers])
-    rare = shares.where((F.col("peers") >= 100) & (F.col("mask_grants") <= F.col("peers") * max_share)).select(
+    rare = shares.where(share_at_most(F.col("mask_grants"), F.col("peers")) <= max_share).select(
         *[F.col(c).alias(f"_r_{c}") for c in keys],
         (F.col("mask_grants") / F.col("peers")).alias("mask_share"),
         "peers",

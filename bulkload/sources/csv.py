@@ -11,15 +11,21 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bulkload.functions import text as TX
-from bulkload.operators.ordering import running_sum
+from bulkload.operators.ordering import running_last, running_sum
 
 # Field count of each layout, by the file name's prefix.
 LAYOUT_FIELDS = {"case": 4, "annotation": 6, "grant": 9}
 
-# One CSV field with the comma before it: a quoted field (quotes doubled inside,
-# commas and line breaks allowed) or a run of non-comma characters. Records get a
-# leading comma so that every field, the first included, has one.
-FIELD_PATTERN = r',("(?:[^"]++|"")*+"|[^,]*+)'
+# A quoted field: quotes doubled inside, commas and line breaks allowed. What follows the
+# closing quote up to the next comma belongs to the field as plain text.
+QUOTED = r'"(?:[^"]++|"")*+"'
+
+# One CSV field with the comma before it. Records get a leading comma so that every
+# field, the first included, has one.
+FIELD_PATTERN = rf',({QUOTED}[^,]*+|[^,]*+)'
+
+# A line that ends inside a quoted field: whole fields, then a quote that is not closed.
+OPEN_PATTERN = rf'^(?:(?:{QUOTED}[^,]*+|[^",][^,]*+)?+,)*+"(?:[^"]++|"")*+\z'
 
 # Lines per block of the two-level running sums over a file's lines.
 LINE_BLOCK = 4096
@@ -66,29 +72,38 @@ def expected_fields(layout: F.Column) -> F.Column:
 
 
 def assemble_records(lines: DataFrame) -> DataFrame:
-    """Join physical lines into CSV records: file_name, record_idx (1 = header), record.
-
-    A line continues the previous record when an odd number of quote characters came
-    before it in the file; that parity is a running sum over the file's lines, done
-    in blocks so that no single task holds a whole large file. A CR ending a line
-    belongs to the line break.
+    """Join physical lines into CSV records: file_name, record_idx (1 = header), record, closed.
+
+    A line continues the previous record when a quoted field is open before it. Most
+    lines keep that state or swap it, whichever it is; others settle it. So it follows
+    from the last line that settles it and the number of swaps since, found in blocks so
+    that no single task holds a whole large file. A CR ending a line belongs to the line
+    break. Where a quote is never closed, the record has ``closed`` false and only its
+    first line, so that the rest of the file is not gathered into one row.
     """
     text = F.regexp_replace(F.col("line"), "\r$", "")
-    quotes = F.length(text) - F.length(F.regexp_replace(text, '"', ""))
+    by = {"order": ["line_no"], "bucket": "_blk", "within": ["file_name"]}
     l = lines.select(
-        "file_name", "line_no", text.alias("text"), (quotes % 2).alias("_q"),
+        "file_name", "line_no", text.alias("text"),
+        text.rlike(OPEN_PATTERN).cast("int").alias("_from_closed"),
+        F.concat(F.lit('"'), text).rlike(OPEN_PATTERN).cast("int").alias("_from_open"),
         F.floor(F.col("line_no") / LINE_BLOCK).alias("_blk"),
     )
-    l = running_sum(l, ["line_no"], "_blk", ["_q"], within=["file_name"])
-    l = l.withColumn("_start", ((F.col("_q_before") % 2) == 0).cast("int"))
-    l = running_sum(l, ["line_no"], "_blk", ["_start"], within=["file_name"])
+    l = l.withColumn("_swap", (F.col("_from_closed") > F.col("_from_open")).cast("int"))
+    l = running_sum(l, values=["_swap"], **by)
+    settled = F.when(F.col("_from_closed") == F.col("_from_open"), (F.col("_from_closed") + F.col("_swap_before")) % 2)
+    l = running_last(l.withColumn("_settled", settled), value="_settled", out="_last", **by)
+    l = l.withColumn("_start", 1 - ((F.coalesce("_last", F.lit(0)) + F.col("_swap_before")) % 2).cast("int"))
+    l = running_sum(l, values=["_start"], **by)
     l = l.withColumn("record_idx", F.col("_start_before") + F.col("_start"))
-    rec = l.groupBy("file_name", "record_idx").agg(
+    left_open = F.when(F.col("_start") == 1, F.col("_from_closed")).otherwise(F.col("_from_open"))
+    ends = l.groupBy("file_name").agg(F.max_by(left_open, "line_no").alias("_open"), F.max("record_idx").alias("_end"))
+    l = l.join(ends, "file_name").withColumn("closed", (F.col("_open") == 0) | (F.col("record_idx") < F.col("_end")))
+    rec = l.where(F.col("closed") | (F.col("_start") == 1)).groupBy("file_name", "record_idx", "closed").agg(
         F.array_sort(F.collect_list(F.struct("line_no", "text"))).alias("_parts")
     )
-    return rec.select(
-        "file_name", "record_idx", F.array_join(F.transform("_parts", lambda p: p["text"]), "\n").alias("record")
-    )
+    joined = F.array_join(F.transform("_parts", lambda p: p["text"]), "\n")
+    return rec.select("file_name", "record_idx", joined.alias("record"), "closed")
 
 
 def split_fields(record: F.Column) -> F.Column:
@@ -96,19 +111,25 @@ def split_fields(record: F.Column) -> F.Column:
     raw = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(FIELD_PATTERN), 1)
 
     def value(f):
-        quoted = F.regexp_replace(F.regexp_extract(f, r'(?s)^"(.*)"$', 1), '""', '"')
-        return F.when(f.startswith('"'), quoted).when(f == "", F.lit(None).cast("string")).otherwise(f)
+        quoted = F.regexp_extract(f, f"^{QUOTED}", 0)
+        inside = F.regexp_replace(quoted.substr(F.lit(2), F.length(quoted) - 2), '""', '"')
+        after = f.substr(F.length(quoted) + 1, F.length(f))
+        return F.when(f.startswith('"'), F.concat(inside, after)).when(f == "", F.lit(None).cast("string")).otherwise(f)
 
     return F.transform(raw, value)
 
 
 def parsed_records(lines: DataFrame) -> DataFrame:
-    """Data records (after the header) with their fields and each file's layout."""
-    rec = assemble_records(lines).where(F.col("record_idx") >= 2)
+    """Data records (after the header) with their fields and each file's layout.
+
+    A record whose quote stays open has no fields, which refuses its file by field
+    count; an open header counts as record 0.
+    """
+    rec = assemble_records(lines).where((F.col("record_idx") >= 2) | ~F.col("closed"))
     return rec.select(
         "file_name",
         (F.col("record_idx") - 1).cast("bigint").alias("record_no"),
-        split_fields(F.col("record")).alias("fields"),
+        F.when(F.col("closed"), split_fields(F.col("record"))).otherwise(F.array().cast("array<string>")).alias("fields"),
         layout_of(F.col("file_name")).alias("layout"),
     )
 
@@ -120,7 +141,7 @@ def file_verdicts(lines: DataFrame, records: DataFrame | None = None) -> DataFra
     f2, f5 = F.get(F.col("fields"), 1), F.get(F.col("fields"), 4)
     is_typed = F.col("layout").isin("annotation", "grant")
     agg = recs.groupBy("file_name").agg(
-        F.count(F.lit(1)).alias("records"),
+        F.count_if(F.col("record_no") > 0).alias("records"),
         F.count_if(F.size("fields") != want).alias("_bad_count"),
         F.count_if(is_typed & ~TX.is_label(f2)).alias("_bad_enum"),
         F.count_if((F.col("layout") == "grant") & f5.isNotNull() & ~F.coalesce(TX.is_int32_text(f5), F.lit(False))).alias("_bad_int"),

@@ -3,11 +3,13 @@
 Every line below is made up for the test, including the deliberately broken files.
 """
 
+import csv
 import os
+import random
 
 from pyspark.sql import functions as F
 
-from bulkload.sources.csv import file_verdicts, parsed_records, read_csv_batch, split_fields
+from bulkload.sources.csv import assemble_records, file_verdicts, parsed_records, read_csv_batch, split_fields
 
 
 def naive_fields(record):
@@ -43,6 +45,8 @@ RECORDS = [
     ' padded , NULL,\\N',
     ',,',
     '"multi\nline",b',
+    'x"y,u,r',
+    '"ct"zzz,"a""b"c"d,e',
     '"",',
     'x' * 5000 + ',"' + 'y' * 5000 + '"',
 ]
@@ -99,3 +103,29 @@ def test_spark_reader_tells_null_from_empty(spark, scratch):
         f.write('a,b,c,d\n1,,"",x\n" 2 ",NULL,\\N,"q""uote"\n')
     rows = read_csv_batch(spark, path, ["w", "x", "y", "z"]).collect()
     assert [tuple(r) for r in rows] == [("1", None, "", "x"), (" 2 ", "NULL", "\\N", 'q"uote')]
+
+
+def test_records_match_a_plain_parser_on_random_text(spark):
+    """Random lines of commas, quotes and letters, made up for the test."""
+    draw, files, expected = random.Random(5), {}, {}
+    for i in range(300):
+        lines = ["".join(draw.choices(',"ab', weights=(3, 4, 3, 1), k=draw.randint(1, 7))) for _ in range(6)]
+        name = f"case-{i}.csv"
+        files[name] = ["header", *lines]
+        parsed = list(csv.reader(line + "\n" for line in ["header", *lines, "last,line"]))
+        if parsed[-1] == ["last", "line"]:
+            expected[name] = parsed[1:-1]
+    assert 100 < len(expected) < 300
+    got = {}
+    for r in parsed_records(_lines(spark, files)).orderBy("file_name", "record_no").collect():
+        got.setdefault(r.file_name, []).append([f or "" for f in r.fields])
+    for name in files:
+        assert got[name] == expected[name] if name in expected else got[name][-1] == []
+
+
+def test_an_open_quote_refuses_its_file_in_one_short_record(spark):
+    lines = _lines(spark, {"case-1.csv": ["h", "1,2,3,4", '1,"2,3,4', *["5,6,7,8"] * 50], "case-2.csv": ['"h', "1,2,3,4"]})
+    open_ = assemble_records(lines).where("NOT closed").orderBy("file_name").collect()
+    assert [r.record for r in open_] == ['1,"2,3,4', '"h']
+    got = {r.file_name: (r.records, r.refused, r.reason) for r in file_verdicts(lines).collect()}
+    assert got == {"case-1.csv": (2, True, "field_count"), "case-2.csv": (0, True, "field_count")}

@@ -1,9 +1,12 @@
 """A layout of one's own: a made-up five-column feed described as a FeedSpec and loaded."""
 
+from dataclasses import replace
+
 from pyspark.sql import functions as F
 
 from builders import ts
 from bulkload import schemas as S
+from bulkload.plans.classify import FeedBatches
 from bulkload.plans.feeds import FeedSpec, refusal_flags
 from bulkload.plans.upload_order import UploadOrderLoad
 
@@ -48,6 +51,22 @@ READS = FeedSpec(
 )
 
 
+def test_derived_columns_and_collapsing_grants_come_from_the_layout(spark):
+    """Notes that differ only in case give one grant, as this layout derives its note in lower case."""
+    lower = replace(
+        READS,
+        derived=(("small", "note", F.lower),),
+        distinct_grants=True,
+        to_grants=lambda accepted, resources, extra=(): to_grants(accepted.withColumn("note", F.col("small")), resources, extra),
+    )
+    rows = [("d1", "u1", note, "note", None, "reads-1.csv", ts(0)) for note in ("N", "n")]
+    resources = spark.createDataFrame([("Annotations", "ANNOTATION", "note")], S.RESOURCE_SCHEMA)
+    roles = spark.createDataFrame([("editor", "IDAM", "PUBLIC", "EXPLICIT")], S.ROLE_SCHEMA)
+    feed = spark.createDataFrame(rows, S.landed_schema(COLUMNS))
+    batches = FeedBatches(lower, feed, spark.createDataFrame([], S.GRANT_SCHEMA), resources, roles)
+    assert [r.attribute for r in batches.new_grants().collect()] == ["n"]
+
+
 def test_custom_layout_loads_in_upload_order(spark):
     schema = S.landed_schema(COLUMNS)
     rows = [

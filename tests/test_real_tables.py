@@ -103,16 +103,16 @@ def test_reject_risk_model_ranks_held_out_rows(spark, root):
         assert 0 <= r.expected_rejects <= r.rows
 
 
-def test_sampled_outcome_shares_are_close_to_exact(spark, data_dir):
-    from bulkload.plans.approx import sampled_outcomes
-
-    t = tables(spark, os.path.join(data_dir, "sf0.01"))
-    for feed in ("case", "grant"):
-        exact = {r.outcome: r.share for r in sampled_outcomes(t, feed, target_rows=10**9).collect()}
-        sampled = {r.outcome: r.share for r in sampled_outcomes(t, feed, target_rows=3000).collect()}
-        assert abs(sum(exact.values()) - 1) < 1e-9
-        for outcome, share in exact.items():
-            assert abs(sampled[outcome] - share) < 0.04, (feed, outcome)
+def test_outcome_shares_equal_the_counts_per_file(spark, root):
+    from bulkload.plans.approx import outcome_shares
+    from bulkload.plans.batch import classify_grant_rows, feed_batches
+
+    t = tables(spark, root)
+    shares = {r.outcome: r.share for r in outcome_shares(t, "grant").collect()}
+    assert abs(sum(shares.values()) - 1) < 1e-9
+    rows = feed_batches(t, "grant").files.agg({"rows": "sum"}).first()[0]
+    rejected = classify_grant_rows(spark, root).agg({"rejected": "sum"}).first()[0]
+    assert abs(shares["rejected"] - rejected / rows) < 1e-9
 
 
 def test_raw_upload_outcomes_reconcile(spark, root):
