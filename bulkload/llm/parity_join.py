@@ -104,8 +104,8 @@ def set_id(hashes: np.ndarray) -> int:
 
 
 def parity_bits(hashes: np.ndarray) -> bytes:
-    """Parity of the shingles on each bit of a sketch of at least two bits a shingle."""
-    bits = max(64, 1 << (2 * len(hashes) - 1).bit_length())
+    """Parity of the shingles on each bit of a sketch of at least one bit a shingle."""
+    bits = max(64, 1 << max(0, len(hashes) - 1).bit_length())
     return np.packbits(np.bincount((hashes & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1).tobytes()
 
 
@@ -230,12 +230,12 @@ def _compare(percent: int):
 
 def _members(described: DataFrame) -> DataFrame:
     """Sets (node) by the cells (key) that they share with another set, without spare keys."""
-    cells = described.select("node", F.explode("joins").alias("j")).select(
+    # Tasks describe copies once each; one of them is enough, so only different sets share a cell.
+    once = described.filter(F.size("joins") > 0).select("node", "joins").dropDuplicates(["node"])
+    cells = once.select("node", F.explode("joins").alias("j")).select(
         "node", "j.part", "j.spare", F.explode("j.keys").alias("key")
     )
-    shared = (
-        cells.withColumn("n", F.count("*").over(Window.partitionBy("key"))).filter("n > 1").distinct()
-    )
+    shared = cells.withColumn("n", F.count("*").over(Window.partitionBy("key"))).filter("n > 1")
     frequent = Window.partitionBy("node", "part").orderBy(F.desc("n"), "key")
     return shared.withColumn("place", F.row_number().over(frequent)).filter("place > spare").select("key", "node")
 
