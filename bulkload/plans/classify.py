@@ -22,6 +22,8 @@ from bulkload.plans.feeds import FeedSpec, with_derived
 from bulkload.session import bounded_broadcast, cut_lineage
 
 OUTCOMES = ("file_duplicate", "already_present", "rejected", "accepted")
+#: Copies of one row that a task writes out in one go.
+COPIES_TOGETHER = 10_000
 
 
 def landed_files(spec: FeedSpec, prepared: DataFrame) -> DataFrame:
@@ -160,10 +162,17 @@ def outcome_totals(classified: DataFrame, by=("src_file",)) -> DataFrame:
 
 
 def expand_copies(df: DataFrame, count_col: str) -> DataFrame:
-    """One row per copy counted in ``count_col`` (rows with 0 vanish)."""
-    return df.where(F.col(count_col) > 0).withColumn(
-        "_copy", F.explode(F.sequence(F.lit(1), F.col(count_col).cast("int")))
-    ).drop("_copy")
+    """One row per copy counted in ``count_col`` (rows with 0 vanish).
+
+    A large count is split into blocks that are dealt out before they are repeated, so
+    the copies of one row are the work of many tasks.
+    """
+    n = F.col(count_col)
+    last = F.floor((n - 1) / COPIES_TOGETHER)
+    blocks = df.where(n > 0).withColumn("_block", F.explode(F.sequence(F.lit(0).cast("bigint"), last)))
+    here = F.least(F.lit(COPIES_TOGETHER), n - F.col("_block") * COPIES_TOGETHER)
+    dealt = blocks.repartition("_block", *df.columns)
+    return dealt.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("bigint"), here))).drop("_copy", "_block")
 
 
 def union_all(frames) -> DataFrame:

@@ -10,7 +10,7 @@ from bulkload.plans.batch import rejected_rows, top_rows_per_file
 from bulkload.plans.classify import FeedBatches, outcome_totals
 from bulkload.plans.feeds import FEEDS
 from bulkload.plans.seeding import SeedRuns
-from bulkload.session import new_run_dir
+from bulkload.session import cut_lineage, new_run_dir
 from bulkload.sources.sinks import replace_rejects, write_report, write_table
 from bulkload.sources.tables import Tables, tables
 
@@ -38,7 +38,8 @@ def load_metrics(t: Tables, feed: str, rows: DataFrame, resources=None, roles=No
     """Load one file alone against the store: one metrics row; rejects and a sample written to ``out``."""
     b = FeedBatches(FEEDS[feed], rows, t.grants, resources if resources is not None else t.resources,
                     roles if roles is not None else t.roles)
-    classified = b.classified()
+    # The counts, the rejects and the new grants all derive from it.
+    classified = cut_lineage(b.classified())
     totals = outcome_totals(classified)
     inserted = b.new_grants(classified).groupBy("src_file").agg(F.count(F.lit(1)).alias("inserted"))
     pre = t.grants.agg(F.count(F.lit(1)).alias("pre_count"))

@@ -154,6 +154,34 @@ def refused_file_impact(spark: SparkSession, root: str) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 
+#: Scripts that refuse a file for a value they can't type. The annotation seed takes any text.
+REFUSING_SCRIPTS = (
+    ("annotation", "accessor_type", ("load",)),
+    ("grant", "accessor_type", ("seed", "load")),
+    ("grant", "permissions", ("seed", "load")),
+)
+
+
+def refused_runs(spark: SparkSession, root: str) -> DataFrame:
+    """Seed and load runs that refuse their file whole, with the column and the values to correct."""
+    t = tables(spark, root)
+    parts = []
+    for feed, column, scripts in REFUSING_SCRIPTS:
+        rows, value = t.feed(feed), F.col(column)
+        typed = TX.is_label(value) if column == "accessor_type" else F.coalesce(TX.is_int32_text(value), F.lit(True))
+        # Equal values are counted before a file's values meet in one row.
+        values = rows.where(~typed).groupBy("src_file", column).agg(F.count(F.lit(1)).alias("n"))
+        bad = values.groupBy("src_file").agg(F.sort_array(F.collect_list(column)).alias("bad_values"), F.sum("n").alias("bad_rows"))
+        size = rows.groupBy("src_file").agg(F.count(F.lit(1)).alias("rows_lost"))
+        parts.append(
+            bad.join(size, "src_file").select(
+                F.lit(feed).alias("feed"), "src_file", F.explode(F.array(*map(F.lit, scripts))).alias("script"),
+                F.lit(column).alias("reason"), "bad_values", "bad_rows", "rows_lost",
+            )
+        )
+    return union_all(parts)
+
+
 # Reference SQL (DuckDB dialect, tables as views under their names) for the tests.
 ENUM_LABEL_CHECK_SQL = """
 SELECT 'annotation' AS feed, src_file, accessor_type, COUNT(*) AS rows FROM annotation_feed
@@ -264,8 +292,25 @@ SELECT feed, COUNT(*) AS files, COUNT(*) FILTER (WHERE refused) AS refused_files
 FROM f GROUP BY ALL
 """
 
+REFUSED_RUNS_SQL = """
+WITH b AS (
+  SELECT 'annotation' AS feed, src_file, 'accessor_type' AS reason, accessor_type AS v FROM annotation_feed WHERE accessor_type <> 'USER'
+  UNION ALL SELECT 'grant', src_file, 'accessor_type', accessor_type FROM grant_feed WHERE accessor_type <> 'USER'
+  UNION ALL SELECT 'grant', src_file, 'permissions', permissions FROM grant_feed
+  WHERE NOT regexp_full_match(permissions, '[ \\t\\n\\r\\f\\v]*[+-]?[0-9]+[ \\t\\n\\r\\f\\v]*')
+    OR TRY_CAST(trim(permissions, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)) AS HUGEINT)
+       NOT BETWEEN -2147483648 AND 2147483647),
+n AS (
+  SELECT 'annotation' AS feed, src_file, COUNT(*) AS rows_lost FROM annotation_feed GROUP BY ALL
+  UNION ALL SELECT 'grant', src_file, COUNT(*) FROM grant_feed GROUP BY ALL),
+s(feed, script) AS (VALUES ('annotation', 'load'), ('grant', 'seed'), ('grant', 'load'))
+SELECT feed, src_file, script, reason, list_sort(list(DISTINCT v)) AS bad_values, COUNT(*) AS bad_rows, rows_lost
+FROM b JOIN n USING (feed, src_file) JOIN s USING (feed) GROUP BY feed, src_file, script, reason, rows_lost
+"""
+
 REFERENCE_SQL.update(
     {
+        "refused_runs": REFUSED_RUNS_SQL,
         "null_profile_per_column": NULL_PROFILE_PER_COLUMN_SQL,
         "whitespace_anomalies": WHITESPACE_ANOMALIES_SQL,
         "refused_file_impact": REFUSED_FILE_IMPACT_SQL,

@@ -108,6 +108,18 @@ class SeedThenLoad:
             out[k] = first.select(F.col("_f.src_file").alias("src_file"), F.col("_f.run_no").alias("run_no"), *cols[k])
         return out
 
+    def conflicts(self) -> DataFrame:
+        """Role names that blocked a run's role insert: stored by then with other attributes."""
+        gained = self.inserted()["roles"].select(*S.ROLE_COLUMNS, F.col("run_no").alias("since"))
+        stored = self.base["roles"].withColumn("since", F.lit(0)).unionByName(gained).select(
+            F.col("role_name").alias("_n"), F.struct(*_ATTRS).alias("_a"), "since"
+        )
+        proposed = self.new["roles"].withColumn("attrs", F.struct(*_ATTRS))
+        other = (F.col("role_name") == F.col("_n")) & (F.col("attrs") != F.col("_a")) & (F.col("since") < F.col("run_no"))
+        return proposed.join(stored, other).join(self.load.files.select("feed", "src_file"), "src_file").select(
+            "feed", "src_file", "role_name", F.col("_a.role_type").alias("stored_type"), F.col("role_type").alias("proposed_type")
+        )
+
     def timeline(self) -> dict:
         ins = self.inserted()
         res = self.base["resources"].withColumn("since", F.lit(0)).unionByName(
@@ -140,6 +152,11 @@ class SeedThenLoad:
         return loc
 
 
+def seed_conflict_runs(spark: SparkSession, root: str) -> DataFrame:
+    """Per run of ``seed_and_load_all_files``, the role names whose stored attributes blocked its role insert."""
+    return SeedThenLoad(tables(spark, root)).conflicts()
+
+
 def seed_and_load_all_files(spark: SparkSession, root: str) -> DataFrame:
     """Every batch file in upload order: seed the lookups from it, then load it."""
     job = SeedThenLoad(tables(spark, root))

@@ -96,7 +96,7 @@ def multi_service_resource_names(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def _near_match(values: DataFrame, value_col: str, registered: DataFrame, name_col: str) -> DataFrame:
+def near_match(values: DataFrame, value_col: str, registered: DataFrame, name_col: str) -> DataFrame:
     """Add ``near_match``: the smallest registered name equal to the value after folding."""
     reg = registered.select(F.col(name_col).alias("_reg")).where("_reg IS NOT NULL").distinct()
     folded = reg.groupBy(TX.fold(F.col("_reg")).alias("_fold")).agg(F.min("_reg").alias("near_match"))
@@ -109,7 +109,7 @@ def _unknown_values(df: DataFrame, col: F.Column, feed: str, registered: DataFra
     vals = df.select(col.alias(out_col), "src_file").where(F.col(out_col).isNotNull())
     vals = vals.join(bounded_broadcast(known), F.col(out_col) == F.col("_known"), "left_anti")
     agg = vals.groupBy(out_col).agg(F.count(F.lit(1)).alias("rows"), F.countDistinct("src_file").alias("files"))
-    return _near_match(agg, out_col, registered, name_col).select(F.lit(feed).alias("feed"), out_col, "rows", "files", "near_match")
+    return near_match(agg, out_col, registered, name_col).select(F.lit(feed).alias("feed"), out_col, "rows", "files", "near_match")
 
 
 def unknown_resource_names(spark: SparkSession, root: str) -> DataFrame:

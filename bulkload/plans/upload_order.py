@@ -31,6 +31,7 @@ from bulkload.plans.classify import (
     OUTCOMES,
     apply_outcomes,
     distinct_rows,
+    expand_copies,
     flag_validity,
     landed_files,
     store_presence,
@@ -321,10 +322,7 @@ class UploadOrderLoad:
         """Every rejected copy with its run, in the feed's reject columns."""
         spec = next(f.spec for f in self.feeds if f.spec.name == name)
         c = self.classified(name).where(F.col("rejected") > 0)
-        rows = c.select("src_file", "run_no", *spec.reject_columns, "rejected")
-        return rows.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("rejected").cast("int")))).drop(
-            "_copy", "rejected"
-        )
+        return expand_copies(c.select("src_file", "run_no", *spec.reject_columns, "rejected"), "rejected").drop("rejected")
 
     def last_run_rejects(self, name: str) -> DataFrame:
         """What the rejects table holds after the last run of the feed (each run replaces it)."""

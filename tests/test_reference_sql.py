@@ -6,13 +6,13 @@ import os
 import duckdb
 import pytest
 
-from bulkload.plans import batch, profiling, seeding, store_review
+from bulkload.plans import batch, profiling, repairs, seeding, store_review
 
 TABLES = (
     "access_grants", "service_defs", "resource_defs", "role_defs",
     "case_feed", "annotation_feed", "grant_feed", "feed_lines",
 )
-MODULES = (store_review, profiling, batch, seeding)
+MODULES = (store_review, profiling, batch, seeding, repairs)
 CASES = [(m, name) for m in MODULES for name in m.REFERENCE_SQL]
 
 
