@@ -18,11 +18,14 @@ from bulkload.plans.classify import (
     OUTCOMES,
     FeedBatches,
     expand_copies,
+    loadable,
     outcome_totals,
     reject_reason,
     union_all,
 )
 from bulkload.plans.feeds import FEEDS
+from bulkload.session import new_run_dir
+from bulkload.sources.sinks import write_table
 from bulkload.sources.tables import Tables, tables
 
 
@@ -298,24 +301,22 @@ def checked_append_grant_batch(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def stage_typed_grant_feed(spark: SparkSession, root: str) -> DataFrame:
-    """Grant rows typed as the load types them (integer permissions), untrimmed; refused files dropped."""
+def stage_typed_grant_feed(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Grant rows typed as the load types them (integer permissions), untrimmed; refused files dropped.
+
+    The refused files are listed with the failing column in ``refused_files`` under ``out``,
+    by default a fresh folder.
+    """
     t = tables(spark, root)
     b = feed_batches(t, "grant")
-    refused = b.files.where("refused").select("src_file")
-    raw = t.grant_feed.join(F.broadcast(refused), "src_file", "left_anti")
-    return raw.select(
+    refused = b.files.where("refused").select("src_file", F.col("reason").alias("column"))
+    write_table(refused, f"{out or new_run_dir(spark, 'stage-grant')}/refused_files")
+    return loadable(t.grant_feed, b.files).select(
         *[TX.parse_int32(F.col(c)).alias(c) if c == "permissions" else F.col(c) for c in S.GRANT_COLUMNS],
         "src_file",
     )
 
 
-def refused_grant_files(spark: SparkSession, root: str) -> DataFrame:
-    """Grant files the typing step refuses, with the failing column."""
-    b = feed_batches(tables(spark, root), "grant")
-    return b.files.where("refused").select("src_file", F.col("reason").alias("column"))
-
-
 def trim_grant_feed(spark: SparkSession, root: str) -> DataFrame:
     """Grant rows with seven columns stripped of U+0020 at both ends; text otherwise unchanged."""
     g = tables(spark, root).grant_feed

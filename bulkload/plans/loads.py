@@ -15,6 +15,7 @@ from bulkload.plans.classify import union_all
 from bulkload.plans.feeds import FEEDS
 from bulkload.plans.upload_order import UploadOrderLoad
 from bulkload.session import new_run_dir
+from bulkload.sources.sinks import replace_rejects
 from bulkload.sources.tables import Tables, tables
 
 ALL_FEEDS = ("case", "annotation", "grant")
@@ -100,9 +101,16 @@ def rerun_completed_load(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def rejects_after_last_run(spark: SparkSession, root: str) -> DataFrame:
-    """The case rejects table after all case runs: the last run's rejected rows only."""
-    return plan_load(tables(spark, root), ("case",)).last_run_rejects("case")
+def rejects_after_last_run(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The case rejects table after all case runs: the last run's rejected rows only.
+
+    Each run would replace the table, so only the last content is written, to ``rejects``
+    under ``out`` (by default a fresh folder). Without rejects it is empty but has its columns.
+    """
+    rejects = plan_load(tables(spark, root), ("case",)).last_run_rejects("case")
+    location = f"{out or new_run_dir(spark, 'rejects-case')}/rejects"
+    replace_rejects(rejects, location)
+    return spark.read.schema(rejects.schema).parquet(location)
 
 
 def run_violation_reports(spark: SparkSession, root: str) -> DataFrame:
