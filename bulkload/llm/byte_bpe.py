@@ -11,7 +11,7 @@ from __future__ import annotations
 import base64
 import codecs
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -107,13 +107,21 @@ class ByteTable:
         return out
 
 
-def encode(docs: DataFrame, ranks: dict[bytes, int], keep: tuple[str, ...] = ("doc_id",), text: str = "text") -> DataFrame:
+#: A further column made from encoded batches: its name, type and function.
+Further = tuple[str, T.DataType, Callable[[pa.RecordBatch], pa.Array]]
+
+
+def encode(
+    docs: DataFrame, ranks: dict[bytes, int], keep: tuple[str, ...] = ("doc_id",), text: str = "text", further: Further | None = None
+) -> DataFrame:
     """Encode whole texts: the columns to keep, ids and starts, both as little-endian 32-bit integers.
 
     ``starts`` has each token's place in the text, in characters; a token that begins
     inside a character counts as starting with it. NULL texts count as empty and have no
     ids. Strings such as end-of-text marks are ordinary text. Rows come back as they are,
-    repeated ones too; columns not named in ``keep`` are dropped.
+    repeated ones too; columns not named in ``keep`` are dropped. ``further`` is computed
+    in the same Python process; a second function over the result would start another
+    one beside it, and each would come to hold a tokenizer.
     """
 
     tokenizer, table = build_tokenizer(ranks).to_str(), ByteTable(ranks)
@@ -127,13 +135,22 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], keep: tuple[str, ...] = ("d
                 ids = list(pieces.encode(texts))
                 starts = [table.starts(x, t.encode()).tobytes() for x, t in zip(ids, texts, strict=True)]
                 columns = [*part.columns[: len(keep)], pa.array(ids, pa.binary()), pa.array(starts, pa.binary())]
-                yield pa.RecordBatch.from_arrays(columns, names=[*keep, "ids", "starts"])
+                encoded = pa.RecordBatch.from_arrays(columns, names=[*keep, "ids", "starts"])
+                more = [further[2](encoded)] if further else []
+                yield pa.RecordBatch.from_arrays([*columns, *more], names=schema.names)
 
     rows = docs.select(*keep, F.coalesce(F.col(text).cast("string"), F.lit("")).alias("its text"))
-    schema = T.StructType([*rows.schema.fields[:-1], T.StructField("ids", T.BinaryType()), T.StructField("starts", T.BinaryType())])
+    made = [("ids", T.BinaryType()), ("starts", T.BinaryType()), *([further[:2]] if further else [])]
+    schema = T.StructType([*rows.schema.fields[:-1], *(T.StructField(*field) for field in made)])
     return rows.mapInArrow(run, schema)
 
 
+def decoding(ranks: dict[bytes, int]) -> Further:
+    """The column ``decoded`` for ``encode``: the bytes that the ids of each text stand for."""
+    table = ByteTable(ranks)
+    return "decoded", T.BinaryType(), lambda batch: pa.array(map(table.decode, batch.column("ids").to_pylist()), pa.binary())
+
+
 def decode(encoded: DataFrame, ranks: dict[bytes, int], ids: str = "ids") -> DataFrame:
     """Add ``decoded``: the bytes that the column ``ids`` stands for.
 

@@ -128,7 +128,7 @@ def count_line_tokens(spark: SparkSession, folder: str, tokenizer_dir: str | Non
 def encode_and_decode(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """doc_id, n_tokens and digests of the ids and of the bytes that they decode to."""
     ranks = byte_bpe.read_ranks(_tokenizer_file("byte_bpe_50k.tiktoken", tokenizer_dir))
-    decoded = byte_bpe.decode(byte_bpe.encode(docs, ranks), ranks)
+    decoded = byte_bpe.encode(docs, ranks, further=byte_bpe.decoding(ranks))
     return decoded.select(
         "doc_id",
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),

@@ -8,9 +8,10 @@ sections' spans, and a token that crosses a border is allocated by an explicit r
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from bulkload.llm.byte_bpe import encode
 
@@ -55,22 +56,25 @@ def count_tokens(
     if rule not in RULES:
         raise ValueError(f"rule must be one of {RULES}")
 
-    @F.pandas_udf("section_tokens array<long>, n_crossing long")
-    def attribute(starts: pd.Series, lengths: pd.Series) -> pd.DataFrame:
-        rows = []
-        for own, sizes in zip(starts, lengths, strict=True):
+    def attribute(batch: pa.RecordBatch) -> pa.Array:
+        counts, crossings = [], []
+        for own, sizes in zip(batch.column("starts").to_pylist(), batch.column("lengths").to_pylist(), strict=True):
             borders = np.concatenate(([0], np.cumsum(sizes, dtype=np.int64)))
             begin = np.frombuffer(own, "<i4").astype(np.int64)
             # A token reaches to the next one's start, or holds a part of the same character.
             end = np.maximum(np.append(begin[1:], borders[-1]), begin + 1) if len(begin) else begin
-            rows.append(allocate(begin, end, borders, rule))
-        return pd.DataFrame(rows, columns=["section_tokens", "n_crossing"])
+            tokens, crossing = allocate(begin, end, borders, rule)
+            counts.append(tokens)
+            crossings.append(crossing)
+        return pa.StructArray.from_arrays(
+            [pa.array(counts, pa.list_(pa.int64())), pa.array(crossings, pa.int64())], names=["section_tokens", "n_crossing"]
+        )
 
     parts = F.coalesce(sections, F.array().cast("array<string>"))
     texts = docs.select(F.col(doc_id), F.transform(parts, lambda s: F.coalesce(s, F.lit(""))).alias("parts")).select(
         doc_id, F.transform("parts", F.char_length).alias("lengths"), F.array_join("parts", "").alias("text")
     )
-    encoded = encode(texts, ranks, (doc_id, "lengths"))
-    return encoded.withColumn("own", attribute("starts", "lengths")).select(
+    kind = T.StructType([T.StructField("section_tokens", T.ArrayType(T.LongType())), T.StructField("n_crossing", T.LongType())])
+    return encode(texts, ranks, (doc_id, "lengths"), further=("own", kind, attribute)).select(
         doc_id, (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), "own.section_tokens", "own.n_crossing"
     )
