@@ -28,7 +28,7 @@ from bulkload.llm import (
 from bulkload.session import cut_lineage, new_run_dir
 
 #: Statistics that the quality classifier may use.
-FEATURES = list(text_statistics.shares())
+FEATURES = ["symbol_share", "capital_share", "call_share", "dup_line_share", "repeat_share", "word_length", "line_words", "log_words"]
 #: Measures that the quality rules put a cutoff on.
 MEASURES = ["symbol_share", "capital_share", "dup_line_share"]
 #: A text is good if its quality score is at least this.
