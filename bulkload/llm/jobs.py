@@ -88,8 +88,8 @@ def check_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     rows = cut_lineage(counted.select("doc_id", "stratum", *counts, failed.alias("base_failed"), *measures))
     # Texts that the fixed rules reject are no evidence for the cutoffs.
-    known = rows.filter(~F.col("base_failed")).join(read_labels(spark, folder), F.col("doc_id") == F.col("labelled"))
-    cutoffs = risk_thresholds.select_cutoffs(known.withColumn("good", F.col("label") == 1), MEASURES)
+    judged = rows.filter(~F.col("base_failed")).join(read_labels(spark, folder), F.col("doc_id") == F.col("labelled"), "left")
+    cutoffs = risk_thresholds.select_cutoffs(judged.withColumn("good", F.col("label") == 1), MEASURES)
     verdict = risk_thresholds.apply_cutoffs(rows, cutoffs, MEASURES)
     return verdict.select("doc_id", *counts, "base_failed", (~F.col("base_failed") & F.col("passes")).alias("kept"))
 

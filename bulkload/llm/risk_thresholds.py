@@ -5,10 +5,12 @@ which cutoffs are safe: a cutoff is safe if, were its true rate of rejected good
 at the limit, so few rejections among the labelled good texts would be less likely than
 the error allowed. The exact binomial distribution gives that probability.
 
-The allowed error is divided by the number of strata and measures (Bonferroni). Within
-one of them, cutoffs are tested from the highest down to the first that fails, which
-needs no further correction. The limit on false rejections is divided by the number of
-measures, so it holds for a stratum as a whole.
+The limit holds for the joint verdict of a stratum's measures. The cutoffs of all measures
+fall together, each at a pace of its own, and the sets of cutoffs met on the way are tested
+from the highest down to the first that fails, which needs no correction for their number.
+The paces must not depend on the good labelled texts. They come from how far a measure's
+mean over bad texts exceeds that over unlabelled ones: measures that show bad texts best
+fall first. The allowed error is divided by the number of strata only (Bonferroni).
 """
 
 from __future__ import annotations
@@ -16,8 +18,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Cutoffs tested for each measure: multiples of 1 / STEPS from 1 down to 0.
-STEPS = 100
+from bulkload.session import cut_lineage
+
+#: Sets of cutoffs tested for each stratum. Like the weights a power of two, so that products are exact.
+STEPS = 4096
+#: Least weight of a measure; the one that shows bad texts best has weight 1.
+LEAST_WEIGHT = 1 / 64
 
 
 def log_factorial(n: Column) -> Column:
@@ -44,43 +50,64 @@ def at_most(k: Column, n: Column, rate: float) -> Column:
     return F.when(k < n * rate, total).otherwise(1.0)
 
 
-def select_cutoffs(labelled: DataFrame, measures: list[str], limit: float = 0.02, error: float = 0.05) -> DataFrame:
+def _weights(rows: DataFrame, measures: list[str]) -> DataFrame:
+    """Each stratum's weights, in the order of the measures; a cutoff falls to 0 as step / weight."""
+    mean = lambda m, of: F.avg(F.when(of, F.col(m)))
+    means = rows.groupBy(F.col("stratum").alias("of")).agg(
+        F.count("good").alias("labels"),
+        *(mean(m, ~F.col("good")).alias(f"bad {i}") for i, m in enumerate(measures)),
+        *(mean(m, F.col("good").isNull()).alias(f"plain {i}") for i, m in enumerate(measures)),
+    )
+    # Strata without unlabelled texts are held against those of the others; one row a stratum.
+    plain = lambda i: F.coalesce(f"plain {i}", F.avg(f"plain {i}").over(Window.partitionBy()), F.lit(0.0))
+    excess = (F.coalesce(f"bad {i}", F.lit(0.0)) - plain(i) for i in range(len(measures)))
+    strata = means.select("of", "labels", F.array(*excess).alias("excess"))
+    most = F.array_max("excess")
+    weight = lambda x: F.pow(F.lit(2.0), F.round(F.log2(F.greatest(x / most, F.lit(LEAST_WEIGHT)))))
+    weights = F.transform("excess", lambda x: F.when(most > 0, weight(x)).otherwise(1.0))
+    return strata.filter("labels > 0").select("of", weights.alias("weights"))
+
+
+def select_cutoffs(texts: DataFrame, measures: list[str], limit: float = 0.02, error: float = 0.05) -> DataFrame:
     """The cutoff of each stratum and measure: columns stratum, measure, cutoff.
 
-    ``labelled`` has the columns stratum, good (boolean) and the measures, all between 0
-    and 1; values outside count as 0 or 1, NULL as 0. With a probability of at least 1 -
-    ``error``, no stratum loses more than ``limit`` of its good texts. Of the safe cutoffs
-    the one is taken that best tells bad from good texts, the highest of equals. Strata
-    with too few labels for any safe cutoff give no row. Rows with a NULL label are ignored.
+    ``texts`` has the columns stratum, good (boolean) and the measures, all between 0 and 1;
+    values outside count as 0 or 1, NULL as 0. With a probability of at least 1 - ``error``,
+    no stratum loses more than ``limit`` of its good texts. Of the safe sets of cutoffs the
+    one is taken that best tells bad from good texts, the highest of equals. Strata with too
+    few labels for any safe set give no row, and neither do measures whose cutoff is still
+    1. Rows with a NULL label only help to weigh the measures.
     """
-    named = F.explode(F.array(*(F.struct(F.lit(m).alias("measure"), F.col(m).alias("value")) for m in measures)))
-    values = labelled.filter("good is not null").select("stratum", "good", named.alias("m")).select("stratum", "good", "m.*")
-    # A text at this step is rejected by all cutoffs of lower steps.
-    step = F.ceil(F.greatest(F.least(F.coalesce("value", F.lit(0.0)), F.lit(1.0)), F.lit(0.0)) * STEPS).cast("int")
-    counted = values.groupBy("stratum", "measure", step.alias("step")).agg(
-        F.count_if("good").alias("good"), F.count_if(~F.col("good")).alias("bad")
+    held = (F.greatest(F.least(F.coalesce(m, F.lit(0.0)), F.lit(1.0)), F.lit(0.0)).alias(m) for m in measures)
+    rows = texts.select("stratum", "good", *held)
+    weights = cut_lineage(_weights(rows, measures))
+    # A text at this step is rejected by the cutoffs of all lower steps.
+    step = F.ceil(F.array_max(F.array(*(F.col(m) * F.col("weights")[i] for i, m in enumerate(measures)))) * STEPS)
+    counted = (
+        rows.filter("good is not null")
+        .join(weights, F.col("stratum").eqNullSafe(F.col("of")))
+        .groupBy("stratum", "weights", step.alias("step"))
+        .agg(F.count_if("good").alias("good"), F.count_if(~F.col("good")).alias("bad"))
     )
-    # At most STEPS + 1 rows for each stratum and measure from here on.
-    grid = values.select("stratum", "measure").distinct().withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(STEPS))))
-    full = grid.join(counted, ["stratum", "measure", "step"], "left").fillna(0, ["good", "bad"])
-    own = Window.partitionBy("stratum", "measure")
+    # At most STEPS + 1 rows for each stratum from here on.
+    own = Window.partitionBy("stratum")
     down = own.orderBy(F.desc("step"))
-    above = down.rowsBetween(Window.unboundedPreceding, -1)
-    strata = labelled.select("stratum").distinct().agg(F.greatest(F.count("*"), F.lit(1)).alias("strata"))
+    strata = weights.agg(F.greatest(F.count("*"), F.lit(1)).alias("strata"))
     tested = (
-        full.withColumn("all_good", F.sum("good").over(own))
+        counted.withColumn("all_good", F.sum("good").over(own))
         .withColumn("all_bad", F.sum("bad").over(own))
-        .withColumn("lost", F.coalesce(F.sum("good").over(above), F.lit(0)))
-        .withColumn("caught", F.coalesce(F.sum("bad").over(above), F.lit(0)))
+        .withColumn("lost", F.sum("good").over(down))
+        .withColumn("caught", F.sum("bad").over(down))
         .crossJoin(F.broadcast(strata))  # one row
-        .withColumn("chance", at_most(F.col("lost"), F.col("all_good"), limit / len(measures)))
-        .withColumn("fails", (F.col("chance") > error / (F.col("strata") * len(measures))).cast("int"))
-        .withColumn("safe", F.sum("fails").over(down) == 0)
+        # The chance only grows on the way down, so the first to fail ends the safe ones.
+        .withColumn("safe", at_most(F.col("lost"), F.col("all_good"), limit) <= error / F.col("strata"))
     )
     share = lambda part, whole: F.col(part) / F.greatest(F.col(whole), F.lit(1))
     gain = F.struct((share("caught", "all_bad") - share("lost", "all_good")).alias("gain"), "step")
-    best = tested.filter("safe and caught > 0").groupBy("stratum", "measure").agg(F.max(gain).alias("best"))
-    return best.select("stratum", "measure", (F.col("best.step") / STEPS).alias("cutoff"))
+    best = tested.filter("safe and caught > 0 and step > 0").groupBy("stratum", "weights").agg(F.max(gain).alias("best"))
+    cutoff = lambda i: (F.col("best.step") - 1) / STEPS / F.col("weights")[i]
+    named = F.array(*(F.struct(F.lit(m).alias("measure"), cutoff(i).alias("cutoff")) for i, m in enumerate(measures)))
+    return best.select("stratum", F.inline(named)).filter("cutoff < 1")
 
 
 def apply_cutoffs(texts: DataFrame, cutoffs: DataFrame, measures: list[str]) -> DataFrame:

@@ -245,6 +245,18 @@ def test_cutoffs_keep_good_texts_and_need_labels(spark):
     assert kept[True] >= 0.98 and kept[False] <= 0.3
 
 
+def test_few_labels_suffice_for_cutoffs_on_several_measures(spark):
+    draw = random.Random(6)
+    # Bad texts stand out by symbols; good ones have as many capitals and now and then more repeated lines.
+    rows = [(s, i >= 30, draw.uniform(0.1, 0.4) if i < 30 else 0.0, draw.uniform(0.5, 0.6), (i % 50 == 49) / 3) for s in ("de", None) for i in range(280)]
+    rows += [("de", None, 0.0, draw.uniform(0.5, 0.6), 0.0) for _ in range(50)] + [("es", i > 5, 0.3 * (i <= 5), 0.5, 0.0) for i in range(100)]
+    texts = spark.createDataFrame(rows, "stratum string, good boolean, symbols double, capitals double, lines double")
+    measures = ["symbols", "capitals", "lines"]
+    judged = risk_thresholds.apply_cutoffs(texts, risk_thresholds.select_cutoffs(texts, measures), measures)
+    kept = Counter((r.stratum, r.good) for r in judged.filter("passes").collect())
+    assert kept == {("de", True): 250, (None, True): 250, ("de", None): 50, ("es", True): 94, ("es", False): 6}
+
+
 def test_rules_tell_held_out_labels_apart(spark):
     draw = random.Random(3)
     rows = [(draw.random(), draw.random()) for _ in range(1500)]
