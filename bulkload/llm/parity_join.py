@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bulkload.llm.graphs import components
-from bulkload.llm.words import hashed_words, mix, shingles
+from bulkload.llm.words import hashed_words, mix, row_key, shingles
 from bulkload.session import cut_lineage
 
 #: Sets of one group that are compared with each other in one block.
@@ -136,11 +136,12 @@ def _describe(words: int, percent: int):
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column(0),
+                    batch.column(2),
                     pa.array(nodes, pa.int64()),
                     pa.array(sizes, pa.int64()),
                     pa.ListArray.from_arrays(offsets, parts),
                 ],
-                names=["id", "node", "size", "joins"],
+                names=["id", "row", "node", "size", "joins"],
             )
 
     return run
@@ -254,28 +255,18 @@ def _unresolved(members: DataFrame, roots: DataFrame | None) -> DataFrame:
     )
 
 
-def near_duplicates(
-    docs: DataFrame, doc_id: str = "doc_id", text: str = "text", words: int = 5, percent: int = 80
-) -> DataFrame:
-    """Component of every document under "shingle sets link": id, n_shingles, component_id.
-
-    ``component_id`` is the least id that links reach, the document's own included. A text
-    with fewer than ``words`` words has one shingle, its whole sequence. A NULL text or one
-    without words has none, links with nothing and is its own component. Letters A to Z
-    match their lower case. Rows are kept as they come: repeated rows and rows that share
-    an id each give a row; a NULL id stays NULL and never names a component unless all of
-    its component's ids are NULL. Other columns of ``docs`` are ignored.
-    """
-    texts = docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).cast("string").alias("text"))
-    kind = "id long, node long, size long, joins array<struct<part: int, spare: int, keys: array<long>>>"
+def _components(docs: DataFrame, doc_id: str, text: str, words: int, percent: int) -> tuple[DataFrame, DataFrame]:
+    """Every row's id, key (row), set (node) and size; and every set's least id and component (root)."""
+    texts = docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).cast("string").alias("text"), row_key(doc_id, text).alias("row"))
+    kind = "id long, row long, node long, size long, joins array<struct<part: int, spare: int, keys: array<long>>>"
     described = cut_lineage(texts.mapInArrow(_describe(words, percent), kind))
     members = cut_lineage(_members(described))
 
     # Whole sets are needed only where cells are shared; one text stands for its copies.
-    sized = described.filter("size > 0").groupBy("node").agg(F.min("id").alias("id"), F.max("size").alias("size"))
-    chosen = members.select("node").distinct().join(sized, "node").filter("id is not null")
+    sized = described.filter("size > 0").groupBy("node").agg(F.min("id").alias("id"), F.min("row").alias("row"))
+    chosen = members.select("node").distinct().join(sized.select("node", "row"), "node")
     sets = cut_lineage(
-        texts.join(chosen, "id")
+        texts.join(chosen, "row")
         .select("node", "text")
         .mapInArrow(_full_sets(words), "node long, hashes array<long>, bits binary")
         .dropDuplicates(["node"])
@@ -311,7 +302,23 @@ def near_duplicates(
     near = blocks.repartition(*by).sortWithinPartitions(*by).mapInArrow(_compare(percent), "a long, b long")
     links = cut_lineage(links.union(_linked(near, sets, percent)))
 
-    named = sized.join(components(links), "node", "left").withColumn("root", F.coalesce("root", "node"))
+    named = sized.join(components(links), "node", "left").select("node", "id", F.coalesce("root", "node").alias("root"))
+    return described.select("id", "row", "node", "size"), named
+
+
+def near_duplicates(
+    docs: DataFrame, doc_id: str = "doc_id", text: str = "text", words: int = 5, percent: int = 80
+) -> DataFrame:
+    """Component of every document under "shingle sets link": id, n_shingles, component_id.
+
+    ``component_id`` is the least id that links reach, the document's own included. A text
+    with fewer than ``words`` words has one shingle, its whole sequence. A NULL text or one
+    without words has none, links with nothing and is its own component. Letters A to Z
+    match their lower case. Rows are kept as they come: repeated rows and rows that share
+    an id each give a row; a NULL id stays NULL and never names a component unless all of
+    its component's ids are NULL. Other columns of ``docs`` are ignored.
+    """
+    described, named = _components(docs, doc_id, text, words, percent)
     least = named.groupBy("root").agg(F.min("id").alias("component_id"))
     component = named.join(least, "root").select("node", "component_id")
     return described.join(component, "node", "left").select(
@@ -319,3 +326,19 @@ def near_duplicates(
         F.col("size").alias("n_shingles"),
         F.coalesce("component_id", "id").alias("component_id"),
     )
+
+
+def drop_near_copies(
+    docs: DataFrame, doc_id: str = "doc_id", text: str = "text", words: int = 5, percent: int = 80
+) -> DataFrame:
+    """``docs`` with one row of each component: that with the least id, a NULL id counting as the largest.
+
+    Texts without words all stay. Rows that agree in both id and text stay or go together.
+    """
+    described, named = _components(docs, doc_id, text, words, percent)
+    place = F.struct(F.col("id").isNull().alias("unnamed"), "id", "row")
+    placed = described.filter("size > 0").select("node", "row", place.alias("place"))
+    first = placed.groupBy("node").agg(F.min("place").alias("first")).join(named.select("node", "root"), "node")
+    kept = first.join(first.groupBy("root").agg(F.min("first").alias("kept")), "root").select("node", "kept")
+    others = placed.join(kept, "node").filter(F.col("row") != F.col("kept.row")).select(F.col("row").alias("near: copy")).distinct()
+    return docs.join(others, row_key(doc_id, text) == F.col("near: copy"), "left_anti")

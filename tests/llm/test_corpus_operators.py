@@ -81,6 +81,16 @@ def test_near_duplicates_equal_all_pairs(docs, nothing):
     assert parity_join.near_duplicates(nothing).count() == 0
 
 
+def test_near_copies_are_found_by_row_not_by_id(spark):
+    long, other = (" ".join(f"{c}{i}" for i in range(80)) for c in "ab")
+    rows = [(1, long), (1, other), (2, long + " end"), (3, other + " end"), (None, long + " fin"), (None, "c " + other), (None, "on its own"), (1, "")]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    assert bag(r[::2] for r in parity_join.near_duplicates(frame).collect()) == bag([(1, 1)] * 3 + [(2, 1), (3, 1), (None, 1), (None, 1), (None, None)])
+    assert bag(parity_join.drop_near_copies(frame).collect()) == bag([rows[0], rows[1], rows[6], rows[7]])
+    unnamed = frame.withColumn("doc_id", F.lit(None).cast("long"))
+    assert parity_join.drop_near_copies(unnamed).count() == 4
+
+
 def test_every_linked_pair_shares_a_key_that_stays():
     draw, bands = np.random.default_rng(1), parity_join.Bands(80)
     for size in [7, 12, 30, 90, 400, 2500] * 5:
