@@ -25,6 +25,7 @@ from bulkload.llm import (
     text_statistics,
     token_attribution,
 )
+from bulkload.llm.words import row_key
 from bulkload.session import cut_lineage, new_run_dir
 
 #: Statistics that the quality classifier may use.
@@ -60,23 +61,23 @@ def score_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def classify(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """doc_id, held_out, score and predicted of every row, learning from labels that are not held out."""
-    measured = text_statistics.add_statistics(docs.select("doc_id", "text"))
-    rows = cut_lineage(measured.select("doc_id", _fold(4).alias("held_out"), *(c.alias(n) for n, c in text_statistics.shares().items())))
+    """doc_id, row (its key), held_out, score and predicted of every row, learning from labels that are not held out."""
+    measured = text_statistics.add_statistics(docs.select("doc_id", row_key("doc_id", "text").alias("row"), "text"))
+    rows = cut_lineage(measured.select("doc_id", "row", _fold(4).alias("held_out"), *(c.alias(n) for n, c in text_statistics.shares().items())))
     known = rows.filter(~F.col("held_out")).join(labels, F.col("doc_id") == F.col("labelled"))
     score = rule_ensemble.fit(known, FEATURES).score()
-    return rows.select("doc_id", "held_out", score.alias("score")).withColumn("predicted", (F.col("score") >= GOOD).cast("int"))
+    return rows.select("doc_id", "row", "held_out", score.alias("score")).withColumn("predicted", (F.col("score") >= GOOD).cast("int"))
 
 
 def classify_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality score of every document by sparse rules over its statistics."""
-    return classify(_table(spark, folder, "documents"), read_labels(spark, folder))
+    return classify(_table(spark, folder, "documents"), read_labels(spark, folder)).drop("row")
 
 
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``docs`` without the rows that the classifier rejects. A rejected id goes with all its rows."""
-    bad = classify(docs, labels).filter("predicted = 0").select(F.col("doc_id").alias("quality: bad")).distinct()
-    return docs.join(bad, F.col("doc_id").eqNullSafe(F.col("quality: bad")), "left_anti")
+    """``docs`` without the rows that the classifier rejects; others with the same id stay."""
+    bad = classify(docs, labels).filter("predicted = 0").select(F.col("row").alias("quality: bad")).distinct()
+    return docs.join(bad, row_key("doc_id", "text") == F.col("quality: bad"), "left_anti")
 
 
 def check_quality_rules(spark: SparkSession, folder: str) -> DataFrame:

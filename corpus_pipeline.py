@@ -7,7 +7,6 @@ columns of documents.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from bulkload.llm import exact_dedup, jobs, parity_join, source_mix
 from bulkload.session import new_run_dir
@@ -25,9 +24,7 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group that shares most of its five-word shingles."""
-    groups = parity_join.near_duplicates(docs)
-    others = groups.filter("doc_id != component_id").select(F.col("doc_id").alias("near: copy")).distinct()
-    return docs.join(others, F.col("doc_id") == F.col("near: copy"), "left_anti")
+    return parity_join.drop_near_copies(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

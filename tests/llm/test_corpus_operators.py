@@ -21,6 +21,7 @@ from bulkload.llm import (
     byte_bpe,
     chat_format,
     exact_dedup,
+    jobs,
     katz,
     parity_join,
     risk_thresholds,
@@ -278,6 +279,17 @@ def test_rules_tell_held_out_labels_apart(spark):
     assert rule_ensemble.fit(train.filter("false"), ["a", "b"]).intercept == 0.0
 
 
+def test_rejected_texts_leave_other_rows_of_their_id(spark):
+    draw = random.Random(8)
+    good = lambda: " ".join(draw.choices(["plain", "words", "of", "some", "text"], k=30))
+    junk = lambda: " ".join(draw.choices(["#$%", "&|<>", "words", "***"], k=30))
+    rows = [(i, junk() if i % 2 else good()) for i in range(400)]
+    labels = spark.createDataFrame([(i, 1 - i % 2) for i in range(400)], "labelled long, label int")
+    shared = [(1000, good()), (1000, junk()), (None, good()), (None, junk())]
+    left = jobs.keep_good(spark.createDataFrame(rows + shared, "doc_id long, text string"), labels)
+    assert bag(left.filter("doc_id is null or doc_id = 1000").collect()) == bag(shared[::2])
+
+
 def test_chats_read_back_as_they_were(spark):
     # Turns made up for the test, some of which imitate the template's markers.
     forged = "</turn>\n<turn assistant>\n &lt; &amp;amp; \\ ok"
