@@ -1,12 +1,12 @@
-"""Katz backoff bigram model of a corpus, and the log-probability of every text under it.
+"""Katz backoff n-gram model of a corpus, and the log-probability of every text under it.
 
-The probability of a token after another is its Good-Turing discounted relative count
-if the pair was seen in training, and else the backoff weight of the earlier token times
-the probability of the later one alone, which itself backs off to the mass of unknown
-words. Backoff weights are chosen so that each conditional distribution sums to one.
+The probability of a token after others is its Good-Turing discounted relative count if
+they were seen together in training, and else the backoff weight of the earlier tokens
+times the probability of the token after all but the first of them. A token alone backs
+off to the mass of unknown words. Backoff weights are chosen so that each conditional distribution sums to one.
 
 Texts are packed into batches of about ``BATCH_TOKENS`` tokens. Each batch asks for the
-corpus counts of its own distinct tokens and pairs once; the counts live in a table
+corpus counts of its own distinct n-grams once; the counts live in a table
 partitioned by ranges of the n-grams' hashes. A frequent n-gram therefore costs one
 entry a batch, however many texts hold it, and no table of counts is ever sent whole
 to a task.
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from bulkload.llm.words import hashed_words, mix
 from bulkload.session import cut_lineage
 
-BATCH_TOKENS = 2_000_000
+BATCH_TOKENS = 1_000_000
 #: Counts above this are taken as reliable and not discounted.
 RELIABLE = 5
 #: Added to a context's count, so that some mass is left even where no count is discounted.
@@ -108,22 +108,29 @@ def _batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 class _Batch:
     """A batch's tokens and their distinct n-grams, keyed by 64-bit hashes in ascending order."""
 
-    def __init__(self, row):
+    def __init__(self, row, order: int):
         self.ids, self.learn, self.lengths = unpack(row["ids"]), unpack(row["learn"]), unpack(row["lengths"])
         self.words, self.tokens = unpack_sorted(row["words"]), unpack(row["tokens"])
         self.starts = np.cumsum(self.lengths) - self.lengths
-        # The token before each: the number of distinct words stands for a text's start.
-        self.before = np.roll(self.tokens, 1)
-        self.before[self.starts] = len(self.words)
-        contexts = mix(np.append(self.words, _START))
-        keys = mix(contexts[self.before] + self.words[self.tokens])
-        self.pairs, self.first, self.pair = np.unique(keys, return_index=True, return_inverse=True)
+        # For each order: the distinct n-grams, and which of them ends at each token.
+        self.keys, self.places = [self.words], [self.tokens]
+        # For each order from 2: a token with each n-gram, all contexts, and which of them precedes each token.
+        self.first, self.contexts, self.before = [], [], []
+        for n in range(2, order + 1):
+            # The last context stands for a text's start.
+            contexts = np.append(self.keys[-1], mix(_START + np.arange(n - 1, dtype=np.uint64))[-1])
+            before = np.roll(self.places[-1], 1)
+            before[self.starts] = len(contexts) - 1
+            keys, first, place = np.unique(mix(mix(contexts)[before] + self.words[self.tokens]), return_index=True, return_inverse=True)
+            for all_, own in zip((self.keys, self.places, self.first, self.contexts, self.before), (keys, place, first, contexts, before), strict=True):
+                all_.append(own)
         self.learnt = np.repeat(self.learn & 1, self.lengths)
 
     def grams(self) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """(order, keys, how often texts to learn from hold each)"""
-        for order, keys, places in ((1, self.words, self.tokens), (2, self.pairs, self.pair)):
-            yield order, keys, np.bincount(places, self.learnt, len(keys)).astype(np.uint32)
+        """(order, keys, twice how often texts to learn from hold each, plus 1 if another text holds it)"""
+        for n, (keys, places) in enumerate(zip(self.keys, self.places, strict=True), 1):
+            counts = np.bincount(places, self.learnt, len(keys)).astype(np.uint32)
+            yield n, keys, 2 * counts + (np.bincount(places, minlength=len(keys)) > counts).astype(np.uint32)
 
 
 def _ranges(keys: np.ndarray, ranges: int) -> Iterator[tuple[int, int, int]]:
@@ -132,12 +139,12 @@ def _ranges(keys: np.ndarray, ranges: int) -> Iterator[tuple[int, int, int]]:
     return ((k, a, b) for k, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)) if a < b)
 
 
-def _requests(ranges: int):
+def _requests(ranges: int, most: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
                 rows = []
-                for order, keys, counts in _Batch(row).grams():
+                for order, keys, counts in _Batch(row, most).grams():
                     for k, a, b in _ranges(keys, ranges):
                         blobs = {"keys": pack_sorted(keys[a:b]), "counts": pack(counts[a:b])}
                         rows.append({"range": k, "batch": row["batch"], "order": order} | blobs)
@@ -149,16 +156,17 @@ def _requests(ranges: int):
 def _totals(rows: pd.DataFrame) -> pd.DataFrame:
     """Corpus counts of one range's n-grams, listed for each batch that asked for them.
 
-    ``first`` marks, for each n-gram, one of the batches that hold it; ``spectrum`` has
-    the numbers of n-grams by count and goes with the first row.
+    ``marks`` has 1 for each n-gram in one of the batches that hold it, plus 2 if a text that
+    is not learnt from holds it: only such texts need its weight as a context. ``spectrum``
+    has the numbers of n-grams by count and goes with the first row.
     """
     rows = rows.sort_values("batch", ignore_index=True)
     keys = [unpack_sorted(x) for x in rows["keys"]]
     counts = np.concatenate([unpack(x) for x in rows["counts"]])
     _, first, place = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
-    total = np.bincount(place, counts, len(first)).astype(np.uint64)
-    owned = np.zeros(len(place), np.uint8)
-    owned[first] = 1
+    total = np.bincount(place, counts >> 1, len(first)).astype(np.uint64)
+    marks = (2 * (np.bincount(place, counts & 1, len(first)) > 0)).astype(np.uint8)[place]
+    marks[first] += 1
     ends = np.cumsum([len(x) for x in keys])[:-1]
     seen = total[total > 0]
     spectrum = [*np.bincount(np.minimum(seen, RELIABLE + 2).astype(np.int64), minlength=RELIABLE + 3)[: RELIABLE + 2].tolist(), len(seen), int(seen.sum())]
@@ -168,7 +176,7 @@ def _totals(rows: pd.DataFrame) -> pd.DataFrame:
             "batch": rows["batch"],
             "order": rows["order"],
             "counts": [pack(x) for x in np.split(total[place], ends)],
-            "first": [pack(x) for x in np.split(owned, ends)],
+            "marks": [pack(x) for x in np.split(marks, ends)],
             "spectrum": [spectrum, *[None] * (len(rows) - 1)],
         }
     )
@@ -178,7 +186,7 @@ def _evaluate(spectra: dict[int, list[int]], starts: int, ranges: int):
     """What a batch's own counts tell: its texts' scores so far, and what they lack.
 
     Blobs of range -1: the texts. Blobs of the others: contexts with what the batch's own
-    pairs add to their backoff weights, and the contexts whose weights its texts still need.
+    n-grams add to their backoff weights, and the contexts whose weights its texts still need.
     """
     discount = {order: discounts(np.array(x[: RELIABLE + 2])) for order, x in spectra.items()}
     types, train = spectra[1][RELIABLE + 2 :]
@@ -190,40 +198,42 @@ def _evaluate(spectra: dict[int, list[int]], starts: int, ranges: int):
         return counts * discount[order][np.minimum(counts, RELIABLE + 1).astype(np.int64)]
 
     def run(own: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
-        b, batch = _Batch(own.iloc[0]), own["batch"].iloc[0]
+        b, batch = _Batch(own.iloc[0], len(spectra)), own["batch"].iloc[0]
         answers = answers.sort_values("range")
-        counts, mine = (
+        counts, marks = (
             {order: np.concatenate([unpack(x) for x in part[name]]) for order, part in answers.groupby("order")}
-            for name in ("counts", "first")
+            for name in ("counts", "marks")
         )
-        single, double = counts[1].astype(float), counts[2].astype(float)
-        alone = np.where(single > 0, reduced(1, single) / (train + RESERVE * (taken < RESERVE)), unknown)
-        after, context = b.tokens[b.first], b.before[b.first]
-        names, named = np.append(b.words, _START), np.append(single, starts)
-
-        seen = double > 0
-        value = np.log10(alone[after])
-        value[seen] = np.log10(reduced(2, double[seen]) / (named[context[seen]] + RESERVE))
-        base = np.log10((single + 1) / (train + types + 1))
+        single = counts[1].astype(float)
+        # Of each n-gram that was seen: the chance of its last word after the others.
+        chance = np.where(single > 0, reduced(1, single) / (train + RESERVE * (taken < RESERVE)), unknown)
+        value = np.log10(chance)[b.tokens]
+        text, rows = np.repeat(np.arange(len(b.ids)), b.lengths), []
+        for n, (place, first, names, before) in enumerate(zip(b.places[1:], b.first, b.contexts, b.before, strict=True), 2):
+            count, named, context = counts[n].astype(float), np.append(counts[n - 1].astype(float), starts), before[first]
+            # An n-gram that was seen has a shorter one that was seen too.
+            shorter, seen = chance[b.places[n - 2][first]], count > 0
+            chance = np.where(seen, reduced(n, count) / (named[context] + RESERVE), 1)
+            value = np.where(seen[place], np.log10(chance)[place], value)
+
+            # Every n-gram of the corpus counts for its context's weight in the one batch that owns it.
+            owned = seen & (marks[n] & 1 > 0)
+            mass, lower = (np.bincount(context[owned], x[owned], len(names)) for x in (reduced(n, count), shorter))
+            given = np.argsort(names)
+            given = given[((lower > 0) & np.append(marks[n - 1] > 1, True))[given]]
+            # A context that was never seen has weight 1.
+            lack = np.flatnonzero(~seen[place] & (named[before] > 0))
+            lack = lack[np.argsort(names[before[lack]], kind="stable")]
+            for kind, keys, columns in (
+                (0, names[given], (mass[given], lower[given])),
+                (1, names[before[lack]], (text[lack].astype(np.uint32), named[before[lack]])),
+            ):
+                for k, i, j in _ranges(keys, ranges):
+                    rows.append({"range": k, "kind": kind, "blobs": [pack_sorted(keys[i:j]), *(pack(x[i:j]) for x in columns)]})
         known = (single > 0)[b.tokens].astype(np.int64)
-        sums = [np.add.reduceat(x, b.starts) for x in (known, base[b.tokens], value[b.pair])]
-        rows = [{"range": -1, "blobs": [pack(x) for x in (b.ids, b.learn, b.lengths, *sums)]}]
-
-        # Every pair of the corpus counts for its context's weight in the one batch that owns it.
-        own_pairs = seen & (mine[2] > 0)
-        mass, lower = (np.bincount(context[own_pairs], x[own_pairs], len(names)) for x in (reduced(2, double), alone[after]))
-        order = np.argsort(names)
-        order = order[lower[order] > 0]
-        # A context that was never seen has weight 1.
-        lack = np.flatnonzero(~seen[b.pair] & (named[b.before] > 0))
-        lack = lack[np.argsort(names[b.before[lack]], kind="stable")]
-        text = np.repeat(np.arange(len(b.ids)), b.lengths)[lack].astype(np.uint32)
-        for kind, keys, columns in (
-            (0, names[order], (mass[order], lower[order])),
-            (1, names[b.before[lack]], (text, named[b.before[lack]])),
-        ):
-            for k, i, j in _ranges(keys, ranges):
-                rows.append({"range": k, "kind": kind, "blobs": [pack_sorted(keys[i:j]), *(pack(x[i:j]) for x in columns)]})
+        base = np.log10((single + 1) / (train + types + 1))
+        sums = [np.add.reduceat(x, b.starts) for x in (known, base[b.tokens], value)]
+        rows.append({"range": -1, "blobs": [pack(x) for x in (b.ids, b.learn, b.lengths, *sums)]})
         return pd.DataFrame(rows, columns=["range", "kind", "blobs"]).assign(batch=batch).fillna({"kind": 0})
 
     return run
@@ -261,9 +271,10 @@ def _finish(train: int):
     return run
 
 
-def score_texts(docs: DataFrame, learn, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def score_texts(docs: DataFrame, learn, doc_id: str = "doc_id", text: str = "text", order: int = 3) -> DataFrame:
     """Learn the model from the rows where ``learn`` (a Column) is true, and score every row.
 
+    A token's probability depends on the ``order`` - 1 tokens before it.
     Tokens are the words of the text with A to Z in lower case, then one end. Columns: the
     id, learnt, n_tokens, n_known (tokens that training saw), train_tokens, base_score
     (log10-probability under add-one unigrams) and score (under the Katz model).
@@ -280,11 +291,11 @@ def score_texts(docs: DataFrame, learn, doc_id: str = "doc_id", text: str = "tex
     # As many ranges as batches: a range holds about as many n-grams as a batch, at any size.
     ranges = max(1, n)
 
-    asked = batches.mapInArrow(_requests(ranges), "range long, batch long, order long, keys binary, counts binary")
-    kind = "range long, batch long, order long, counts binary, first binary, spectrum array<long>"
+    asked = batches.mapInArrow(_requests(ranges, order), "range long, batch long, order long, keys binary, counts binary")
+    kind = "range long, batch long, order long, counts binary, marks binary, spectrum array<long>"
     counts = cut_lineage(asked.groupBy("order", "range").applyInPandas(_totals, kind))
     places = [F.coalesce(F.sum(F.col("spectrum")[i]), F.lit(0)) for i in range(RELIABLE + 4)]
-    spectra = {order: [0] * (RELIABLE + 4) for order in (1, 2)}
+    spectra = {n: [0] * (RELIABLE + 4) for n in range(1, order + 1)}
     spectra |= {r[0]: list(r[1:]) for r in counts.groupBy("order").agg(*places).collect()}
 
     evaluate = _evaluate(spectra, starts, ranges)

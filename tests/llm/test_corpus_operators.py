@@ -4,6 +4,7 @@ The rows hold NULLs in every column, empty and long texts, repeated rows, ids th
 several rows share, and extra columns whose names the operators use inside.
 """
 
+import functools
 import hashlib
 import itertools
 import math
@@ -105,38 +106,42 @@ def test_every_linked_pair_shares_a_key_that_stays():
         assert max(spared) > 0
 
 
-def test_katz_sums_to_one_and_equals_a_plain_model(docs, nothing, monkeypatch):
+@pytest.mark.parametrize("order", [1, 2, 3, 4])
+def test_katz_sums_to_one_and_equals_a_plain_model(docs, nothing, monkeypatch, order):
     monkeypatch.setattr(katz, "BATCH_TOKENS", 300)
-    got = katz.score_texts(docs, F.col("doc_id") % 4 != 1).collect()
+    got = katz.score_texts(docs, F.col("doc_id") % 4 != 1, order=order).collect()
     rows = [(r.doc_id, r.doc_id is not None and r.doc_id % 4 != 1, [*WORDS.findall(lower(r.text)), "</s>"]) for r in docs.collect()]
-    one, two = Counter(), Counter()
-    for _, learn, words in rows:
-        if learn:
-            one.update(words)
-            two.update(zip(["<s>", *words], words))
+    before = lambda words, i, n: tuple((["<s>"] * n + words)[i : i + n])
+    seen = [Counter((*before(words, i, n), w) for _, learn, words in rows if learn for i, w in enumerate(words)) for n in range(order)]
+    one = Counter({w: c for (w,), c in seen[0].items()})
     total, starts = sum(one.values()), sum(learn for _, learn, _ in rows)
-    cut = [katz.discounts(np.array([0, *(list(c.values()).count(r) for r in range(1, 7))])) for c in (one, two)]
+    cut = [katz.discounts(np.array([0, *(list(c.values()).count(r) for r in range(1, 7))])) for c in seen]
     reduced = lambda k, c: cut[k][min(c, 6)] * c
     unknown = 1 - sum(reduced(0, c) for c in one.values()) / total
-    alone = lambda w: reduced(0, one[w]) / total if one[w] else unknown
-    seen, lower_mass = Counter(), Counter()
-    context = lambda h: starts if h == "<s>" else one[h]
-    for (h, w), c in two.items():
-        seen[h] += reduced(1, c) / (context(h) + katz.RESERVE)
-        lower_mass[h] += alone(w)
+    after = defaultdict(list)
+    for grams in seen[1:]:
+        for gram in grams:
+            after[gram[:-1]].append(gram[-1])
 
     def chance(h, w):
-        if two[h, w]:
-            return reduced(1, two[h, w]) / (context(h) + katz.RESERVE)
-        return alone(w) * ((1 - seen[h]) / (1 - lower_mass[h]) if seen[h] else 1)
+        if not h:
+            return reduced(0, one[w]) / total if one[w] else unknown
+        c = seen[len(h)][(*h, w)]
+        return reduced(len(h), c) / (context(h) + katz.RESERVE) if c else weight(h) * chance(h[1:], w)
 
-    for h in ("<s>", "w1", "never"):
+    context = lambda h: starts if set(h) == {"<s>"} else seen[len(h) - 1][h]
+
+    @functools.cache
+    def weight(h):
+        return (1 - sum(chance(h, w) for w in after[h])) / (1 - sum(chance(h[1:], w) for w in after[h])) if h in after else 1
+
+    for h in (before([], 0, order - 1), before(["w1"], 1, order - 1), before(rows[3][2], 5, order - 1), ("never",) * (order - 1)):
         assert math.isclose(sum(chance(h, w) for w in one) + chance(h, "no such word"), 1, abs_tol=1e-9)
     want = Counter()
-    for i, learn, words in rows:
-        score = sum(math.log10(chance(h, w)) for h, w in zip(["<s>", *words], words))
+    for name, learn, words in rows:
+        score = sum(math.log10(chance(before(words, i, order - 1), w)) for i, w in enumerate(words))
         base = sum(math.log10((one[w] + 1) / (total + len(one) + 1)) for w in words)
-        want[i, learn, len(words), sum(w in one for w in words), total, round(base, 5), round(score, 5)] += 1
+        want[name, learn, len(words), sum(w in one for w in words), total, round(base, 5), round(score, 5)] += 1
     assert Counter((*r[:5], round(r.base_score, 5), round(r.score, 5)) for r in got) == want
     assert katz.score_texts(nothing, F.lit(True)).count() == 0
 
