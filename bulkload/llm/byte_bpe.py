@@ -69,7 +69,7 @@ def build_tokenizer(ranks: dict[bytes, int], pattern: str = PATTERN) -> Tokenize
 _risky = re.compile(r"\s \s|\s $").search
 
 
-def _cut(text: str) -> tuple[str, list[str]] | None:
+def cut_at_spaces(text: str) -> tuple[str, list[str]] | None:
     """Cut before single spaces. Inside longer white space a cut could part a token."""
     if _risky(text):
         return None
@@ -127,7 +127,7 @@ def encode(
     tokenizer, table = build_tokenizer(ranks).to_str(), ByteTable(ranks)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = kept(tokenizer, lambda: Pieces(Tokenizer.from_str(tokenizer), _cut, " ", "\n"))
+        pieces = kept(tokenizer, lambda: Pieces(Tokenizer.from_str(tokenizer), cut_at_spaces, " ", "\n"))
         for batch in batches:
             for i in range(0, len(batch), SLICE):
                 part = batch.slice(i, SLICE)

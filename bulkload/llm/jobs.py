@@ -18,11 +18,14 @@ from bulkload.llm import (
     chat_format,
     exact_dedup,
     katz,
+    lexical_search,
     parity_join,
     risk_thresholds,
     rule_ensemble,
+    simhash_blocks,
     source_mix,
     text_statistics,
+    token_alignment,
     token_attribution,
 )
 from bulkload.llm.words import row_key
@@ -157,3 +160,30 @@ def format_chats(turns: DataFrame) -> DataFrame:
         F.char_length("formatted").cast("long").alias("formatted_chars"),
         "valid",
     )
+
+
+def link_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """SimHash fingerprint of every document and the component that close fingerprints form."""
+    return simhash_blocks.near_duplicates(_table(spark, folder, "documents"))
+
+
+def align_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and of a sentencepiece tokenizer cover each other in every text."""
+    with open(_tokenizer_file("byte_bpe_50k.json", tokenizer_dir), encoding="utf-8") as file:
+        first = file.read()
+    with open(_tokenizer_file("piece_bpe_32k.model", tokenizer_dir), "rb") as file:
+        second = file.read()
+    aligned = token_alignment.align(docs, first, second)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return token_alignment.count_pairs(aligned.withColumn("groups_sha256", digest).drop("groups"))
+
+
+def align_tokenizers(spark: SparkSession, folder: str) -> DataFrame:
+    """Alignment of two tokenizers over all documents."""
+    return align_documents(_table(spark, folder, "documents"))
+
+
+def search_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    best = lexical_search.search(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), k=20)
+    return best.select("item_id", "rank", "doc_id", "score")
