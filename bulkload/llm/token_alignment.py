@@ -13,6 +13,7 @@ shuffled, so that a pair costs one row a batch, however many documents hold it.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import filterfalse
 
 import numpy as np
 import pandas as pd
@@ -42,6 +43,8 @@ class BytePieces:
         tokenizer.encode_special_tokens = True
         byte_of = {c: b for b, c in enumerate(byte_characters())}
         names = {i: name for name, i in tokenizer.get_vocab().items()}
+        if tokenizer.normalizer is not None or not byte_of.keys() <= set(names.values()):
+            raise ValueError("this tokenizer doesn't give back every text byte by byte")
         self.tokens = [bytes(byte_of[c] for c in names.get(i, "")) for i in range(max(names) + 1)]
         self.pieces = Pieces(tokenizer, cut_at_spaces, " ", "\n")
 
@@ -58,22 +61,29 @@ class SpacePieces:
         if any("▁" in p.lstrip("▁") for p in pieces):
             raise ValueError("a piece of this model reaches over a space")
         self.tokens = [bytes([int(p[3:5], 16)]) if self.model.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)]
-        self.known: dict[str, bytes] = {}
+        #: Ids of words; None for a word that they don't give back.
+        self.known: dict[str, bytes | None] = {}
 
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        return [np.array(x, "<u4").tobytes() for x in self.model.encode(texts, num_threads=1)]
+    def _ids(self, text: str, ids: list[int]) -> bytes | None:
+        same = b"".join(map(self.tokens.__getitem__, ids)) == f" {text}".encode()
+        return np.array(ids, "<u4").tobytes() if same else None
 
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        # No piece reaches over a single space, so each word is encoded once.
+    def encode(self, texts: list[str]) -> list[np.ndarray | None]:
+        """Ids of each text; None where their bytes aren't those of the text."""
+        # No piece reaches over a single space, so each word is encoded once. What isn't
+        # given back only gets shorter, so no other word of the text makes up for it.
         words = [t.split(" ") for t in texts]
         words = [own if all(own) else [t] for own, t in zip(words, texts, strict=True)]
-        new = list({w for own in words for w in own if w not in self.known})
+        new = set()
+        for own in words:
+            new.update(filterfalse(self.known.__contains__, own))
+        new = list(new)
         full = len(self.known) >= REMEMBERED
-        self.known.update(zip(new, self._ids(new), strict=True))
-        ids = [np.frombuffer(b"".join(map(self.known.__getitem__, own)), "<u4") for own in words]
+        self.known.update(zip(new, map(self._ids, new, self.model.encode(new, num_threads=1)), strict=True))
+        found = [list(map(self.known.__getitem__, own)) for own in words]
         for w in new if full else []:
             del self.known[w]
-        return ids
+        return [None if None in own else np.frombuffer(b"".join(own), "<u4") for own in found]
 
 
 def overlaps(a_ends: np.ndarray, b_ends: np.ndarray, a_doc: np.ndarray, b_doc: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -128,7 +138,9 @@ def _align(first: str, second: bytes):
             a, b = (np.concatenate(x).astype(np.int64) for x in zip(*held, strict=True))
             a_doc, b_doc = (np.repeat(np.arange(n), [len(x) for x in side]) for side in zip(*held, strict=True))
             a_ends, b_ends = np.cumsum(lengths[0][a]), np.cumsum(lengths[1][b])
-            a_last, b_last = np.isin(a_ends, b_ends), np.isin(b_ends, a_ends)
+            both = np.intersect1d(a_ends, b_ends, assume_unique=True)
+            a_last, b_last = np.zeros(len(a), bool), np.zeros(len(b), bool)
+            a_last[np.searchsorted(a_ends, both)] = b_last[np.searchsorted(b_ends, both)] = True
             a_group, b_group = np.cumsum(a_last) - a_last, np.cumsum(b_last) - b_last
             groups = spelling.write(a, b, a_last, b_last, a_group, b_group, n, a_doc, b_doc)
 
@@ -163,10 +175,8 @@ def _align(first: str, second: bytes):
                 rows = batch.slice(i, 200)
                 texts = rows.column(1).to_pylist()
                 for name, text, a, b in zip(rows.column(0).to_pylist(), texts, one.encode(texts), two.encode(texts), strict=True):
-                    data = f" {text}".encode()
-                    same = text and all(b"".join(map(side.tokens.__getitem__, x.tolist())) == data for side, x in ((one, a), (two, b)))
                     ids.append(name)
-                    held.append((a, b) if same else (nothing, nothing))
+                    held.append((a, b) if text and b is not None else (nothing, nothing))
                     size += len(a) + 1
                     if size >= BATCH_TOKENS:
                         yield flush()

@@ -47,32 +47,21 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-# A word's hash is the sum of value(byte) * base^position, mixed; spaces count 0.
-_value = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))[_fold]
-_value[_space] = 0
-
-
-def _powers(base: int, n: int) -> np.ndarray:
-    out = np.full(n, base, dtype=np.uint64)
-    out[0] = 1
-    return np.multiply.accumulate(out)
-
-
-_up, _down = _powers(_BASE, 1), _powers(1, 1)
-
-
 def _hash(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Starts and hashes of the words in UTF-8 bytes that begin and end outside a word."""
-    global _up, _down
-    if len(data) > len(_up):
-        n = max(2 * len(data), 2 * CHUNK)
-        _up, _down = _powers(_BASE, n), _powers(pow(_BASE, -1, 1 << 64), n)
-    inside = ~_space[data]
-    starts = np.flatnonzero(inside & ~np.concatenate(([False], inside[:-1])))
+    """Starts and hashes of the words in UTF-8 bytes that begin and end outside a word.
+
+    Every byte is mixed with its place in the word before the sum is taken. (A sum of powers
+    modulo 2^64 would give some long words of two letters one hash, whatever its base.)
+    """
+    space = _space[data]
+    first = ~space & np.concatenate(([True], space[:-1]))
+    starts = np.flatnonzero(first)
     if not len(starts):
         return starts, np.empty(0, np.uint64)
-    sums = np.add.reduceat(_value[data] * _up[: len(data)], starts)
-    return starts, mix(sums * _down[starts])
+    place = np.arange(len(data)) - np.repeat(np.concatenate(([0], starts)), np.diff(starts, prepend=0, append=len(data)))
+    values = mix((place.astype(np.uint64) << np.uint64(8) | _fold[data]) * np.uint64(_BASE))
+    values[space] = 0
+    return starts, mix(np.add.reduceat(values, starts))
 
 
 def hashed_words(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:

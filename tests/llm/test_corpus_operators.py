@@ -14,6 +14,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -30,6 +31,7 @@ from bulkload.llm import (
     source_mix,
     text_statistics,
     token_attribution,
+    words,
 )
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
@@ -308,3 +310,13 @@ def test_chats_read_back_as_they_were(spark):
     assert got[3] == (False, [("a>b", "x"), ("system", ""), ("user", "é")], "")
     assert got[None] == (True, [("user", "q")], "")
     assert chat_format.format_conversations(frame.filter("false")).count() == 0
+
+
+def test_long_words_of_two_letters_have_hashes_of_their_own():
+    word = "a"
+    for _ in range(12):
+        other = word.translate(str.maketrans("ab", "ba"))
+        (_, counts, hashes), = words.hashed_words(pa.array([f" {word} {other}\n{word.upper()}x", word, None]))
+        assert counts.tolist() == [3, 1, 0]
+        assert hashes[0] == hashes[3] and len(set(hashes.tolist())) == 3
+        word += other
