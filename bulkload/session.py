@@ -54,6 +54,43 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+class StageTables:
+    """Tables that a job writes between its steps, each named by its step.
+
+    A job that was stopped goes on when it gets the same ``folder`` again: steps whose
+    table is whole are read instead of repeated. Tables can be dropped once no later step
+    reads them; only those that this object wrote are ever deleted.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str | None = None):
+        self.spark, self.folder, self._made = spark, (folder or new_run_dir(spark, "stages")).rstrip("/"), {}
+
+    def _files(self, pattern: str):
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(pattern)
+        return path, path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+
+    def _finished(self, step: str) -> str | None:
+        """The step's table: Spark adds ``_SUCCESS`` when all of it is written."""
+        pattern, files = self._files(f"{self.folder}/{step}@*/_SUCCESS")
+        found = files.globStatus(pattern)
+        return found[0].getPath().getParent().toString() if found else None
+
+    def cut(self, step: str, df: DataFrame) -> DataFrame:
+        """``df`` as a written table; an earlier run's table of this step is taken as it is."""
+        path = self._finished(step)
+        if path is None:
+            path = self._made[step] = f"{self.folder}/{step}@{uuid.uuid4().hex[:12]}"
+            df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def drop(self, *steps: str) -> None:
+        """Delete the tables of these steps, or of all, as far as this object wrote them."""
+        for step in steps or tuple(self._made):
+            if step in self._made:
+                path, files = self._files(self._made.pop(step))
+                files.delete(path, True)
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = 200_000) -> DataFrame:
     """Mark ``df`` for broadcast only when it provably holds at most ``max_rows`` rows.
 
