@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bulkload.session import cut_lineage
+from bulkload.session import StageTables
 
 
 def _star(edges: DataFrame, large: bool) -> DataFrame:
@@ -29,9 +29,11 @@ def components(edges: DataFrame) -> DataFrame:
     """
     a, b = edges.columns
     now = edges.filter(F.col(a) != F.col(b)).select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b"))
-    state = None
+    stages, turn, state = StageTables(edges.sparkSession), 0, None
     while True:
-        now = cut_lineage(_star(_star(now, large=True), large=False))
+        turn += 1
+        now = stages.cut(f"stars-{turn}", _star(_star(now, large=True), large=False))
+        stages.drop(f"stars-{turn - 1}")
         # The stars are final once a round changes nothing.
         before, state = state, now.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if state == before:

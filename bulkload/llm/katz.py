@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bulkload.llm.words import hashed_words, mix
-from bulkload.session import cut_lineage
+from bulkload.session import StageTables
 
 BATCH_TOKENS = 1_000_000
 #: Counts above this are taken as reliable and not discounted.
@@ -286,22 +286,25 @@ def score_texts(docs: DataFrame, learn, doc_id: str = "doc_id", text: str = "tex
         F.col(doc_id).cast("long").alias("id"), F.coalesce(learn, F.lit(False)).alias("learn"), F.col(text).cast("string").alias("text")
     )
     blobs = "ids binary, learn binary, lengths binary, words binary, tokens binary"
-    batches = cut_lineage(rows.mapInArrow(_batches, f"batch long, learnt long, {blobs}"))
+    stages = StageTables(docs.sparkSession)
+    batches = stages.cut("batches", rows.mapInArrow(_batches, f"batch long, learnt long, {blobs}"))
     n, starts = batches.agg(F.count("*"), F.coalesce(F.sum("learnt"), F.lit(0))).first()
     # As many ranges as batches: a range holds about as many n-grams as a batch, at any size.
     ranges = max(1, n)
 
     asked = batches.mapInArrow(_requests(ranges, order), "range long, batch long, order long, keys binary, counts binary")
     kind = "range long, batch long, order long, counts binary, marks binary, spectrum array<long>"
-    counts = cut_lineage(asked.groupBy("order", "range").applyInPandas(_totals, kind))
+    counts = stages.cut("counts", asked.groupBy("order", "range").applyInPandas(_totals, kind))
     places = [F.coalesce(F.sum(F.col("spectrum")[i]), F.lit(0)) for i in range(RELIABLE + 4)]
     spectra = {n: [0] * (RELIABLE + 4) for n in range(1, order + 1)}
     spectra |= {r[0]: list(r[1:]) for r in counts.groupBy("order").agg(*places).collect()}
 
     evaluate = _evaluate(spectra, starts, ranges)
-    partly = cut_lineage(
-        batches.groupBy("batch").cogroup(counts.groupBy("batch")).applyInPandas(evaluate, "batch long, range long, kind long, blobs array<binary>")
+    partly = stages.cut(
+        "partly",
+        batches.groupBy("batch").cogroup(counts.groupBy("batch")).applyInPandas(evaluate, "batch long, range long, kind long, blobs array<binary>"),
     )
+    stages.drop("batches", "counts")
     least = 0.5 / max(spectra[1][-1], 1)
     weights = partly.filter("range >= 0").groupBy("range").applyInPandas(_backoff(least), "batch long, blobs array<binary>")
     kind = "id long, learnt boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from bulkload.llm.graphs import components
 from bulkload.llm.words import hashed_words, mix, row_key, shingles
-from bulkload.session import cut_lineage
+from bulkload.session import StageTables
 
 #: Sets of one group that are compared with each other in one block.
 BLOCK = 2000
@@ -259,17 +259,19 @@ def _components(docs: DataFrame, doc_id: str, text: str, words: int, percent: in
     """Every row's id, key (row), set (node) and size; and every set's least id and component (root)."""
     texts = docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).cast("string").alias("text"), row_key(doc_id, text).alias("row"))
     kind = "id long, row long, node long, size long, joins array<struct<part: int, spare: int, keys: array<long>>>"
-    described = cut_lineage(texts.mapInArrow(_describe(words, percent), kind))
-    members = cut_lineage(_members(described))
+    stages = StageTables(docs.sparkSession)
+    described = stages.cut("described", texts.mapInArrow(_describe(words, percent), kind))
+    members = stages.cut("members", _members(described))
 
     # Whole sets are needed only where cells are shared; one text stands for its copies.
     sized = described.filter("size > 0").groupBy("node").agg(F.min("id").alias("id"), F.min("row").alias("row"))
     chosen = members.select("node").distinct().join(sized.select("node", "row"), "node")
-    sets = cut_lineage(
+    sets = stages.cut(
+        "sets",
         texts.join(chosen, "row")
         .select("node", "text")
         .mapInArrow(_full_sets(words), "node long, hashes array<long>, bits binary")
-        .dropDuplicates(["node"])
+        .dropDuplicates(["node"]),
     )
 
     links, roots = None, None
@@ -284,11 +286,12 @@ def _components(docs: DataFrame, doc_id: str, text: str, words: int, percent: in
             .distinct()
         )
         found = _linked(pairs, sets, percent)
-        links = cut_lineage(found if links is None else links.union(found))
+        links = stages.cut(f"links-{turn}", found if links is None else links.union(found))
         roots = components(links)
 
     place = Window.partitionBy("key").orderBy("node")
-    apart = cut_lineage(_unresolved(members, roots))
+    apart = stages.cut("apart", _unresolved(members, roots))
+    stages.drop("members")
     blocks = (
         apart.withColumn("half", F.floor((F.row_number().over(place) - 1) / BLOCK).cast("int"))
         .withColumn("last", F.max("half").over(Window.partitionBy("key")))
@@ -300,7 +303,8 @@ def _components(docs: DataFrame, doc_id: str, text: str, words: int, percent: in
     )
     by = ["key", "low", "high"]
     near = blocks.repartition(*by).sortWithinPartitions(*by).mapInArrow(_compare(percent), "a long, b long")
-    links = cut_lineage(links.union(_linked(near, sets, percent)))
+    links = stages.cut("links", links.union(_linked(near, sets, percent)))
+    stages.drop("apart", "sets")
 
     named = sized.join(components(links), "node", "left").select("node", "id", F.coalesce("root", "node").alias("root"))
     return described.select("id", "row", "node", "size"), named
