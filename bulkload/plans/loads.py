@@ -14,32 +14,44 @@ from bulkload import schemas as S
 from bulkload.plans.classify import union_all
 from bulkload.plans.feeds import FEEDS
 from bulkload.plans.upload_order import UploadOrderLoad
-from bulkload.session import new_run_dir
+from bulkload.session import StageTables, new_run_dir
 from bulkload.sources.sinks import replace_rejects
-from bulkload.sources.tables import Tables, tables
+from bulkload.sources.tables import Tables, read_if_written, tables
 
 ALL_FEEDS = ("case", "annotation", "grant")
 
 
-def plan_load(t: Tables, feeds=ALL_FEEDS, store: DataFrame | None = None) -> UploadOrderLoad:
+def plan_load(
+    t: Tables, feeds=ALL_FEEDS, store: DataFrame | None = None, stages: StageTables | None = None
+) -> UploadOrderLoad:
     """The upload-order load of ``feeds`` against ``store`` (the given store by default)."""
     return UploadOrderLoad(
         [(FEEDS[f], t.feed(f)) for f in feeds],
         t.grants if store is None else store,
         t.resources,
         t.roles,
+        stages=stages,
     )
 
 
-def run_load(spark: SparkSession, root: str, feeds=ALL_FEEDS, out: str | None = None) -> DataFrame:
-    """Run the load, write its outputs, and return the appended grants with their src_file.
+def run_load(
+    spark: SparkSession, root: str, feeds=ALL_FEEDS, out: str | None = None, store: str | None = None
+) -> DataFrame:
+    """Run the load, write its outputs under ``out``, and return the appended grants with their src_file.
 
-    New grants are appended to the store table ``store`` in the run's folder.
+    ``store`` is the location of a grant store to load into: the runs see what it holds and
+    add to it. By default they see ``access_grants``, and new grants go to ``store`` under
+    ``out``. A load that was stopped goes on from its last finished step when it is called
+    with the same ``out`` over unchanged tables. The tables between the steps are deleted at the end, but for
+    those that an earlier call left under ``steps``.
     """
-    load = plan_load(tables(spark, root), feeds)
     out = out or new_run_dir(spark, "load-" + "-".join(feeds))
-    loc = load.write(out, f"{out}/store")
-    return spark.read.schema(load.appended().schema).parquet(loc["appended"]).select(*S.GRANT_COLUMNS, "src_file")
+    held = read_if_written(spark, store, S.GRANT_SCHEMA) if store else None
+    load = plan_load(tables(spark, root), feeds, held, StageTables(spark, f"{out}/steps"))
+    loc = load.write(out, store or f"{out}/store")
+    appended = load.appended().schema
+    load.stages.drop()
+    return spark.read.schema(appended).parquet(loc["appended"]).select(*S.GRANT_COLUMNS, "src_file")
 
 
 def load_case_feed(spark: SparkSession, root: str) -> DataFrame:

@@ -72,25 +72,42 @@ def raw_upload_outcomes(spark: SparkSession, root: str) -> DataFrame:
 LAST = "9999-12-31 00:00:00"
 
 
+def uploaded_feeds(records: DataFrame, uploads: DataFrame) -> tuple[dict[str, DataFrame], DataFrame]:
+    """(feed rows by layout, runs without rows) of uploaded files, for a load in upload order.
+
+    ``uploads`` has each file's verdict and ``received_at``; files without a time come last.
+    Refused files bring no rows but still have a run, and so have files without records.
+    """
+    uploads = uploads.withColumn("received_at", F.coalesce("received_at", F.lit(LAST).cast("timestamp")))
+    times = uploads.where(~F.col("refused")).select(F.col("file_name").alias("src_file"), "received_at")
+    feeds = {name: raw_feed_rows(records, name).drop("received_at").join(times, "src_file") for name in FEEDS}
+    idle = uploads.where((F.col("refused") | (F.col("records") == 0)) & F.col("layout").isin(*FEEDS)).select(
+        F.col("layout").alias("feed"), F.col("file_name").alias("src_file"), "received_at",
+        F.col("records").alias("rows"), "refused", "reason",
+    )
+    return feeds, idle
+
+
 def load_raw_uploads(spark: SparkSession, root: str) -> DataFrame:
     """Load uploaded raw files among the landed ones, in upload order; one row per grant that raw files add.
 
     Raw files take their upload time from ``feed_uploads``; those without one load last.
     Written under the run's folder: ``uploads`` (every raw file, whether and why it is
-    refused) and the outputs of ``UploadOrderLoad.write``, the grant store among them.
+    refused) and the outputs of ``UploadOrderLoad.write``, the grant store among them. The
+    report has a row for every file, refused and empty ones too.
     """
     t, out = tables(spark, root), new_run_dir(spark, "load-raw")
     records = cut_lineage(parsed_records(t.feed_lines))
-    write_table(file_verdicts(t.feed_lines, records), f"{out}/uploads")
-    uploads = spark.read.parquet(f"{out}/uploads")
+    times = t.table("feed_uploads").groupBy("file_name").agg(F.min("received_at").alias("received_at"))
+    verdicts = file_verdicts(t.feed_lines, records).join(times, "file_name", "left")
+    write_table(verdicts, f"{out}/uploads")
+    uploads = spark.read.schema(verdicts.schema).parquet(f"{out}/uploads")
+    raw, idle = uploaded_feeds(records, uploads)
+    feeds = [(spec, t.feed(name).unionByName(raw[name])) for name, spec in FEEDS.items()]
+    load = UploadOrderLoad(feeds, t.grants, t.resources, t.roles, more_runs=idle)
+    loc = load.write(out, f"{out}/store")
+    appended = load.appended().schema
+    load.stages.drop()
     accepted = uploads.where(~F.col("refused")).select("file_name")
-    times = t.table("feed_uploads").groupBy(F.col("file_name").alias("src_file")).agg(F.min("received_at").alias("received_at"))
-    records = records.join(accepted, "file_name", "left_semi")
-    feeds = []
-    for name, spec in FEEDS.items():
-        raw = raw_feed_rows(records, name).drop("received_at").join(times, "src_file", "left")
-        raw = raw.withColumn("received_at", F.coalesce("received_at", F.lit(LAST).cast("timestamp")))
-        feeds.append((spec, t.feed(name).unionByName(raw)))
-    load = UploadOrderLoad(feeds, t.grants, t.resources, t.roles)
-    load.write(out, f"{out}/store")
-    return load.appended().join(accepted, F.col("src_file") == F.col("file_name"), "left_semi").select(*S.GRANT_COLUMNS, "src_file")
+    grants = spark.read.schema(appended).parquet(loc["appended"])
+    return grants.join(accepted, F.col("src_file") == F.col("file_name"), "left_semi").select(*S.GRANT_COLUMNS, "src_file")

@@ -26,7 +26,7 @@ from bulkload.plans.seeding import FEED_ORDER, candidates, seed_rows
 from bulkload.plans.upload_order import UploadOrderLoad
 from bulkload.session import bounded_broadcast, cut_lineage, new_run_dir
 from bulkload.sources.sinks import write_table
-from bulkload.sources.tables import Tables, tables
+from bulkload.sources.tables import GivenTables, Tables, tables
 
 _ATTRS = ["role_type", "security_classification", "access_type"]
 
@@ -34,10 +34,10 @@ _ATTRS = ["role_type", "security_classification", "access_type"]
 class SeedThenLoad:
     """All files of all feeds in upload order, each seeded and then loaded."""
 
-    def __init__(self, t: Tables):
-        self.t = t
+    def __init__(self, t: Tables | GivenTables, more_runs: DataFrame | None = None):
+        self.t, self.more_runs = t, more_runs
         self.load = UploadOrderLoad(
-            [(FEEDS[f], t.feed(f)) for f in FEED_ORDER], t.grants, t.resources, t.roles
+            [(FEEDS[f], t.feed(f)) for f in FEED_ORDER], t.grants, t.resources, t.roles, more_runs=more_runs
         )
         runs = bounded_broadcast(self.load.files.select("src_file", "run_no"), 1_000_000)
         parts = {"services": [], "resources": [], "roles": []}
@@ -138,16 +138,17 @@ class SeedThenLoad:
             tl["resources"].drop("since"),
             tl["roles"].drop("since"),
             timeline=tl,
+            more_runs=self.more_runs,
         )
 
-    def write(self, out: str) -> dict:
-        """Lookup rows inserted per file, then the load's outputs."""
+    def write(self, out: str, store_location: str | None = None) -> dict:
+        """Lookup rows inserted per file, then the load's outputs; new grants go to the store, if one is given."""
         parts = [
             df.select("src_file", F.lit(k).alias("lookup"), F.col({"services": "service_name", "resources": "resource_name", "roles": "role_name"}[k]).alias("name"), detail(k).alias("detail"))
             for k, df in self.inserted().items()
         ]
         write_table(union_all(parts), f"{out}/lookup_rows")
-        loc = self.loads().write(f"{out}/load")
+        loc = self.loads().write(f"{out}/load", store_location)
         loc["lookup_rows"] = f"{out}/lookup_rows"
         return loc
 
@@ -160,5 +161,6 @@ def seed_conflict_runs(spark: SparkSession, root: str) -> DataFrame:
 def seed_and_load_all_files(spark: SparkSession, root: str) -> DataFrame:
     """Every batch file in upload order: seed the lookups from it, then load it."""
     job = SeedThenLoad(tables(spark, root))
-    loc = job.write(new_run_dir(spark, "seed-and-load-all"))
+    out = new_run_dir(spark, "seed-and-load-all")
+    loc = job.write(out, f"{out}/store")
     return spark.read.parquet(loc["appended"]).select(*S.GRANT_COLUMNS, "src_file")

@@ -39,7 +39,7 @@ from bulkload.plans.classify import (
 )
 from bulkload.operators.dedupe import mark_duplicates
 from bulkload.plans.feeds import FeedSpec
-from bulkload.session import bounded_broadcast, cut_lineage
+from bulkload.session import StageTables, bounded_broadcast
 
 
 @dataclass
@@ -68,19 +68,32 @@ class UploadOrderLoad:
     ``since`` column, the run number from which each row is registered (0 for rows
     stored before the first run). A row is then valid in a run when its names are
     registered by that run, and a case row maps to the resources registered by then.
+
+    ``more_runs`` lists files that bring no rows, as ``landed_files`` would: refused by
+    their parser, or without records. ``stages`` keeps the tables between the steps; with
+    those of a load that was stopped, the load goes on from its last finished step.
     """
 
-    def __init__(self, feeds, store: DataFrame, resources: DataFrame, roles: DataFrame, timeline: dict | None = None):
+    def __init__(
+        self,
+        feeds,
+        store: DataFrame,
+        resources: DataFrame,
+        roles: DataFrame,
+        timeline: dict | None = None,
+        more_runs: DataFrame | None = None,
+        stages: StageTables | None = None,
+    ):
         self.feeds = [f if isinstance(f, FeedInput) else FeedInput(*f) for f in feeds]
         self.store = store
         self.resources = resources
         self.roles = roles
         self.timeline = timeline
+        self.stages = stages or StageTables(store.sparkSession)
         self._prepared = {fi.spec.name: fi.spec.prepare(fi.raw) for fi in self.feeds}
-        files = union_all(
-            [landed_files(fi.spec, self._prepared[fi.spec.name]) for fi in self.feeds]
-        ).withColumn("day", TX.utc_date(F.col("received_at")))
-        self.files = cut_lineage(number_in_order(files, ["received_at", "src_file"], "day"))
+        landed = [landed_files(fi.spec, self._prepared[fi.spec.name]) for fi in self.feeds]
+        files = union_all(landed + ([] if more_runs is None else [more_runs])).withColumn("day", TX.utc_date(F.col("received_at")))
+        self.files = self.stages.cut("files", number_in_order(files, ["received_at", "src_file"], "day"))
         # The file list is sized once; every join to it reuses the decision.
         self._runs = bounded_broadcast(self.files.select("src_file", "run_no", "refused"), 1_000_000)
         self._groups = {}
@@ -103,7 +116,7 @@ class UploadOrderLoad:
                 g = self._flag_validity_in_time(spec, g)
             else:
                 g = flag_validity(spec, g, self.resources, self.roles)
-            self._groups[name] = cut_lineage(g)
+            self._groups[name] = self.stages.cut(f"groups-{name}", g)
         return self._groups[name]
 
     def _flag_validity_in_time(self, spec: FeedSpec, g: DataFrame) -> DataFrame:
@@ -156,14 +169,14 @@ class UploadOrderLoad:
         events = {fi.spec.name: self._events(fi.spec) for fi in self.feeds}
         if len(self.feeds) > 1:
             # Read several times while settling conflicts between feeds.
-            events = {n: cut_lineage(e) for n, e in events.items()}
+            events = {n: self.stages.cut(f"events-{n}", e) for n, e in events.items()}
         produced = {n: self._produced(fi.spec, events[n]) for n, fi in ((f.spec.name, f) for f in self.feeds)}
         if len(self.feeds) == 1:
             fired = produced[self.feeds[0].spec.name]
         else:
             blocked = self._settle(events, produced)
             fired = union_all(list(produced.values())).join(blocked, "eid", "left_anti")
-        self._fired = cut_lineage(fired)
+        self._fired = self.stages.cut("fired", fired)
         return self._fired
 
     def _settle(self, events, produced) -> DataFrame:
@@ -183,17 +196,19 @@ class UploadOrderLoad:
                 dst = events[y.name]
                 cond = _key_cond(src, dst, y) + [src["_src_t"] < dst["t"]]
                 edges.append(src.join(dst, cond).select(F.col("_src_eid").alias("src"), F.col("eid").alias("dst")))
-        edges = cut_lineage(union_all(edges).distinct())
+        edges = self.stages.cut("edges", union_all(edges).distinct())
         spark = edges.sparkSession
         empty = spark.createDataFrame([], "eid string")
         if edges.limit(1).count() == 0:
             return empty
         dsts = edges.select(F.col("dst").alias("eid")).distinct()
         srcs_only = edges.select(F.col("src").alias("eid")).distinct().join(dsts, "eid", "left_anti")
-        status = cut_lineage(
+        turn = 0
+        status = self.stages.cut(
+            "status-0",
             srcs_only.withColumn("status", F.lit("fire")).unionByName(
                 dsts.withColumn("status", F.lit(None).cast("string"))
-            )
+            ),
         )
         while status.where(F.col("status").isNull()).limit(1).count() > 0:
             src_status = status.select(F.col("eid").alias("src"), F.col("status").alias("src_status"))
@@ -208,7 +223,8 @@ class UploadOrderLoad:
                 .when(F.col("all_blocked") == 1, F.lit("fire"))
                 .alias("status"),
             )
-            new = cut_lineage(new)
+            turn += 1
+            new = self.stages.cut(f"status-{turn}", new)
             if new.where(F.col("status").isNull()).count() == status.where(F.col("status").isNull()).count():
                 raise RuntimeError("cross-feed blocking did not converge")
             status = new
@@ -217,7 +233,7 @@ class UploadOrderLoad:
     def classified(self, name: str) -> DataFrame:
         """Outcome counts per distinct row and run for one feed (materialised once)."""
         if name not in self._classified:
-            self._classified[name] = cut_lineage(self._classify(name))
+            self._classified[name] = self.stages.cut(f"classified-{name}", self._classify(name))
         return self._classified[name]
 
     def _classify(self, name: str) -> DataFrame:
@@ -288,7 +304,7 @@ class UploadOrderLoad:
                 F.sum(F.col("resource_orphan").cast("bigint")).alias("res"),
                 F.sum(F.col("role_orphan").cast("bigint")).alias("role"),
             )
-            self._store_stats = cut_lineage(agg.withColumn("key_ok", all_present(S.UNIQUE_KEY)))
+            self._store_stats = self.stages.cut("store-stats", agg.withColumn("key_ok", all_present(S.UNIQUE_KEY)))
         return self._store_stats
 
     def _base_counts(self) -> DataFrame:
@@ -339,8 +355,8 @@ class UploadOrderLoad:
 
         In order: per-run rejects (``rejects_by_run/<feed>``, partitioned by file),
         the rejects table after the last run (``rejects/<feed>``), samples of up to
-        100 rejects per run, the appended grants (``appended``), then the per-run
-        report. The store itself is only appended to, never rewritten, and only with
+        100 rejects per run, the appended grants (``appended``), the per-run report, and
+        last the store. The store is only appended to, never rewritten, and only with
         grants that it does not hold yet, so a repeated write adds nothing twice.
         """
         from bulkload.plans.batch import top_rows_per_file
@@ -350,7 +366,8 @@ class UploadOrderLoad:
         loc = {"appended": f"{out}/appended", "report": f"{out}/report"}
         for fi in self.feeds:
             n = fi.spec.name
-            rejects = self.rejects(n)
+            # Rows of one file come together, in several tasks if there are many of them.
+            rejects = self.rejects(n).hint("rebalance", F.col("src_file"))
             write_table(rejects, f"{out}/rejects_by_run/{n}", partition_by=["src_file"])
             # Without rejected rows there is no file to take the schema from.
             by_run = spark.read.schema(rejects.schema).parquet(f"{out}/rejects_by_run/{n}")
@@ -361,8 +378,9 @@ class UploadOrderLoad:
             write_table(sample, f"{out}/reject_sample/{n}")
         appended = self.appended()
         write_table(appended, loc["appended"])
+        write_table(self.report(), loc["report"])
         if store_location:
+            # After the report, which counts the store as it was.
             append_missing_grants(spark.read.schema(appended.schema).parquet(loc["appended"]), store_location)
             loc["store"] = store_location
-        write_table(self.report(), loc["report"])
         return loc

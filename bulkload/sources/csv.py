@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 
 from bulkload.functions import text as TX
 from bulkload.operators.ordering import running_last, running_sum
+from bulkload.session import cut_lineage
 
 # Field count of each layout, by the file name's prefix.
 LAYOUT_FIELDS = {"case": 4, "annotation": 6, "grant": 9}
@@ -53,10 +54,29 @@ def read_csv_batch(spark: SparkSession, path: str, columns, multiline: bool = Tr
     )
 
 
-def read_batch(spark: SparkSession, base_uri: str, name: str, columns, multiline: bool = True) -> DataFrame:
-    """A named batch file from a landing folder (any Hadoop file system URI), with its src_file."""
-    df = read_csv_batch(spark, f"{base_uri.rstrip('/')}/{name}", columns, multiline)
-    return df.withColumn("src_file", F.lit(name))
+def read_batch(spark: SparkSession, folder: str, names) -> DataFrame:
+    """Physical lines of named CSV files in a folder of any storage: file_name, line_no, line.
+
+    Large files are read by many tasks, also where quoted fields hold line breaks:
+    ``assemble_records`` joins the lines afterwards. ``line_no`` rises through a file, with
+    gaps: no line's number is above the byte where it begins, and a part of the file that a
+    task read begins above all numbers of the part before. A name that is not there is an
+    error; a file without any line gives no rows.
+    """
+    text = spark.read.option("lineSep", "\n").text([f"{folder.rstrip('/')}/{name}" for name in names])
+    lines = cut_lineage(
+        text.select(
+            # Spark gives the name as in a URI, where only a plus sign stands for itself.
+            F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))).alias("file_name"),
+            F.col("_metadata.file_block_start").alias("_begin"),
+            F.monotonically_increasing_id().alias("_id"),
+            F.col("value").alias("line"),
+        )
+    )
+    first = lines.groupBy("file_name", "_begin").agg(F.min("_id").alias("_first"))
+    # A line that begins right at a border belongs to the part before it.
+    number = F.col("_begin") + (F.col("_begin") > 0).cast("int") + F.col("_id") - F.col("_first")
+    return lines.join(first, ["file_name", "_begin"]).select("file_name", number.alias("line_no"), "line")
 
 
 def layout_of(file_name: F.Column) -> F.Column:

@@ -71,6 +71,20 @@ class Tables:
         ]
 
 
+@dataclass(frozen=True)
+class GivenTables:
+    """The same tables from anywhere: a job that takes ``Tables`` works on these frames too."""
+
+    grants: DataFrame
+    services: DataFrame
+    resources: DataFrame
+    roles: DataFrame
+    feeds: dict[str, DataFrame]
+
+    def feed(self, name: str) -> DataFrame:
+        return self.feeds[name]
+
+
 def tables(spark: SparkSession, root: str) -> Tables:
     return Tables(spark, root)
 
