@@ -16,13 +16,18 @@ from bulkload.plans.feeds import FEEDS
 from bulkload.plans.upload_order import UploadOrderLoad
 from bulkload.session import StageTables, new_run_dir
 from bulkload.sources.sinks import replace_rejects
+from bulkload.sources.store_counts import StoreCounts
 from bulkload.sources.tables import Tables, read_if_written, tables
 
 ALL_FEEDS = ("case", "annotation", "grant")
 
 
 def plan_load(
-    t: Tables, feeds=ALL_FEEDS, store: DataFrame | None = None, stages: StageTables | None = None
+    t: Tables,
+    feeds=ALL_FEEDS,
+    store: DataFrame | None = None,
+    stages: StageTables | None = None,
+    counts: StoreCounts | None = None,
 ) -> UploadOrderLoad:
     """The upload-order load of ``feeds`` against ``store`` (the given store by default)."""
     return UploadOrderLoad(
@@ -31,6 +36,7 @@ def plan_load(
         t.resources,
         t.roles,
         stages=stages,
+        counts=counts,
     )
 
 
@@ -40,14 +46,16 @@ def run_load(
     """Run the load, write its outputs under ``out``, and return the appended grants with their src_file.
 
     ``store`` is the location of a grant store to load into: the runs see what it holds and
-    add to it. By default they see ``access_grants``, and new grants go to ``store`` under
+    add to it, and its constraints are checked by the counts kept beside it. By default they see ``access_grants``, and new grants go to ``store`` under
     ``out``. A load that was stopped goes on from its last finished step when it is called
     with the same ``out`` over unchanged tables. The tables between the steps are deleted at the end, but for
     those that an earlier call left under ``steps``.
     """
     out = out or new_run_dir(spark, "load-" + "-".join(feeds))
+    t = tables(spark, root)
+    counts = StoreCounts(spark, store, t.resources, t.roles) if store else None
     held = read_if_written(spark, store, S.GRANT_SCHEMA) if store else None
-    load = plan_load(tables(spark, root), feeds, held, StageTables(spark, f"{out}/steps"))
+    load = plan_load(t, feeds, held, StageTables(spark, f"{out}/steps"), counts)
     loc = load.write(out, store or f"{out}/store")
     appended = load.appended().schema
     load.stages.drop()

@@ -39,7 +39,8 @@ from bulkload.plans.classify import (
 )
 from bulkload.operators.dedupe import mark_duplicates
 from bulkload.plans.feeds import FeedSpec
-from bulkload.session import StageTables, bounded_broadcast
+from bulkload.session import StageTables, bounded_broadcast, cut_lineage
+from bulkload.sources.store_counts import StoreCounts
 
 
 @dataclass
@@ -72,6 +73,7 @@ class UploadOrderLoad:
     ``more_runs`` lists files that bring no rows, as ``landed_files`` would: refused by
     their parser, or without records. ``stages`` keeps the tables between the steps; with
     those of a load that was stopped, the load goes on from its last finished step.
+    ``counts`` are those kept beside ``store``; without them, reports count the whole store.
     """
 
     def __init__(
@@ -83,12 +85,14 @@ class UploadOrderLoad:
         timeline: dict | None = None,
         more_runs: DataFrame | None = None,
         stages: StageTables | None = None,
+        counts: StoreCounts | None = None,
     ):
         self.feeds = [f if isinstance(f, FeedInput) else FeedInput(*f) for f in feeds]
         self.store = store
         self.resources = resources
         self.roles = roles
         self.timeline = timeline
+        self.counts = counts
         self.stages = stages or StageTables(store.sparkSession)
         self._prepared = {fi.spec.name: fi.spec.prepare(fi.raw) for fi in self.feeds}
         landed = [landed_files(fi.spec, self._prepared[fi.spec.name]) for fi in self.feeds]
@@ -308,6 +312,8 @@ class UploadOrderLoad:
         return self._store_stats
 
     def _base_counts(self) -> DataFrame:
+        if self.counts:
+            return self.stages.cut("store-totals", self.counts.totals())
         st = self.store_stats()
         return st.agg(
             F.coalesce(F.sum("b"), F.lit(0)).cast("bigint").alias("base_count"),
@@ -319,7 +325,10 @@ class UploadOrderLoad:
     def _violation_deltas(self) -> DataFrame:
         """Per run: keys that become duplicated and orphan rows added by that run."""
         app = self.fired()
-        base_keys = self.store_stats().where("key_ok").select(*S.UNIQUE_KEY, "b")
+        if self.counts:
+            base_keys = self.stages.cut("stored-keys", self.counts.of_keys(app))
+        else:
+            base_keys = self.store_stats().where("key_ok").select(*S.UNIQUE_KEY, "b")
         k = app.where(all_present(S.UNIQUE_KEY)).select(*S.UNIQUE_KEY, "t").join(base_keys, list(S.UNIQUE_KEY), "left")
         k = k.withColumn("b", F.coalesce("b", F.lit(0))).where(F.col("b") < 2)
         w = Window.partitionBy(*S.UNIQUE_KEY).orderBy("t")
@@ -360,7 +369,7 @@ class UploadOrderLoad:
         grants that it does not hold yet, so a repeated write adds nothing twice.
         """
         from bulkload.plans.batch import top_rows_per_file
-        from bulkload.sources.sinks import append_missing_grants, write_table
+        from bulkload.sources.sinks import append_missing_grants, missing_grants, write_table
 
         spark = self.store.sparkSession
         loc = {"appended": f"{out}/appended", "report": f"{out}/report"}
@@ -381,6 +390,12 @@ class UploadOrderLoad:
         write_table(self.report(), loc["report"])
         if store_location:
             # After the report, which counts the store as it was.
-            append_missing_grants(spark.read.schema(appended.schema).parquet(loc["appended"]), store_location)
+            saved = spark.read.schema(appended.schema).parquet(loc["appended"])
+            if self.counts:
+                # Only a load that was stopped while it appended finds more rows than at its start.
+                grown = self.store.count() != self._base_counts().first()["base_count"]
+                self.counts.append(cut_lineage(missing_grants(saved, self.store)) if grown else saved)
+            else:
+                append_missing_grants(saved, store_location)
             loc["store"] = store_location
         return loc

@@ -7,6 +7,7 @@ from builders import ts, write_tables
 
 from bulkload.plans import loads
 from bulkload.session import StageTables
+from bulkload.sources.store_counts import StoreCounts
 
 
 class Stopped(Exception):
@@ -45,5 +46,6 @@ def test_a_stopped_load_goes_on_and_fills_a_given_store(spark, scratch, monkeypa
     again = loads.run_load(spark, root, ("case",), f"{scratch}/again", store)
     assert again.count() == 0 and spark.read.parquet(store).count() == 3
     assert os.listdir(f"{scratch}/again/steps") == []
+    assert StoreCounts(spark, store, spark.read.parquet(f"{root}/resource_defs.parquet"), spark.read.parquet(f"{root}/role_defs.parquet")).recounted is False
     report = {r.src_file: (r.already_present, r.rejected, r.pre_count) for r in spark.read.parquet(f"{scratch}/again/report").collect()}
     assert report == {"case-a.csv": (2, 2, 3), "case-b.csv": (2, 2, 3)}
