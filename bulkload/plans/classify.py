@@ -29,15 +29,16 @@ COPIES_TOGETHER = 10_000
 def landed_files(spec: FeedSpec, prepared: DataFrame) -> DataFrame:
     """One row per batch file: feed, src_file, received_at, rows, refused and the reason.
 
-    A file is refused whole when any row holds a bad enum label or a bad integer.
+    A file is refused whole when any row holds a value that doesn't fit its column's type,
+    as the flags ``bad_<column>`` tell; the first such column is the reason.
     """
+    flags = [c for c in prepared.columns if c.startswith("bad_") and c not in spec.columns]
     agg = prepared.groupBy("src_file").agg(
         F.min("received_at").alias("received_at"),
         F.count(F.lit(1)).alias("rows"),
-        F.max(F.col("bad_accessor_type").cast("int")).alias("_ba"),
-        F.max(F.col("bad_permissions").cast("int")).alias("_bp"),
+        *[F.max(F.col(c)).alias(c) for c in flags],
     )
-    reason = F.when(F.col("_ba") == 1, F.lit("accessor_type")).when(F.col("_bp") == 1, F.lit("permissions"))
+    reason = F.coalesce(*[F.when(F.col(c), F.lit(c.removeprefix("bad_"))) for c in flags], F.lit(None).cast("string"))
     return agg.select(
         F.lit(spec.name).alias("feed"),
         "src_file",
