@@ -129,8 +129,11 @@ def count_line_tokens(spark: SparkSession, folder: str, tokenizer_dir: str | Non
     return token_attribution.count_tokens(_table(spark, folder, "documents"), ranks, token_attribution.lines(F.col("text")))
 
 
-def encode_and_decode(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """doc_id, n_tokens and digests of the ids and of the bytes that they decode to."""
+def encode_and_decode(docs: DataFrame, tokenizer_dir: str | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
+    """doc_id, n_tokens and digests of the ids and of the bytes that they decode to.
+
+    ``keep`` may name ``ids``, little-endian unsigned 32-bit integers, to have them too.
+    """
     ranks = byte_bpe.read_ranks(_tokenizer_file("byte_bpe_50k.tiktoken", tokenizer_dir))
     decoded = byte_bpe.encode(docs, ranks, further=byte_bpe.decoding(ranks))
     return decoded.select(
@@ -138,6 +141,7 @@ def encode_and_decode(docs: DataFrame, tokenizer_dir: str | None = None) -> Data
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
+        *keep,
     )
 
 

@@ -320,3 +320,10 @@ def test_long_words_of_two_letters_have_hashes_of_their_own():
         assert counts.tolist() == [3, 1, 0]
         assert hashes[0] == hashes[3] and len(set(hashes.tolist())) == 3
         word += other
+
+
+def test_encoded_documents_keep_their_ids(docs):
+    table = byte_bpe.ByteTable(byte_bpe.read_ranks(f"{FILES}/byte_bpe_50k.tiktoken"))
+    got = jobs.encode_and_decode(docs, keep=("ids",)).collect()
+    assert bag((r.doc_id, table.decode(bytes(r.ids)).decode()) for r in got) == bag((r.doc_id, r.text or "") for r in docs.collect())
+    assert all(r.ids_sha256 == hashlib.sha256(bytes(r.ids)).hexdigest() and 4 * r.n_tokens == len(r.ids) for r in got)
