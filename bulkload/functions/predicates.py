@@ -23,12 +23,3 @@ def all_present(columns) -> Column:
 def as_bool(predicate: Column) -> Column:
     """Three-valued predicate read as a DELETE's WHERE reads it: NULL counts as false."""
     return F.coalesce(predicate, F.lit(False))
-
-
-def key_match(left: dict, right: dict, columns, null_safe=()) -> Column:
-    """Equality of two aliased frames on ``columns``; NULL matches NULL only in ``null_safe``."""
-    conds = []
-    for c in columns:
-        a, b = left[c], right[c]
-        conds.append(a.eqNullSafe(b) if c in null_safe else a == b)
-    return reduce(lambda x, y: x & y, conds)

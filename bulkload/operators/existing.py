@@ -64,14 +64,6 @@ def mark_present(
     return joined.select(*rows.columns, F.coalesce(k[flag], F.lit(False)).alias(flag))
 
 
-def split_present(rows: DataFrame, keys: DataFrame, columns, null_safe=()):
-    """(present, new): rows with an equal key and rows without one, as semi and anti joins."""
-    cond = [
-        (rows[c].eqNullSafe(keys[c]) if c in null_safe else rows[c] == keys[c]) for c in columns
-    ]
-    return rows.join(keys, cond, "left_semi"), rows.join(keys, cond, "left_anti")
-
-
 def new_rows(candidates: DataFrame, existing: DataFrame, columns=None) -> DataFrame:
     """Distinct candidate rows equal to no existing row; NULL equals NULL (``EXCEPT``)."""
     cols = list(columns or candidates.columns)

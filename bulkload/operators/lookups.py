@@ -78,8 +78,3 @@ def flag_unknown_composite(
     joined = df.join(lk, cond, "left")
     out = joined.withColumn(flag, all_present(columns) & F.col("_hit").isNull())
     return out.drop("_hit", *names)
-
-
-def enrich_from_lookup(df: DataFrame, lookup: DataFrame, on) -> DataFrame:
-    """Inner equi-join to a lookup; one row per matching lookup row, so rows may multiply."""
-    return df.join(bounded_broadcast(lookup), on, "inner")

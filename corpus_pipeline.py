@@ -33,8 +33,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of each document, checked by decoding them."""
-    return jobs.encode_and_decode(docs)
+    """Token ids of each document (``ids``), with digests of them and of what they decode to."""
+    return jobs.encode_and_decode(docs, keep=("ids",))
 
 
 STAGES = [
