@@ -1,6 +1,6 @@
-"""Reference checks and enrichment against the small lookup tables.
+"""Reference checks against the small lookup tables.
 
-Lookups are broadcast only after a row-count check (:func:`bounded_broadcast`); a
+Lookups are broadcast only after a row-count check; a
 lookup that has grown large joins as an ordinary shuffle join instead.
 """
 
@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bulkload.functions.predicates import all_present
-from bulkload.session import bounded_broadcast
 
 
 class LookupKeys:
