@@ -9,10 +9,14 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def work_root(spark: SparkSession) -> str:
     """Shared folder for checkpoints and job outputs.
@@ -41,6 +45,23 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     return f"{work_root(spark)}/bulkload/{label}-{uuid.uuid4().hex[:12]}"
 
 
+@contextmanager
+def free_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Shuffle files of a query run inside are deleted when it ends, not when Spark next collects garbage.
+
+    For queries whose result is written out: nothing reads their shuffles again.
+    """
+    before = spark.conf.get(SHUFFLE_CLEANUP, None)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(SHUFFLE_CLEANUP)
+        else:
+            spark.conf.set(SHUFFLE_CLEANUP, before)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` as a Parquet table in the shared work folder and read it back.
 
@@ -50,7 +71,8 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     spark = df.sparkSession
     path = new_run_dir(spark, "stage")
-    df.write.parquet(path)
+    with free_shuffles(spark):
+        df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
@@ -80,7 +102,8 @@ class StageTables:
         path = self._finished(step)
         if path is None:
             path = self._made[step] = f"{self.folder}/{step}@{uuid.uuid4().hex[:12]}"
-            df.write.parquet(path)
+            with free_shuffles(self.spark):
+                df.write.parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
     def drop(self, *steps: str) -> None:
