@@ -15,6 +15,7 @@ to a task.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -126,11 +127,11 @@ class _Batch:
                 all_.append(own)
         self.learnt = np.repeat(self.learn & 1, self.lengths)
 
-    def grams(self) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """(order, keys, twice how often texts to learn from hold each, plus 1 if another text holds it)"""
-        for n, (keys, places) in enumerate(zip(self.keys, self.places, strict=True), 1):
-            counts = np.bincount(places, self.learnt, len(keys)).astype(np.uint32)
-            yield n, keys, 2 * counts + (np.bincount(places, minlength=len(keys)) > counts).astype(np.uint32)
+    def longest(self) -> tuple[np.ndarray, np.ndarray]:
+        """The n-grams of the highest order, and twice how often texts to learn from hold each, plus 1 if another text does."""
+        keys, places = self.keys[-1], self.places[-1]
+        counts = np.bincount(places, self.learnt, len(keys)).astype(np.uint32)
+        return keys, 2 * counts + (np.bincount(places, minlength=len(keys)) > counts).astype(np.uint32)
 
 
 def _ranges(keys: np.ndarray, ranges: int) -> Iterator[tuple[int, int, int]]:
@@ -139,15 +140,15 @@ def _ranges(keys: np.ndarray, ranges: int) -> Iterator[tuple[int, int, int]]:
     return ((k, a, b) for k, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)) if a < b)
 
 
-def _requests(ranges: int, most: int):
+def _requests(ranges: int, order: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                rows = []
-                for order, keys, counts in _Batch(row, most).grams():
-                    for k, a, b in _ranges(keys, ranges):
-                        blobs = {"keys": pack_sorted(keys[a:b]), "counts": pack(counts[a:b])}
-                        rows.append({"range": k, "batch": row["batch"], "order": order} | blobs)
+                keys, counts = _Batch(row, order).longest()
+                rows = [
+                    {"range": k, "batch": row["batch"], "order": order, "keys": pack_sorted(keys[a:b]), "counts": pack(counts[a:b])}
+                    for k, a, b in _ranges(keys, ranges)
+                ]
                 yield pa.RecordBatch.from_pylist(rows)
 
     return run
@@ -292,9 +293,13 @@ def score_texts(docs: DataFrame, learn, doc_id: str = "doc_id", text: str = "tex
     # As many ranges as batches: a range holds about as many n-grams as a batch, at any size.
     ranges = max(1, n)
 
-    asked = batches.mapInArrow(_requests(ranges, order), "range long, batch long, order long, keys binary, counts binary")
+    # One order after another, so that the disks hold the n-grams of one order at a time.
     kind = "range long, batch long, order long, counts binary, marks binary, spectrum array<long>"
-    counts = stages.cut("counts", asked.groupBy("order", "range").applyInPandas(_totals, kind))
+    tables = {}
+    for n in range(1, order + 1):
+        asked = batches.mapInArrow(_requests(ranges, n), "range long, batch long, order long, keys binary, counts binary")
+        tables[f"counts-{n}"] = stages.cut(f"counts-{n}", asked.groupBy("range").applyInPandas(_totals, kind))
+    counts = reduce(DataFrame.union, tables.values())
     places = [F.coalesce(F.sum(F.col("spectrum")[i]), F.lit(0)) for i in range(RELIABLE + 4)]
     spectra = {n: [0] * (RELIABLE + 4) for n in range(1, order + 1)}
     spectra |= {r[0]: list(r[1:]) for r in counts.groupBy("order").agg(*places).collect()}
@@ -304,7 +309,7 @@ def score_texts(docs: DataFrame, learn, doc_id: str = "doc_id", text: str = "tex
         "partly",
         batches.groupBy("batch").cogroup(counts.groupBy("batch")).applyInPandas(evaluate, "batch long, range long, kind long, blobs array<binary>"),
     )
-    stages.drop("batches", "counts")
+    stages.drop("batches", *tables)
     least = 0.5 / max(spectra[1][-1], 1)
     weights = partly.filter("range >= 0").groupBy("range").applyInPandas(_backoff(least), "batch long, blobs array<binary>")
     kind = "id long, learnt boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
