@@ -162,8 +162,8 @@ def outcome_totals(classified: DataFrame, by=("src_file",)) -> DataFrame:
     )
 
 
-def expand_copies(df: DataFrame, count_col: str) -> DataFrame:
-    """One row per copy counted in ``count_col`` (rows with 0 vanish).
+def expand_copies(df: DataFrame, count_col: str, number: str | None = None) -> DataFrame:
+    """One row per copy counted in ``count_col`` (rows with 0 vanish); ``number`` names a column for the copy's number from 1.
 
     A large count is split into blocks that are dealt out before they are repeated, so
     the copies of one row are the work of many tasks.
@@ -173,7 +173,10 @@ def expand_copies(df: DataFrame, count_col: str) -> DataFrame:
     blocks = df.where(n > 0).withColumn("_block", F.explode(F.sequence(F.lit(0).cast("bigint"), last)))
     here = F.least(F.lit(COPIES_TOGETHER), n - F.col("_block") * COPIES_TOGETHER)
     dealt = blocks.repartition("_block", *df.columns)
-    return dealt.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("bigint"), here))).drop("_copy", "_block")
+    copies = dealt.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("bigint"), here)))
+    if number:
+        copies = copies.withColumn(number, F.col("_block") * COPIES_TOGETHER + F.col("_copy"))
+    return copies.drop("_copy", "_block")
 
 
 def union_all(frames) -> DataFrame:
