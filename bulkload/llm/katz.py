@@ -81,12 +81,15 @@ def _batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def flush() -> pa.RecordBatch:
         nonlocal done
         ids, learn, lengths, hashes = (np.concatenate(x) for x in zip(*held, strict=True))
-        words, tokens = np.unique(hashes, return_inverse=True)
+        words, tokens, counts = np.unique(hashes, return_inverse=True, return_counts=True)
+        # Frequent words come first, as small numbers that repeat take less room.
+        common = np.argsort(-counts, kind="stable")
+        tokens = np.argsort(common).astype(np.uint32)[tokens]
         held.clear()
         done += 1
         row = {"batch": (part << 32) + done, "learnt": int((learn & 1).sum())}
         row |= {"ids": pack(ids), "learn": pack(learn), "lengths": pack(lengths)}
-        row |= {"words": pack_sorted(words), "tokens": pack(tokens.astype(np.uint32))}
+        row |= {"words": pack(words[common]), "tokens": pack(tokens)}
         return pa.RecordBatch.from_pylist([row])
 
     size = 0
@@ -111,7 +114,9 @@ class _Batch:
 
     def __init__(self, row, order: int):
         self.ids, self.learn, self.lengths = unpack(row["ids"]), unpack(row["learn"]), unpack(row["lengths"])
-        self.words, self.tokens = unpack_sorted(row["words"]), unpack(row["tokens"])
+        words = unpack(row["words"])
+        ascending = np.argsort(words)
+        self.words, self.tokens = words[ascending], np.argsort(ascending).astype(np.uint32)[unpack(row["tokens"])]
         self.starts = np.cumsum(self.lengths) - self.lengths
         # For each order: the distinct n-grams, and which of them ends at each token.
         self.keys, self.places = [self.words], [self.tokens]
