@@ -27,10 +27,14 @@ from bulkload.llm.words import hashed_words, mix
 from bulkload.session import StageTables
 
 BATCH_TOKENS = 1_000_000
+#: Parts in which batches meet the counts they asked for, so that disks hold the copies of one part at a time.
+SLICES = 3
 #: Counts above this are taken as reliable and not discounted.
 RELIABLE = 5
 #: Added to a context's count, so that some mass is left even where no count is discounted.
 RESERVE = 0.5
+#: What batches add to a context's weight is sent in these parts of one: few bytes, and sums that are the same in any order.
+PARTS = 1 << 36
 
 _END, _START = mix(np.array([1, 2], np.uint64) << np.uint64(60))
 
@@ -224,14 +228,14 @@ def _evaluate(spectra: dict[int, list[int]], starts: int, ranges: int):
 
             # Every n-gram of the corpus counts for its context's weight in the one batch that owns it.
             owned = seen & (marks[n] & 1 > 0)
-            mass, lower = (np.bincount(context[owned], x[owned], len(names)) for x in (reduced(n, count), shorter))
+            freed, lower = (np.bincount(context[owned], x[owned], len(names)) for x in (count - reduced(n, count), shorter))
             given = np.argsort(names)
             given = given[((lower > 0) & np.append(marks[n - 1] > 1, True))[given]]
             # A context that was never seen has weight 1.
             lack = np.flatnonzero(~seen[place] & (named[before] > 0))
             lack = lack[np.argsort(names[before[lack]], kind="stable")]
             for kind, keys, columns in (
-                (0, names[given], (mass[given], lower[given])),
+                (0, names[given], [np.rint(x[given] * PARTS).astype(np.uint64) for x in (freed, lower)]),
                 (1, names[before[lack]], (text[lack].astype(np.uint32), named[before[lack]])),
             ):
                 for k, i, j in _ranges(keys, ranges):
@@ -251,11 +255,12 @@ def _backoff(unknown: float):
     def run(rows: pd.DataFrame) -> pd.DataFrame:
         given, asked = rows[rows["kind"] == 0]["blobs"], rows[rows["kind"] == 1]
         keys, place = np.unique(np.concatenate([unpack_sorted(x[0]) for x in given]), return_inverse=True) if len(given) else (np.empty(0, np.uint64), [])
-        mass, lower = (np.bincount(place, np.concatenate([unpack(x[i]) for x in given]), len(keys)) if len(given) else None for i in (1, 2))
+        freed, lower = (np.bincount(place, np.concatenate([unpack(x[i]) for x in given]), len(keys)) / PARTS if len(given) else None for i in (1, 2))
         out = []
         for batch, blobs in zip(asked["batch"], asked["blobs"], strict=True):
             at = np.searchsorted(keys, unpack_sorted(blobs[0]))
-            left = 1 - mass[at] / (unpack(blobs[2]) + RESERVE)
+            # Every occurrence of a context is followed by a token, so only discounts leave mass.
+            left = (freed[at] + RESERVE) / (unpack(blobs[2]) + RESERVE)
             weight = np.log10(left / np.maximum(1 - lower[at], unknown))
             texts, which = np.unique(unpack(blobs[1]), return_inverse=True)
             out.append((batch, [pack(texts), pack(np.bincount(which, weight))]))
@@ -310,10 +315,12 @@ def score_texts(docs: DataFrame, learn, doc_id: str = "doc_id", text: str = "tex
     spectra |= {r[0]: list(r[1:]) for r in counts.groupBy("order").agg(*places).collect()}
 
     evaluate = _evaluate(spectra, starts, ranges)
-    partly = stages.cut(
-        "partly",
-        batches.groupBy("batch").cogroup(counts.groupBy("batch")).applyInPandas(evaluate, "batch long, range long, kind long, blobs array<binary>"),
-    )
+    kind, parts = "batch long, range long, kind long, blobs array<binary>", []
+    for i in range(SLICES):
+        own = F.pmod(F.xxhash64("batch"), F.lit(SLICES)) == i
+        met = batches.filter(own).groupBy("batch").cogroup(counts.filter(own).groupBy("batch"))
+        parts.append(stages.cut(f"partly-{i}", met.applyInPandas(evaluate, kind)))
+    partly = reduce(DataFrame.union, parts)
     stages.drop("batches", *tables)
     least = 0.5 / max(spectra[1][-1], 1)
     weights = partly.filter("range >= 0").groupBy("range").applyInPandas(_backoff(least), "batch long, blobs array<binary>")
