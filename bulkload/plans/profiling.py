@@ -4,17 +4,19 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bulkload import schemas as S
 from bulkload.functions import text as TX
+from bulkload.operators.ordering import running_sum
 from bulkload.plans.classify import landed_files, union_all
 from bulkload.plans.feeds import FEEDS
-from bulkload.session import bounded_broadcast
 from bulkload.sources.tables import Tables, tables
 
 FEED_ORDER = ("case", "annotation", "grant")
+#: Days since 1970 that batch dates can take need this many bits (until the year 2149).
+DATE_BITS = 16
 FEED_COLUMNS = {"case": S.CASE_COLUMNS, "annotation": S.ANNOTATION_COLUMNS, "grant": S.GRANT_COLUMNS}
 
 
@@ -38,29 +40,30 @@ def batch_manifest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def late_batches(spark: SparkSession, root: str) -> DataFrame:
-    """Files that arrived after a file of the same feed with a later batch date.
+    """Files that arrived after a file of the same feed with a later batch date."""
+    return overtaken_files(manifest(tables(spark, root)).select("feed", "src_file", "batch_date", "received_at"))
 
-    For a file F, the files overtaking it are those with a later batch date and an
-    earlier upload. Batch dates span a bounded calendar, so F is paired with each
-    later batch date (not with each file), and the number of files of that date
-    uploaded before F is read off a running count ordered by upload time.
+
+def overtaken_files(files: DataFrame) -> DataFrame:
+    """``files`` that others of their feed overtook: a later ``batch_date``, an earlier ``received_at``.
+
+    ``overtaken_by`` counts those others. Files without a batch date or upload time overtake
+    nothing and aren't overtaken. All dates after a given one fall into at most one block of
+    1, 2, 4, ... days each. For each length a file is either counted in its block or asks for
+    the count of the next one, so it costs ``DATE_BITS`` rows however many dates there are.
     """
-    m = manifest(tables(spark, root)).select("feed", "src_file", "batch_date", "received_at")
-    dates = bounded_broadcast(m.select("feed", F.col("batch_date").alias("d")).distinct(), 1_000_000)
-    files = m.select("feed", F.col("batch_date").alias("d"), "received_at", F.lit(0).alias("is_query"), F.lit(None).cast("string").alias("q"))
-    queries = m.join(dates, "feed").where(F.col("d") > F.col("batch_date")).select(
-        "feed", "d", "received_at", F.lit(1).alias("is_query"), F.col("src_file").alias("q")
-    )
-    # Queries sort before files uploaded at the same instant: only strictly earlier uploads count.
-    w = Window.partitionBy("feed", "d").orderBy("received_at", F.col("is_query").desc()).rowsBetween(
-        Window.unboundedPreceding, 0
-    )
-    counted = files.unionByName(queries).withColumn("_earlier", F.sum(1 - F.col("is_query")).over(w))
-    per_file = counted.where("is_query = 1").groupBy(F.col("q").alias("src_file")).agg(
-        F.sum("_earlier").alias("overtaken_by")
+    day = F.datediff("batch_date", F.lit("1970-01-01").cast("date"))
+    dated = files.where("batch_date IS NOT NULL AND received_at IS NOT NULL")
+    rows = (
+        dated.withColumns({"_day": day, "_upload_day": TX.utc_date(F.col("received_at"))})
+        .withColumn("_length", F.explode(F.sequence(F.lit(0), F.lit(DATE_BITS - 1))))
+        .withColumn("_shifted", F.expr("shiftright(_day, _length)"))
+        .withColumns({"_counted": F.col("_shifted").bitwiseAND(F.lit(1)), "_block": F.col("_shifted").bitwiseOR(F.lit(1))})
     )
-    out = m.join(per_file, "src_file").where(F.col("overtaken_by") > 0)
-    return out.select("feed", "src_file", "batch_date", "received_at", F.col("overtaken_by").cast("bigint"))
+    # Files that ask sort before those uploaded at the same instant: only strictly earlier uploads count.
+    counted = running_sum(rows, ["received_at", "_counted"], "_upload_day", ["_counted"], within=["feed", "_length", "_block"])
+    asking = counted.where("_counted = 0").groupBy(*files.columns)
+    return asking.agg(F.sum("_counted_before").alias("overtaken_by")).where("overtaken_by > 0")
 
 
 def cross_file_repeats(spark: SparkSession, root: str) -> DataFrame:
