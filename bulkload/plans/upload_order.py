@@ -4,7 +4,8 @@ A run's outcome for a row depends on the store as earlier runs left it, which lo
 like a loop over files. It is not needed: within one feed a row's presence key is
 blocked from the first run that holds a *valid* row with that key (that run appends
 it, every later run finds it present), and validity depends only on the row and the
-lookups. So one aggregation per feed, "first valid run per key", replaces the loop.
+lookups. So the "first valid run per key" replaces the loop. It is found where the rows
+have met the stored keys, as they then lie together by key.
 
 Feeds loaded together can block each other: a ready-made grant appended early can
 make a later case row present, and the other way round. Only the first occurrence of
@@ -25,7 +26,7 @@ from bulkload import schemas as S
 from bulkload.functions import text as TX
 from bulkload.functions.predicates import all_present, any_null
 from bulkload.operators.constraints import orphan_flags
-from bulkload.operators.existing import projected_keys
+from bulkload.operators.existing import encode_null_safe, projected_keys
 from bulkload.operators.ordering import number_in_order, running_sum
 from bulkload.plans.classify import (
     OUTCOMES,
@@ -49,8 +50,23 @@ class FeedInput:
     raw: DataFrame
 
 
-def _event_id(spec: FeedSpec) -> F.Column:
-    return F.concat(F.lit(spec.name + "|"), F.to_json(F.struct(*spec.present_row_columns)))
+def _mark_first_runs(spec: FeedSpec, g: DataFrame) -> DataFrame:
+    """Add ``own_run``, the first run holding a valid row with the row's key, and ``appends`` for one row of that run.
+
+    A key with a NULL that never matches has no ``own_run``, as no later run finds it present.
+    """
+    g, keys = encode_null_safe(g, spec.present_row_columns, spec.present_null_safe)
+    valid = ~F.col("in_store") & ~F.col("invalid") & (F.col("remaining") > 0)
+    # Rows of one file that share a key differ in the other columns, so exactly one comes first.
+    place = F.struct("run_no", "src_file", *[c for c in spec.group_columns if c not in spec.present_row_columns])
+    g = g.withColumn("_first", F.min(F.when(valid, place)).over(Window.partitionBy(*keys)))
+    strict = [c for c in spec.present_row_columns if c not in spec.present_null_safe]
+    return g.withColumns(
+        {
+            "appends": valid & place.eqNullSafe(F.col("_first")),
+            "own_run": F.when(all_present(strict), F.col("_first.run_no")),
+        }
+    ).drop("_first")
 
 
 def _key_cond(left: DataFrame, right: DataFrame, spec: FeedSpec, lp="", rp=""):
@@ -103,7 +119,8 @@ class UploadOrderLoad:
         self._groups = {}
         self._classified = {}
         self._fired = None
-        self._store_stats = None
+        self._blocked_keys = {}
+        self._became_duplicated = None
 
     # -- classification -------------------------------------------------------
 
@@ -120,7 +137,7 @@ class UploadOrderLoad:
                 g = self._flag_validity_in_time(spec, g)
             else:
                 g = flag_validity(spec, g, self.resources, self.roles)
-            self._groups[name] = self.stages.cut(f"groups-{name}", g)
+            self._groups[name] = self.stages.cut(f"groups-{name}", _mark_first_runs(spec, g))
         return self._groups[name]
 
     def _flag_validity_in_time(self, spec: FeedSpec, g: DataFrame) -> DataFrame:
@@ -150,39 +167,58 @@ class UploadOrderLoad:
 
     def _events(self, spec: FeedSpec) -> DataFrame:
         """First run holding a valid row per presence key not already stored."""
-        g = self.groups(spec.name)
-        cand = g.where(~F.col("in_store") & ~F.col("invalid") & (F.col("remaining") > 0))
-        first = cand.groupBy(*spec.present_row_columns).agg(
-            F.min(F.struct("run_no", "src_file")).alias("_first")
-        )
-        return first.select(
-            *spec.present_row_columns,
-            F.col("_first.run_no").alias("t"),
-            F.col("_first.src_file").alias("src_file"),
-        ).withColumn("eid", _event_id(spec))
+        first = self.groups(spec.name).where("appends")
+        return first.select(*spec.present_row_columns, F.col("run_no").alias("t"), "src_file")
 
     def _produced(self, spec: FeedSpec, events: DataFrame) -> DataFrame:
         resources = self.timeline["resources"] if self.timeline else self.resources
-        grants = spec.to_grants(events, resources, extra=("t", "eid"))
-        return grants.select(F.lit(spec.name).alias("feed"), "t", "eid", "src_file", *S.GRANT_COLUMNS)
+        extra = [c for c in ("t", "eid") if c in events.columns]
+        grants = spec.to_grants(events, resources, extra=tuple(extra))
+        return grants.select(F.lit(spec.name).alias("feed"), *extra, "src_file", *S.GRANT_COLUMNS)
 
     def fired(self) -> DataFrame:
-        """Grants appended by the runs: feed, t (run number), eid, src_file and nine columns."""
+        """Grants appended by the runs: feed, t (run number), src_file and nine columns."""
         if self._fired is not None:
             return self._fired
         events = {fi.spec.name: self._events(fi.spec) for fi in self.feeds}
-        if len(self.feeds) > 1:
-            # Read several times while settling conflicts between feeds.
-            events = {n: self.stages.cut(f"events-{n}", e) for n, e in events.items()}
-        produced = {n: self._produced(fi.spec, events[n]) for n, fi in ((f.spec.name, f) for f in self.feeds)}
         if len(self.feeds) == 1:
-            fired = produced[self.feeds[0].spec.name]
-        else:
-            blocked = self._settle(events, produced)
-            fired = union_all(list(produced.values())).join(blocked, "eid", "left_anti")
+            spec = self.feeds[0].spec
+            self._fired = self._produced(spec, events[spec.name])
+            return self._fired
+        # The numbers hold once they are written; conflicts between feeds are settled by them.
+        number = F.monotonically_increasing_id().cast("string")
+        events = {n: self.stages.cut(f"events-{n}", e.withColumn("eid", F.concat(F.lit(f"{n}|"), number))) for n, e in events.items()}
+        produced = {fi.spec.name: self._produced(fi.spec, events[fi.spec.name]) for fi in self.feeds}
+        blocked = self._settle(*self._meeting(events, produced))
+        self._blocked_keys = {
+            fi.spec.name: events[fi.spec.name].join(blocked, "eid", "left_semi").select(*fi.spec.present_row_columns)
+            for fi in self.feeds
+        }
+        fired = union_all(list(produced.values())).join(blocked, "eid", "left_anti").drop("eid")
         self._fired = self.stages.cut("fired", fired)
         return self._fired
 
+    def _meeting(self, events: dict, produced: dict) -> tuple[dict, dict]:
+        """The events and grants that can meet those of another feed.
+
+        All feeds match the store on some columns, such as the resource and the accessor. Only
+        hashes of these are compared here; what meets is compared in full afterwards.
+        """
+        columns = {fi.spec.name: {s: r for r, s in fi.spec.present_on if r not in fi.spec.present_null_safe} for fi in self.feeds}
+        texts = lambda n, s: s in columns[n] and dict(events[n].dtypes)[columns[n][s]] == dict(produced[n].dtypes)[s] == "string"
+        shared = [c for c in S.GRANT_COLUMNS if all(texts(n, c) for n in events)]
+        if not shared:
+            return events, produced
+        events = {n: e.withColumn("_met", F.xxhash64(*[columns[n][c] for c in shared])) for n, e in events.items()}
+        produced = {n: p.withColumn("_met", F.xxhash64(*shared)) for n, p in produced.items()}
+        sides = [df.select("_met", F.lit(i).alias("_feed")) for kind in (events, produced) for i, df in enumerate(kind.values())]
+        spread = union_all(sides).groupBy("_met").agg(F.min("_feed").alias("_a"), F.max("_feed").alias("_b"))
+        met = self.stages.cut("met", spread.where("_a < _b").select("_met"))
+        return tuple(
+            {n: self.stages.cut(f"met-{label}-{n}", df.join(met, "_met", "left_semi").drop("_met")) for n, df in kind.items()}
+            for label, kind in (("events", events), ("grants", produced))
+        )
+
     def _settle(self, events, produced) -> DataFrame:
         """Event ids blocked by an earlier appended grant of another feed."""
         edges = []
@@ -243,17 +279,23 @@ class UploadOrderLoad:
     def _classify(self, name: str) -> DataFrame:
         spec = next(f.spec for f in self.feeds if f.spec.name == name)
         g = self.groups(name)
-        blockers = projected_keys(
-            self.fired().withColumnRenamed("t", "_bt"),
-            list(spec.present_on) + [("_bt", "_bt")],
-            spec.present_null_safe,
-            spec.present_scope,
+        fired = self.fired()
+        present = F.col("in_store") | F.coalesce(F.col("own_run") < F.col("run_no"), F.lit(False))
+        if len(self.feeds) == 1:
+            return apply_outcomes(g, present).drop("appends")
+        # Valid rows are present from their key's first run on if another feed's grant blocked that run.
+        usable = F.col("in_store") | ~F.col("invalid")
+        blocked = self._blocked_keys[name].withColumn("blocked", F.lit(True))
+        valid = g.where(usable).alias("g").join(blocked.alias("b"), _key_cond(g, blocked, spec), "left")
+        valid = apply_outcomes(valid.select("g.*", F.col("b.blocked")), present | F.coalesce("blocked", F.lit(False)))
+        # Invalid rows never append, but any earlier grant makes them present.
+        grants = projected_keys(
+            fired.withColumnRenamed("t", "_bt"), list(spec.present_on) + [("_bt", "_bt")], spec.present_null_safe, spec.present_scope, distinct=False
         )
-        first_block = blockers.groupBy(*spec.present_row_columns).agg(F.min("_bt").alias("blocked_at"))
-        joined = g.alias("g").join(first_block.alias("b"), _key_cond(g, first_block, spec), "left")
-        joined = joined.select("g.*", F.col("b.blocked_at"))
-        present = F.col("in_store") | F.coalesce(F.col("blocked_at") < F.col("run_no"), F.lit(False))
-        return apply_outcomes(joined, present)
+        first = grants.groupBy(*spec.present_row_columns).agg(F.min("_bt").alias("_at"))
+        invalid = g.where(~usable).alias("g").join(first.alias("b"), _key_cond(g, first, spec), "left").select("g.*", F.col("b._at"))
+        invalid = apply_outcomes(invalid, F.coalesce(F.col("_at") < F.col("run_no"), F.lit(False)))
+        return valid.drop("blocked", "appends").unionByName(invalid.drop("_at", "appends"))
 
     # -- reports --------------------------------------------------------------
 
@@ -295,53 +337,50 @@ class UploadOrderLoad:
             (F.col("base_role") + F.col("_role_before") + F.col("_role")).alias("role_orphans"),
         )
 
-    def store_stats(self) -> DataFrame:
-        """The starting store grouped on the unique key (NULLs grouping together), one pass.
+    def _duplicated(self) -> DataFrame:
+        """Unique keys that come to be held twice: how many per run, run 0 being the starting store.
 
-        Per key: ``b`` rows, ``key_ok`` (no NULL part) and orphan row counts. The
-        store's size, its duplicated keys and orphans all derive from this table.
+        That is where the second row of a key comes in, so two rows of each key are enough.
         """
-        if self._store_stats is None:
-            flagged = orphan_flags(self.store, self.resources, self.roles)
-            agg = flagged.groupBy(*S.UNIQUE_KEY).agg(
-                F.count(F.lit(1)).alias("b"),
-                F.sum(F.col("resource_orphan").cast("bigint")).alias("res"),
-                F.sum(F.col("role_orphan").cast("bigint")).alias("role"),
-            )
-            self._store_stats = self.stages.cut("store-stats", agg.withColumn("key_ok", all_present(S.UNIQUE_KEY)))
-        return self._store_stats
+        if self._became_duplicated is None:
+            keys = self.store.select(*S.UNIQUE_KEY, F.lit(0).alias("t")).unionByName(self.fired().select(*S.UNIQUE_KEY, "t"))
+            place = F.row_number().over(Window.partitionBy(*S.UNIQUE_KEY).orderBy("t"))
+            second = keys.where(all_present(S.UNIQUE_KEY)).withColumn("_rn", place).where(F.col("_rn") == 2)
+            counts = second.groupBy(F.col("t").alias("run_no")).agg(F.count(F.lit(1)).alias("_dup"))
+            self._became_duplicated = self.stages.cut("duplicated", counts)
+        return self._became_duplicated
 
     def _base_counts(self) -> DataFrame:
         if self.counts:
             return self.stages.cut("store-totals", self.counts.totals())
-        st = self.store_stats()
-        return st.agg(
-            F.coalesce(F.sum("b"), F.lit(0)).cast("bigint").alias("base_count"),
-            F.count_if(F.col("key_ok") & (F.col("b") >= 2)).cast("bigint").alias("base_dup"),
-            F.coalesce(F.sum("res"), F.lit(0)).cast("bigint").alias("base_res"),
-            F.coalesce(F.sum("role"), F.lit(0)).cast("bigint").alias("base_role"),
+        held = orphan_flags(self.store, self.resources, self.roles).agg(
+            F.count(F.lit(1)).alias("base_count"),
+            F.count_if("resource_orphan").alias("base_res"),
+            F.count_if("role_orphan").alias("base_role"),
         )
+        twice = self._duplicated().where("run_no = 0").agg(F.coalesce(F.sum("_dup"), F.lit(0)).cast("bigint").alias("base_dup"))
+        return held.crossJoin(twice)
 
-    def _violation_deltas(self) -> DataFrame:
-        """Per run: keys that become duplicated and orphan rows added by that run."""
+    def _newly_duplicated(self) -> DataFrame:
+        """Per run: unique keys that become duplicated, by the counts kept beside the store if there are any."""
+        if not self.counts:
+            return self._duplicated().where("run_no > 0")
         app = self.fired()
-        if self.counts:
-            base_keys = self.stages.cut("stored-keys", self.counts.of_keys(app))
-        else:
-            base_keys = self.store_stats().where("key_ok").select(*S.UNIQUE_KEY, "b")
+        base_keys = self.stages.cut("stored-keys", self.counts.of_keys(app))
         k = app.where(all_present(S.UNIQUE_KEY)).select(*S.UNIQUE_KEY, "t").join(base_keys, list(S.UNIQUE_KEY), "left")
         k = k.withColumn("b", F.coalesce("b", F.lit(0))).where(F.col("b") < 2)
         w = Window.partitionBy(*S.UNIQUE_KEY).orderBy("t")
         k = k.withColumn("_rn", F.row_number().over(w))
-        became = k.where(F.col("_rn") == 2 - F.col("b")).groupBy(F.col("t").alias("run_no")).agg(
-            F.count(F.lit(1)).alias("_dup")
-        )
-        orph = orphan_flags(app.select(*S.GRANT_COLUMNS, "t"), self.resources, self.roles)
+        return k.where(F.col("_rn") == 2 - F.col("b")).groupBy(F.col("t").alias("run_no")).agg(F.count(F.lit(1)).alias("_dup"))
+
+    def _violation_deltas(self) -> DataFrame:
+        """Per run: keys that become duplicated and orphan rows added by that run."""
+        orph = orphan_flags(self.fired().select(*S.GRANT_COLUMNS, "t"), self.resources, self.roles)
         orph = orph.groupBy(F.col("t").alias("run_no")).agg(
             F.sum(F.col("resource_orphan").cast("bigint")).alias("_res"),
             F.sum(F.col("role_orphan").cast("bigint")).alias("_role"),
         )
-        return became.join(orph, "run_no", "full")
+        return self._newly_duplicated().join(orph, "run_no", "full")
 
     def rejects(self, name: str) -> DataFrame:
         """Every rejected copy with its run, in the feed's reject columns."""
