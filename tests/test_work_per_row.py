@@ -5,6 +5,7 @@ import pytest
 from bulkload import schemas as S
 from bulkload.plans import loads
 from bulkload.sources.tables import tables
+from bulkload.streaming import feed_stream
 from tests.builders import ts, write_tables
 
 
@@ -47,3 +48,20 @@ def test_outcomes_of_one_feed_follow_without_another_shuffle(spark, root):
         ("grant-b.csv", "1"): (1, 0, 0), ("grant-b.csv", "3"): (0, 0, 1),
         ("grant-c.csv", "2"): (1, 0, 0), ("grant-c.csv", "3"): (1, 0, 0), ("grant-c.csv", "4"): (0, 0, 1),
     }
+
+
+def test_a_stream_loads_with_adaptive_plans(spark, root, landing, scratch, monkeypatch):
+    seen = []
+
+    class Watched(feed_stream.UploadOrderLoad):
+        def __init__(self, feeds, *rest):
+            seen.append(feeds[0][1].sparkSession.conf.get("spark.sql.adaptive.enabled"))
+            super().__init__(feeds, *rest)
+
+    monkeypatch.setattr(feed_stream, "UploadOrderLoad", Watched)
+    job = feed_stream.FeedStreamLoad(spark, "grant", root, f"{scratch}/out")
+    job.start(landing).awaitTermination()
+    assert seen == ["true"]
+    assert sorted((r.resource_id, r.src_file) for r in job.appended().collect()) == [
+        ("1", "grant-a.csv"), ("2", "grant-a.csv"), ("3", "grant-b.csv"), ("4", "grant-c.csv")
+    ]
