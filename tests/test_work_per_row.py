@@ -65,3 +65,14 @@ def test_a_stream_loads_with_adaptive_plans(spark, root, landing, scratch, monke
     assert sorted((r.resource_id, r.src_file) for r in job.appended().collect()) == [
         ("1", "grant-a.csv"), ("2", "grant-a.csv"), ("3", "grant-b.csv"), ("4", "grant-c.csv")
     ]
+
+
+def test_a_stream_finds_distinct_rows_without_sorting_them(spark, landing, scratch):
+    job = feed_stream.GrantDedupeStream(spark, f"{scratch}/out")
+    job.start(landing, 1).awaitTermination()
+    rows = job.distinct_rows()
+    assert "SortAggregate" not in plan(rows)
+    assert sorted((r.resource_id, r.first_src_file, r.copies) for r in rows.collect()) == [
+        ("1", "grant-a.csv", 2), ("2", "grant-a.csv", 2), ("3", "grant-b.csv", 3), ("4", "grant-c.csv", 1), ("9", "grant-a.csv", 1)
+    ]
+    assert spark.read.parquet(f"{scratch}/out/emitted").count() == 5
