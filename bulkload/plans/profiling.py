@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bulkload import schemas as S
@@ -74,16 +74,13 @@ def cross_file_repeats(spark: SparkSession, root: str) -> DataFrame:
         cols = list(FEED_COLUMNS[feed])
         df = t.feed(feed)
         per = df.groupBy(*cols, "src_file").agg(F.count(F.lit(1)).alias("n"), F.min("received_at").alias("r"))
-        first = per.groupBy(*cols).agg(F.min(F.struct("r", "src_file")).alias("_first"))
-        j = per.join(first, [per[c].eqNullSafe(first[c]) for c in cols])
-        is_later = F.struct(per["r"], per["src_file"]) > F.col("_first")
-        resent = j.groupBy(per["src_file"]).agg(F.sum(F.when(is_later, F.col("n")).otherwise(0)).alias("resent"))
-        rows = per.groupBy("src_file").agg(F.sum("n").alias("rows"))
-        parts.append(
-            rows.join(resent, "src_file").select(
-                F.lit(feed).alias("feed"), "src_file", F.col("rows").cast("bigint"), F.col("resent").cast("bigint")
-            )
+        place = F.struct("r", "src_file")
+        placed = per.withColumn("_first", F.min(place).over(Window.partitionBy(*cols)))
+        counts = placed.groupBy("src_file").agg(
+            F.sum("n").cast("bigint").alias("rows"),
+            F.sum(F.when(place > F.col("_first"), F.col("n")).otherwise(0)).cast("bigint").alias("resent"),
         )
+        parts.append(counts.select(F.lit(feed).alias("feed"), "src_file", "rows", "resent"))
     return union_all(parts)
 
 

@@ -3,7 +3,7 @@
 import pytest
 
 from bulkload import schemas as S
-from bulkload.plans import loads
+from bulkload.plans import loads, profiling
 from bulkload.sources.tables import tables
 from bulkload.streaming import feed_stream
 from tests.builders import ts, write_tables
@@ -76,3 +76,11 @@ def test_a_stream_finds_distinct_rows_without_sorting_them(spark, landing, scrat
         ("1", "grant-a.csv", 2), ("2", "grant-a.csv", 2), ("3", "grant-b.csv", 3), ("4", "grant-c.csv", 1), ("9", "grant-a.csv", 1)
     ]
     assert spark.read.parquet(f"{scratch}/out/emitted").count() == 5
+
+
+def test_resent_rows_are_counted_without_a_join(spark, root):
+    counts = profiling.cross_file_repeats(spark, root)
+    assert "Join" not in plan(counts)
+    assert {r.src_file: (r.rows, r.resent) for r in counts.collect()} == {
+        "grant-a.csv": (3, 0), "grant-b.csv": (3, 1), "grant-c.csv": (3, 2)
+    }
