@@ -18,6 +18,7 @@ cross-feed blocking, not the number of files.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -44,6 +45,15 @@ from bulkload.session import StageTables, bounded_broadcast, cut_lineage
 from bulkload.sources.store_counts import StoreCounts
 
 
+class StoreTotals(NamedTuple):
+    """Rows of a grant store, its duplicated unique keys, resource orphans and role orphans."""
+
+    base_count: int
+    base_dup: int
+    base_res: int
+    base_role: int
+
+
 @dataclass
 class FeedInput:
     spec: FeedSpec
@@ -69,6 +79,11 @@ def _mark_first_runs(spec: FeedSpec, g: DataFrame) -> DataFrame:
     ).drop("_first")
 
 
+def _usable() -> F.Column:
+    """Whether a row is stored already or valid; other rows never append."""
+    return F.col("in_store") | ~F.col("invalid")
+
+
 def _key_cond(left: DataFrame, right: DataFrame, spec: FeedSpec, lp="", rp=""):
     cond = []
     for c in spec.present_row_columns:
@@ -109,6 +124,8 @@ class UploadOrderLoad:
         self.roles = roles
         self.timeline = timeline
         self.counts = counts
+        #: Rows, duplicated keys and orphans of ``store`` (``StoreTotals``), if they are known; else it is counted.
+        self.store_totals = None
         self.stages = stages or StageTables(store.sparkSession)
         self._prepared = {fi.spec.name: fi.spec.prepare(fi.raw) for fi in self.feeds}
         landed = [landed_files(fi.spec, self._prepared[fi.spec.name]) for fi in self.feeds]
@@ -120,6 +137,7 @@ class UploadOrderLoad:
         self._classified = {}
         self._fired = None
         self._blocked_keys = {}
+        self._met_grants = None
         self._became_duplicated = None
 
     # -- classification -------------------------------------------------------
@@ -137,7 +155,9 @@ class UploadOrderLoad:
                 g = self._flag_validity_in_time(spec, g)
             else:
                 g = flag_validity(spec, g, self.resources, self.roles)
-            self._groups[name] = self.stages.cut(f"groups-{name}", _mark_first_runs(spec, g))
+            # The numbers hold once they are written; conflicts between feeds are settled by them.
+            marked = _mark_first_runs(spec, g).withColumn("row_no", F.monotonically_increasing_id())
+            self._groups[name] = self.stages.cut(f"groups-{name}", marked)
         return self._groups[name]
 
     def _flag_validity_in_time(self, spec: FeedSpec, g: DataFrame) -> DataFrame:
@@ -168,7 +188,8 @@ class UploadOrderLoad:
     def _events(self, spec: FeedSpec) -> DataFrame:
         """First run holding a valid row per presence key not already stored."""
         first = self.groups(spec.name).where("appends")
-        return first.select(*spec.present_row_columns, F.col("run_no").alias("t"), "src_file")
+        eid = F.concat(F.lit(f"{spec.name}|"), F.col("row_no").cast("string")).alias("eid")
+        return first.select(*spec.present_row_columns, F.col("run_no").alias("t"), "src_file", eid)
 
     def _produced(self, spec: FeedSpec, events: DataFrame) -> DataFrame:
         resources = self.timeline["resources"] if self.timeline else self.resources
@@ -183,23 +204,22 @@ class UploadOrderLoad:
         events = {fi.spec.name: self._events(fi.spec) for fi in self.feeds}
         if len(self.feeds) == 1:
             spec = self.feeds[0].spec
-            self._fired = self._produced(spec, events[spec.name])
+            self._fired = self._produced(spec, events[spec.name].drop("eid"))
             return self._fired
-        # The numbers hold once they are written; conflicts between feeds are settled by them.
-        number = F.monotonically_increasing_id().cast("string")
-        events = {n: self.stages.cut(f"events-{n}", e.withColumn("eid", F.concat(F.lit(f"{n}|"), number))) for n, e in events.items()}
         produced = {fi.spec.name: self._produced(fi.spec, events[fi.spec.name]) for fi in self.feeds}
-        blocked = self._settle(*self._meeting(events, produced))
-        self._blocked_keys = {
-            fi.spec.name: events[fi.spec.name].join(blocked, "eid", "left_semi").select(*fi.spec.present_row_columns)
-            for fi in self.feeds
-        }
-        fired = union_all(list(produced.values())).join(blocked, "eid", "left_anti").drop("eid")
-        self._fired = self.stages.cut("fired", fired)
+        met_events, met_grants = self._meeting(events, produced)
+        blocked = self._settle(met_events, met_grants)
+        # Few keys meet across feeds. Written out, they are known to be few, and the rows stay where they are.
+        for fi in self.feeds:
+            n = fi.spec.name
+            keys = met_events[n].join(blocked, "eid", "left_semi").select(*fi.spec.present_row_columns)
+            self._blocked_keys[n] = self.stages.cut(f"blocked-{n}", keys)
+        self._met_grants = union_all(list(met_grants.values())).join(blocked, "eid", "left_anti").drop("eid")
+        self._fired = union_all(list(produced.values())).join(blocked, "eid", "left_anti").drop("eid")
         return self._fired
 
     def _meeting(self, events: dict, produced: dict) -> tuple[dict, dict]:
-        """The events and grants that can meet those of another feed.
+        """The events and grants that can meet events, grants or invalid rows of another feed.
 
         All feeds match the store on some columns, such as the resource and the accessor. Only
         hashes of these are compared here; what meets is compared in full afterwards.
@@ -211,7 +231,8 @@ class UploadOrderLoad:
             return events, produced
         events = {n: e.withColumn("_met", F.xxhash64(*[columns[n][c] for c in shared])) for n, e in events.items()}
         produced = {n: p.withColumn("_met", F.xxhash64(*shared)) for n, p in produced.items()}
-        sides = [df.select("_met", F.lit(i).alias("_feed")) for kind in (events, produced) for i, df in enumerate(kind.values())]
+        invalid = {n: self.groups(n).where(~_usable()).select(F.xxhash64(*[columns[n][c] for c in shared]).alias("_met")) for n in events}
+        sides = [df.select("_met", F.lit(i).alias("_feed")) for kind in (events, produced, invalid) for i, df in enumerate(kind.values())]
         spread = union_all(sides).groupBy("_met").agg(F.min("_feed").alias("_a"), F.max("_feed").alias("_b"))
         met = self.stages.cut("met", spread.where("_a < _b").select("_met"))
         return tuple(
@@ -238,7 +259,8 @@ class UploadOrderLoad:
                 edges.append(src.join(dst, cond).select(F.col("_src_eid").alias("src"), F.col("eid").alias("dst")))
         edges = self.stages.cut("edges", union_all(edges).distinct())
         spark = edges.sparkSession
-        empty = spark.createDataFrame([], "eid string")
+        # The limit tells the optimizer that there are no rows, so that nothing is shuffled to meet them.
+        empty = spark.createDataFrame([], "eid string").limit(0)
         if edges.limit(1).count() == 0:
             return empty
         dsts = edges.select(F.col("dst").alias("eid")).distinct()
@@ -279,23 +301,22 @@ class UploadOrderLoad:
     def _classify(self, name: str) -> DataFrame:
         spec = next(f.spec for f in self.feeds if f.spec.name == name)
         g = self.groups(name)
-        fired = self.fired()
+        self.fired()
         present = F.col("in_store") | F.coalesce(F.col("own_run") < F.col("run_no"), F.lit(False))
         if len(self.feeds) == 1:
-            return apply_outcomes(g, present).drop("appends")
+            return apply_outcomes(g, present).drop("appends", "row_no")
         # Valid rows are present from their key's first run on if another feed's grant blocked that run.
-        usable = F.col("in_store") | ~F.col("invalid")
         blocked = self._blocked_keys[name].withColumn("blocked", F.lit(True))
-        valid = g.where(usable).alias("g").join(blocked.alias("b"), _key_cond(g, blocked, spec), "left")
+        valid = g.where(_usable()).alias("g").join(blocked.alias("b"), _key_cond(g, blocked, spec), "left")
         valid = apply_outcomes(valid.select("g.*", F.col("b.blocked")), present | F.coalesce("blocked", F.lit(False)))
-        # Invalid rows never append, but any earlier grant makes them present.
+        # Invalid rows never append, but any earlier grant makes them present: their own feed's or one that they meet.
         grants = projected_keys(
-            fired.withColumnRenamed("t", "_bt"), list(spec.present_on) + [("_bt", "_bt")], spec.present_null_safe, spec.present_scope, distinct=False
+            self._met_grants.withColumnRenamed("t", "_bt"), list(spec.present_on) + [("_bt", "_bt")], spec.present_null_safe, spec.present_scope, distinct=False
         )
-        first = grants.groupBy(*spec.present_row_columns).agg(F.min("_bt").alias("_at"))
-        invalid = g.where(~usable).alias("g").join(first.alias("b"), _key_cond(g, first, spec), "left").select("g.*", F.col("b._at"))
-        invalid = apply_outcomes(invalid, F.coalesce(F.col("_at") < F.col("run_no"), F.lit(False)))
-        return valid.drop("blocked", "appends").unionByName(invalid.drop("_at", "appends"))
+        first = self.stages.cut(f"first-grants-{name}", grants.groupBy(*spec.present_row_columns).agg(F.min("_bt").alias("_at")))
+        invalid = g.where(~_usable()).alias("g").join(first.alias("b"), _key_cond(g, first, spec), "left").select("g.*", F.col("b._at"))
+        invalid = apply_outcomes(invalid, present | F.coalesce(F.col("_at") < F.col("run_no"), F.lit(False)))
+        return valid.drop("blocked", "appends", "row_no").unionByName(invalid.drop("_at", "appends", "row_no"))
 
     # -- reports --------------------------------------------------------------
 
@@ -341,16 +362,23 @@ class UploadOrderLoad:
         """Unique keys that come to be held twice: how many per run, run 0 being the starting store.
 
         That is where the second row of a key comes in, so two rows of each key are enough.
+        Few keys come twice: hashes tell which can, and only their rows are compared.
         """
         if self._became_duplicated is None:
             keys = self.store.select(*S.UNIQUE_KEY, F.lit(0).alias("t")).unionByName(self.fired().select(*S.UNIQUE_KEY, "t"))
-            place = F.row_number().over(Window.partitionBy(*S.UNIQUE_KEY).orderBy("t"))
-            second = keys.where(all_present(S.UNIQUE_KEY)).withColumn("_rn", place).where(F.col("_rn") == 2)
+            keys = keys.where(all_present(S.UNIQUE_KEY)).withColumn("_hash", F.xxhash64(*S.UNIQUE_KEY))
+            twice = keys.groupBy("_hash").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("_hash")
+            keys = keys.join(self.stages.cut("repeated", twice), "_hash", "left_semi")
+            place = F.row_number().over(Window.partitionBy("_hash", *S.UNIQUE_KEY).orderBy("t"))
+            second = keys.withColumn("_rn", place).where(F.col("_rn") == 2)
             counts = second.groupBy(F.col("t").alias("run_no")).agg(F.count(F.lit(1)).alias("_dup"))
             self._became_duplicated = self.stages.cut("duplicated", counts)
         return self._became_duplicated
 
     def _base_counts(self) -> DataFrame:
+        if self.store_totals:
+            known = self.store_totals._asdict().items()
+            return self.store.sparkSession.range(1).select(*[F.lit(v).cast("bigint").alias(name) for name, v in known])
         if self.counts:
             return self.stages.cut("store-totals", self.counts.totals())
         held = orphan_flags(self.store, self.resources, self.roles).agg(

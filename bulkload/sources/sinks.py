@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from bulkload import schemas as S
+from bulkload.session import COMPACT
 from bulkload.sources.tables import read_if_written
 
 
 def append_rows(df: DataFrame, location: str) -> None:
     """Append rows to a Parquet table (the store or a lookup)."""
-    df.write.mode("append").parquet(location)
+    df.write.mode("append").options(**COMPACT).parquet(location)
 
 
 def missing_grants(saved: DataFrame, store: DataFrame) -> DataFrame:
@@ -27,7 +28,7 @@ def append_missing_grants(saved: DataFrame, location: str) -> None:
 
 def write_table(df: DataFrame, location: str, partition_by=()) -> None:
     """Write a table whole, replacing what was there; an empty frame keeps its schema."""
-    w = df.write.mode("overwrite")
+    w = df.write.mode("overwrite").options(**COMPACT)
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(location)

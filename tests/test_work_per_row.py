@@ -4,6 +4,7 @@ import pytest
 
 from bulkload import schemas as S
 from bulkload.plans import loads, profiling
+from bulkload.session import SHUFFLE_CLEANUP, free_shuffles
 from bulkload.sources.tables import tables
 from bulkload.streaming import feed_stream
 from tests.builders import ts, write_tables
@@ -84,3 +85,25 @@ def test_resent_rows_are_counted_without_a_join(spark, root):
     assert {r.src_file: (r.rows, r.resent) for r in counts.collect()} == {
         "grant-a.csv": (3, 0), "grant-b.csv": (3, 1), "grant-c.csv": (3, 2)
     }
+
+
+def test_feeds_loaded_together_keep_their_rows_in_place(spark, root, scratch):
+    case = [("case-a.csv", ts(4), [("1", "Money", "u1", "[OWNER]"), ("5", "Money", "u1", "[OWNER]"), ("5", "Money", "u1", "nobody")])]
+    lookups = [("claims", "Claims")], [("claims", "CASE", "Money")], [("[OWNER]", "RESOURCE", "PUBLIC", "ROLE_BASED")]
+    both = write_tables(spark, f"{scratch}/both", *lookups, [], {"grant": FILES, "case": case})
+    load = loads.plan_load(tables(spark, both), ("case", "grant"))
+    outcomes = load._classify("case")
+    assert "Exchange hashpartitioning" not in plan(outcomes)
+    kept = {(r.case_data_id, r.case_role): (r.already_present, r.rejected, r.accepted) for r in outcomes.collect()}
+    assert kept == {("1", "[OWNER]"): (1, 0, 0), ("5", "[OWNER]"): (0, 0, 1), ("5", "nobody"): (0, 1, 0)}
+
+
+def test_shuffles_are_freed_until_the_last_of_several_jobs_ends(spark):
+    before = spark.conf.get(SHUFFLE_CLEANUP, None)
+    first, second = free_shuffles(spark), free_shuffles(spark)
+    first.__enter__()
+    second.__enter__()
+    first.__exit__(None, None, None)
+    assert spark.conf.get(SHUFFLE_CLEANUP) == "true"
+    second.__exit__(None, None, None)
+    assert spark.conf.get(SHUFFLE_CLEANUP, None) == before
