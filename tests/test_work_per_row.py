@@ -98,6 +98,23 @@ def test_feeds_loaded_together_keep_their_rows_in_place(spark, root, scratch):
     assert kept == {("1", "[OWNER]"): (1, 0, 0), ("5", "[OWNER]"): (0, 0, 1), ("5", "nobody"): (0, 1, 0)}
 
 
+def test_a_stream_counts_its_store_once(spark, root, landing, scratch, monkeypatch):
+    known = []
+    base_counts = feed_stream.UploadOrderLoad._base_counts
+
+    def watched(self):
+        known.append(self.store_totals)
+        return base_counts(self)
+
+    monkeypatch.setattr(feed_stream.UploadOrderLoad, "_base_counts", watched)
+    job = feed_stream.FeedStreamLoad(spark, "grant", root, f"{scratch}/out")
+    job.start(landing, 1).awaitTermination()
+    assert known[0] is None and None not in known[1:] and len(known) == 3
+    reports = job.reports().orderBy("batch_id").collect()
+    assert [r.pre_count for r in reports] == [0] + [r.post_count for r in reports[:-1]]
+    assert reports[-1].post_count == 4
+
+
 def test_shuffles_are_freed_until_the_last_of_several_jobs_ends(spark):
     before = spark.conf.get(SHUFFLE_CLEANUP, None)
     first, second = free_shuffles(spark), free_shuffles(spark)
