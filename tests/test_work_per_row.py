@@ -115,6 +115,23 @@ def test_a_stream_counts_its_store_once(spark, root, landing, scratch, monkeypat
     assert reports[-1].post_count == 4
 
 
+def test_only_invalid_rows_are_looked_up_for_the_quarantine(spark, root, scratch, monkeypatch):
+    looked_up = []
+    presence = feed_stream.store_presence
+
+    def watched(spec, groups, store):
+        looked_up.extend(r.case_role for r in groups.collect())
+        return presence(spec, groups, store)
+
+    monkeypatch.setattr(feed_stream, "store_presence", watched)
+    rows = [("1", "Money", "u1", "[OWNER]", "case-a.csv", ts(1)), ("2", "Money", "u1", "nobody", "case-a.csv", ts(1))]
+    spark.createDataFrame(rows, S.landed_schema(S.CASE_COLUMNS)).coalesce(1).write.parquet(f"{scratch}/cases")
+    job = feed_stream.CaseQuarantineStream(spark, root, f"{scratch}/out")
+    job.start(f"{scratch}/cases").awaitTermination()
+    assert looked_up == ["nobody"]
+    assert [(r.case_data_id, r.rows) for r in job.quarantine().collect()] == [("2", 1)]
+
+
 def test_shuffles_are_freed_until_the_last_of_several_jobs_ends(spark):
     before = spark.conf.get(SHUFFLE_CLEANUP, None)
     first, second = free_shuffles(spark), free_shuffles(spark)
