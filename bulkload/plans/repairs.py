@@ -9,7 +9,7 @@ from bulkload import schemas as S
 from bulkload.functions.predicates import all_present
 from bulkload.operators.constraints import orphan_flags
 from bulkload.operators.lookups import flag_unknown
-from bulkload.plans.classify import expand_copies
+from bulkload.plans.classify import expand_copies, union_all
 from bulkload.plans.feeds import CASE, FEEDS
 from bulkload.plans.loads import plan_load
 from bulkload.plans.migration import UnknownBatch
@@ -41,12 +41,15 @@ def withdraw_batch_file(spark: SparkSession, root: str, file_name: str | None =
     others = [(spec, t.feed(name).where(F.col("src_file") != file_name)) for name, spec in FEEDS.items()]
     after = UploadOrderLoad(others, t.grants, t.resources, t.roles)
 
-    def only(one: UploadOrderLoad, other: UploadOrderLoad, change: str) -> DataFrame:
-        rows = missing_grants(missing_grants(one.appended(), other.appended()), t.grants)
-        return rows.distinct().withColumn("change", F.lit(change))
-
     write_table(after.store_after(), f"{out}/store")
-    changes = only(before, after, "removed").unionByName(only(after, before, "added"))
+    sides = ((before, "removed"), (after, "added"))
+    grants = union_all([load.appended().select(*S.GRANT_COLUMNS, F.lit(change).alias("change")) for load, change in sides])
+    # Grants that both loads bring cancel out; the few others are looked up among stored grants of their resources.
+    met = grants.groupBy(*S.GRANT_COLUMNS).agg(F.min("change").alias("change"), F.max("change").alias("_other"))
+    only = cut_lineage(met.where(F.col("change") == F.col("_other")).drop("_other"))
+    named = only.select(F.col("resource_id").alias("_id"))
+    stored = t.grants.join(named, F.col("resource_id").eqNullSafe(F.col("_id")), "left_semi")
+    changes = union_all([missing_grants(only.where(F.col("change") == c), stored).withColumn("change", F.lit(c)) for _, c in sides])
     write_table(changes, f"{out}/changes")
     changes = spark.read.schema(changes.schema).parquet(f"{out}/changes")
     write_table(changes.groupBy("change").count(), f"{out}/report")
