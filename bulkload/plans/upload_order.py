@@ -38,6 +38,7 @@ from bulkload.plans.classify import (
     landed_files,
     store_presence,
     union_all,
+    unpack_ids,
 )
 from bulkload.operators.dedupe import mark_duplicates
 from bulkload.plans.feeds import FeedSpec
@@ -148,15 +149,15 @@ class UploadOrderLoad:
             fi = next(f for f in self.feeds if f.spec.name == name)
             spec = fi.spec
             live = self._runs.where(~F.col("refused")).select("src_file", "run_no")
-            g = mark_duplicates(distinct_rows(spec, self._prepared[name]), spec.dedupe_strict)
+            g = mark_duplicates(distinct_rows(spec, self._prepared[name], packed=True), spec.dedupe_strict)
             g = g.join(live, "src_file")
-            g = store_presence(spec, g, self.store)
+            g = store_presence(spec, g, self.store, packed=True)
             if self.timeline:
                 g = self._flag_validity_in_time(spec, g)
             else:
                 g = flag_validity(spec, g, self.resources, self.roles)
             # The numbers hold once they are written; conflicts between feeds are settled by them.
-            marked = _mark_first_runs(spec, g).withColumn("row_no", F.monotonically_increasing_id())
+            marked = unpack_ids(_mark_first_runs(spec, g), spec.id_columns).withColumn("row_no", F.monotonically_increasing_id())
             self._groups[name] = self.stages.cut(f"groups-{name}", marked)
         return self._groups[name]
 
