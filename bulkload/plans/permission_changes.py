@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from bulkload import schemas as S
 from bulkload.functions import text as TX
 from bulkload.plans.batch import feed_batches
-from bulkload.plans.classify import flag_validity
+from bulkload.plans.classify import flag_validity, pack_ids, unpack_ids
 from bulkload.session import bounded_broadcast, cut_lineage, new_run_dir
 from bulkload.sources.sinks import write_table
 from bulkload.sources.tables import tables
@@ -35,15 +35,16 @@ def apply_permission_changes(spark: SparkSession, root: str, out: str | None = N
     replaced them), ``set_aside`` (rows of grants with several masks in a file) and ``refused_files``.
     """
     t, out = tables(spark, root), out or new_run_dir(spark, "permission-changes")
-    store = t.grants if store is None else store
+    # Ids stay packed until rows are written.
+    store = pack_ids(t.grants if store is None else store, S.ID_COLUMNS)
     feed = feed_batches(t, "grant")
     write_table(feed.files.where("refused").select("src_file", "reason"), f"{out}/refused_files")
-    rows = feed.typed_rows().groupBy("src_file", *S.GRANT_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    rows = pack_ids(feed.typed_rows(), S.ID_COLUMNS).groupBy("src_file", *S.GRANT_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
     valid = cut_lineage(flag_validity(feed.spec, rows, t.resources, t.roles).where(~F.col("invalid")).select(*rows.columns))
 
     masks = valid.groupBy("src_file", *GRANT_KEY).agg(F.min("permissions").alias("permissions"), F.max("permissions").alias("most"))
     several = masks.where(F.col("permissions") != F.col("most"))
-    write_table(of_keys(valid, several, ("src_file", *GRANT_KEY)), f"{out}/set_aside")
+    write_table(unpack_ids(of_keys(valid, several, ("src_file", *GRANT_KEY)), S.ID_COLUMNS), f"{out}/set_aside")
 
     age = feed.files.select("src_file", TX.batch_date(F.col("src_file")).alias("batch_date"), "received_at")
     newest = F.struct("batch_date", "received_at", "src_file", "permissions")
@@ -56,9 +57,10 @@ def apply_permission_changes(spark: SparkSession, root: str, out: str | None = N
     decided = cut_lineage(met.where("newest IS NOT NULL").select(*GRANT_KEY, "old_masks", "newest.permissions", "newest.src_file"))
     changes = decided.where(F.col("old_masks") != F.array("permissions"))
 
-    write_table(of_keys(store, decided, how="left_anti").unionByName(decided.select(*S.GRANT_COLUMNS)), f"{out}/store")
+    kept = of_keys(store, decided, how="left_anti").unionByName(decided.select(*S.GRANT_COLUMNS))
+    write_table(unpack_ids(kept, S.ID_COLUMNS), f"{out}/store")
     replaced = changes.select(*[F.col(c).alias(f"_{c}") for c in GRANT_KEY], F.col("permissions").alias("_new"), F.col("src_file").alias("replaced_by"))
     same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in GRANT_KEY]
     history = store.join(replaced, [*same, F.col("permissions") != F.col("_new")]).select(*S.GRANT_COLUMNS, "replaced_by")
-    write_table(history, f"{out}/history")
-    return changes
+    write_table(unpack_ids(history, S.ID_COLUMNS), f"{out}/history")
+    return unpack_ids(changes, S.ID_COLUMNS)

@@ -5,7 +5,7 @@ from builders import ts, write_tables
 from pyspark.sql import functions as F
 
 from bulkload.functions import text as TX
-from bulkload.plans import loads, upload_order
+from bulkload.plans import loads, permission_changes, upload_order
 from bulkload.sources.tables import tables
 
 LOOKUPS = [("claims", "Claims")], [("claims", "CASE", "Money")], [("[OWNER]", "RESOURCE", "PUBLIC", "ROLE_BASED")]
@@ -44,3 +44,16 @@ def test_rows_meet_the_store_with_packed_ids(spark, root, monkeypatch):
     got = loads.plan_load(tables(spark, root), ("case",)).appended()
     assert sorted((r.resource_id, r.accessor_id) for r in got.collect()) == [(n, USER) for n in ("10", "21", "22", "23", "24")]
     assert kinds == ["binary", "binary"]
+
+
+def test_permission_changes_compare_packed_ids(spark, root, monkeypatch):
+    kinds, of_keys = [], permission_changes.of_keys
+
+    def watched(rows, keys, *rest, **options):
+        kinds.append(dict(keys.dtypes)["accessor_id"])
+        return of_keys(rows, keys, *rest, **options)
+
+    monkeypatch.setattr(permission_changes, "of_keys", watched)
+    got = permission_changes.apply_permission_changes(spark, root).collect()
+    assert sorted((r.resource_id, r.accessor_id, r.permissions) for r in got) == [("10", USER, 4), ("30", USER, 2)]
+    assert set(kinds) == {"binary"}
