@@ -10,7 +10,7 @@ from bulkload.operators.ordering import running_sum
 from bulkload.plans.classify import expand_copies, flag_validity, reject_reason, store_presence, union_all
 from bulkload.plans.feeds import FEEDS, GRANT, FeedSpec, with_derived
 from bulkload.plans.loads import ALL_FEEDS, plan_load
-from bulkload.session import cut_lineage, new_run_dir
+from bulkload.session import bounded_broadcast, cut_lineage, new_run_dir
 from bulkload.sources.sinks import write_table
 from bulkload.sources.tables import tables
 
@@ -71,6 +71,17 @@ def sent_texts(spec: FeedSpec, raw: DataFrame) -> DataFrame:
     return raw.select("src_file", *spec.columns).withColumns(texts)
 
 
+def possible_matches(spec: FeedSpec, rows: DataFrame, store: DataFrame) -> DataFrame:
+    """Stored grants that may match one of ``rows``: only hashes of the matched columns are shuffled to find them."""
+    pairs = [(r, s) for r, s in spec.present_on if r not in spec.present_null_safe]
+    if spec.present_scope:
+        store = store.where(F.col(spec.present_scope[0]) == spec.present_scope[1])
+    store = store.withColumn("_hash", F.xxhash64(*[s for _, s in pairs]))
+    sides = rows.select(F.xxhash64(*[r for r, _ in pairs]).alias("_hash"), F.lit(0).alias("_side")).unionByName(store.select("_hash", F.lit(1).alias("_side")))
+    both = sides.groupBy("_hash").agg(F.min("_side").alias("_a"), F.max("_side").alias("_b")).where("_a < _b").select("_hash")
+    return store.join(cut_lineage(both), "_hash", "left_semi").drop("_hash")
+
+
 def access_missing_after_load(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Access that any file sent and the store lacks after all feeds were loaded in upload order.
 
@@ -80,22 +91,29 @@ def access_missing_after_load(spark: SparkSession, root: str, out: str | None =
     missing for each feed.
     """
     t, out = tables(spark, root), out or new_run_dir(spark, "missing-access")
-    store = plan_load(t).store_after()
-    parts = []
+    load = plan_load(t)
+    store, parts = load.store_after(), []
     for feed in ALL_FEEDS:
         spec = FEEDS[feed]
-        per_file = sent_texts(spec, t.feed(feed)).groupBy("src_file", *spec.columns).agg(F.count(F.lit(1)).alias("rows"))
+        # The store holds every row that was accepted or found there, so only the others can be missing.
+        rejected = load.classified(feed).where(F.col("rejected") > 0)
+        rejected = rejected.select("src_file", *[F.col(c).cast("string").alias(c) for c in spec.columns], F.col("copies").alias("rows"))
+        refused = load.files.where(F.col("refused") & (F.col("feed") == feed)).select("src_file")
+        unread = sent_texts(spec, t.feed(feed).join(bounded_broadcast(refused, 1_000_000), "src_file", "left_semi"))
+        per_file = rejected.unionByName(unread.groupBy("src_file", *spec.columns).agg(F.count(F.lit(1)).alias("rows")))
         sent = per_file.groupBy(*spec.columns).agg(F.sum("rows").alias("rows"), F.count(F.lit(1)).alias("files"))
         # Judged as text: a value that doesn't fit its type is there all the same.
         judged = flag_validity(spec, sent, t.resources, t.roles).withColumn("vals", F.array(*spec.columns))
         if spec is GRANT:
             judged = judged.withColumn("permissions", TX.parse_int32(F.col("permissions")))
-        found = store_presence(spec, with_derived(spec, judged), store)
+        judged = cut_lineage(with_derived(spec, judged))
+        found = store_presence(spec, judged, possible_matches(spec, judged, store))
         reason = F.coalesce(reject_reason(), F.lit("refused"))
-        parts.append(found.select(F.lit(feed).alias("feed"), "vals", "rows", "files", reason.alias("reason"), "in_store"))
-    sent = cut_lineage(union_all(parts))
-    held = F.sum(F.when(F.col("in_store"), F.col("rows")).otherwise(0))
-    write_table(sent.groupBy("feed").agg(F.sum("rows").alias("sent"), held.alias("held"), (F.sum("rows") - held).alias("missing")), f"{out}/report")
-    missing = sent.where(~F.col("in_store")).drop("in_store")
+        parts.append(found.where(~F.col("in_store")).select(F.lit(feed).alias("feed"), "vals", "rows", "files", reason.alias("reason")))
+    missing = union_all(parts)
     write_table(missing, f"{out}/missing")
-    return spark.read.schema(missing.schema).parquet(f"{out}/missing")
+    missing = spark.read.schema(missing.schema).parquet(f"{out}/missing")
+    sent, lost = load.files.groupBy("feed").agg(F.sum("rows").alias("sent")), missing.groupBy("feed").agg(F.sum("rows").alias("missing"))
+    report = sent.join(lost, "feed", "left").fillna(0, ["missing"])
+    write_table(report.select("feed", "sent", (F.col("sent") - F.col("missing")).alias("held"), "missing"), f"{out}/report")
+    return missing

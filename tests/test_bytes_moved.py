@@ -5,7 +5,7 @@ from builders import ts, write_tables
 from pyspark.sql import functions as F
 
 from bulkload.functions import text as TX
-from bulkload.plans import loads, permission_changes, upload_order
+from bulkload.plans import feedback, loads, permission_changes, upload_order
 from bulkload.sources.tables import tables
 
 LOOKUPS = [("claims", "Claims")], [("claims", "CASE", "Money")], [("[OWNER]", "RESOURCE", "PUBLIC", "ROLE_BASED")]
@@ -46,6 +46,19 @@ def test_rows_meet_the_store_with_packed_ids(spark, root, monkeypatch):
     assert kinds == ["binary", "binary"]
 
 
+def test_only_rejected_and_refused_rows_are_looked_up_after_the_load(spark, root, monkeypatch):
+    looked_up, presence = [], feedback.store_presence
+
+    def watched(spec, groups, *rest, **options):
+        looked_up.extend(tuple(r.vals) for r in groups.collect())
+        return presence(spec, groups, *rest, **options)
+
+    monkeypatch.setattr(feedback, "store_presence", watched)
+    got = feedback.access_missing_after_load(spark, root).collect()
+    assert looked_up == [("11", "Money", USER, "nobody")]
+    assert [(r.feed, r.rows, r.files, r.reason) for r in got] == [("case", 4, 4, "unknown_role")]
+
+
 def test_permission_changes_compare_packed_ids(spark, root, monkeypatch):
     kinds, of_keys = [], permission_changes.of_keys
 
