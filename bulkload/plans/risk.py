@@ -59,6 +59,8 @@ def feed_risk(t, feed: str) -> DataFrame:
     cut = max(1, int(n_files * TRAIN_SHARE))
     groups = groups.join(bounded_broadcast(files.select("src_file", "run_no"), 1_000_000), "src_file")
     data, feats = _features(groups, spec.group_columns, VALUE_COLUMNS[feed])
+    # Rows that look alike are one weighted example: their number hardly grows with the files.
+    data = data.groupBy("src_file", "run_no", *feats).agg(F.sum("rejected").alias("rejected"), F.sum("copies").alias("copies"))
     hashed = FeatureHasher(inputCols=feats, outputCol="features", numFeatures=1 << 18).transform(data)
     labelled = union_all(
         [

@@ -5,7 +5,7 @@ from builders import ts, write_tables
 from pyspark.sql import functions as F
 
 from bulkload.functions import text as TX
-from bulkload.plans import feedback, loads, permission_changes, upload_order
+from bulkload.plans import feedback, loads, permission_changes, risk, upload_order
 from bulkload.sources.tables import tables
 
 LOOKUPS = [("claims", "Claims")], [("claims", "CASE", "Money")], [("[OWNER]", "RESOURCE", "PUBLIC", "ROLE_BASED")]
@@ -70,3 +70,13 @@ def test_permission_changes_compare_packed_ids(spark, root, monkeypatch):
     got = permission_changes.apply_permission_changes(spark, root).collect()
     assert sorted((r.resource_id, r.accessor_id, r.permissions) for r in got) == [("10", USER, 4), ("30", USER, 2)]
     assert set(kinds) == {"binary"}
+
+
+def test_rows_that_look_alike_are_one_example(spark, scratch, monkeypatch):
+    examples, cut = [], risk.cut_lineage
+    monkeypatch.setattr(risk, "cut_lineage", lambda df: examples.append(cut(df)) or examples[-1])
+    rows = [(str(n), "Money", USER, role) for n in range(20) for role in ("[OWNER]", "nobody")]
+    root = write_tables(spark, f"{scratch}/alike", *LOOKUPS, [], {"case": [(f"case-{n}.csv", ts(n), rows) for n in (1, 2, 3, 4)]})
+    got = risk.feed_risk(tables(spark, root), "case").collect()
+    assert sorted((r.run_no, r.label, r.w) for r in examples[0].collect()) == [(n, label, 20.0) for n in (1, 2, 3, 4) for label in (0.0, 1.0)]
+    assert [(r.src_file, r.rows, r.rejected) for r in got] == [("case-4.csv", 40, 20)]
